@@ -409,3 +409,76 @@ def daily_build(spark: SparkSession, root: str) -> DataFrame:
         getattr(w, name)
     report = quality.check_report(w.relations(), table_tests(w))
     return write_table(report, w.path("check_report"))
+
+
+# Reply-propensity model.
+
+RAN_AT = dt.datetime(2027, 12, 31, 12, 0, 0)
+FOLDS = 5
+ROUNDS = 100
+
+
+def _features(spark: SparkSession, root: str) -> DataFrame:
+    from mailyard.operators import ml
+
+    w = warehouse_for(spark, root)
+    return w._stored("features", lambda: ml.encode_features(w.mart_ml_training_set))
+
+
+def encode_features(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root)
+
+
+def fit_and_score_reply_model(spark: SparkSession, root: str, rounds: int = ROUNDS) -> DataFrame:
+    """Fit the boosted trees on every training row and score the same rows."""
+    from mailyard.operators import ml
+
+    features = _features(spark, root)
+    return ml.fit_and_score(features, features, rounds)
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """ROC AUC of the replied label against each numeric feature, for screening."""
+    from mailyard.operators import ml
+
+    return ml.feature_screening(spark, _features(spark, root))
+
+
+def stratified_folds(spark: SparkSession, root: str, k: int = FOLDS, seed: int = 0) -> DataFrame:
+    from mailyard.operators import ml
+
+    return ml.stratified_folds(warehouse_for(spark, root).mart_ml_training_set, "replied", "slug", k, seed)
+
+
+def cross_validated_auc(spark: SparkSession, root: str, k: int = FOLDS, rounds: int = ROUNDS) -> DataFrame:
+    from mailyard.operators import ml
+
+    features = _features(spark, root)
+    folds = stratified_folds(spark, root, k)
+    return ml.cross_validated_auc(spark, features, folds, k, 5, rounds)
+
+
+def train_reply_model(
+    spark: SparkSession,
+    root: str,
+    ran_at: dt.datetime = RAN_AT,
+    run_log: str | None = None,
+    k: int = FOLDS,
+    rounds: int = ROUNDS,
+) -> DataFrame:
+    """The whole training job; appends one JSON record to ``run_log`` and saves no model."""
+    from mailyard.operators import ml
+
+    w = warehouse_for(spark, root)
+    features = _features(spark, root)
+    in_sample = ml.roc_auc(ml.fit_and_score(features, features, rounds), "replied", "score")
+    cv = ml.cross_validated_auc(spark, features, stratified_folds(spark, root, k), k, 5, rounds).first()
+    rows, positives = ml.class_counts(w.mart_ml_training_set, "replied")
+    record = spark.createDataFrame(
+        [(ran_at, rows, positives, ml.FEATURES, cv["auc"], in_sample, cv["note"])],
+        "ran_at timestamp_ntz, rows bigint, positives bigint, features array<string>, auc double, "
+        "in_sample_auc double, note string",
+    )
+    run_log = run_log or os.path.join(w.folder, "runs")
+    record.coalesce(1).write.mode("append").option("ignoreNullFields", False).json(run_log)
+    return record
