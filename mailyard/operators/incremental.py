@@ -64,33 +64,63 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_partitioned(df: DataFrame, path: str, dynamic: bool) -> None:
-    writer = df.repartition(PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+    """Write replies partitioned by received month (dynamic: replace only those months)."""
+    _write_partitions(df, path, PARTITION_COLUMN, dynamic)
 
 
-def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str) -> DataFrame:
-    """Merge ``batch`` into the partitioned table at ``path``, rewriting touched months only.
+def upsert_by_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Like ``upsert_by_key`` for a composite key, where null key parts match each other."""
+    found = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = c if cond is None else cond & c
+    return target.join(found, cond, "left_anti").unionByName(batch)
+
 
-    The merged months are first written to a fresh folder, because a Parquet table
-    cannot be overwritten while it is being read; then dynamic partition overwrite
-    replaces exactly those months. A merge that fails between the two writes is
-    recovered by a full refresh.
+def merge_by_keys(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], partition_col: str) -> DataFrame:
+    """Merge ``batch`` into the table at ``path`` partitioned by ``partition_col``.
+
+    Only the partitions the batch touches are read and rewritten. The merged
+    partitions are first written to a fresh folder, because a Parquet table cannot
+    be overwritten while it is being read; dynamic partition overwrite then
+    replaces exactly those partitions. A key must never change partition. The
+    first merge into a missing table creates it. A merge that fails between the
+    two writes is recovered by rebuilding the table (a full refresh).
     """
-    batch = with_partition(batch)
-    current = spark.read.parquet(path)
-    touched = batch.select(PARTITION_COLUMN).distinct()
-    affected = current.join(F.broadcast(touched), PARTITION_COLUMN, "left_semi")
-    merged = upsert_by_key(affected, batch.select(*current.columns), key)
+    current = read_table(spark, path)
+    if current is None:
+        _write_partitions(batch, path, partition_col, dynamic=False)
+        return spark.read.parquet(path)
+    touched = batch.select(partition_col).distinct()
+    affected = current.join(F.broadcast(touched), partition_col, "left_semi")
+    merged = upsert_by_keys(affected, batch.select(*current.columns), keys)
     staging_path = fresh_folder(spark, "merge")
     merged.write.mode("overwrite").parquet(staging_path)
-    write_partitioned(spark.read.parquet(staging_path), path, dynamic=True)
+    _write_partitions(spark.read.parquet(staging_path), path, partition_col, dynamic=True)
     return spark.read.parquet(path)
 
 
+def _write_partitions(df: DataFrame, path: str, partition_col: str, dynamic: bool) -> None:
+    mode = "dynamic" if dynamic else "static"
+    (
+        df.repartition(partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", mode)
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def merge_into_table(spark: SparkSession, path: str, batch: DataFrame, key: str) -> DataFrame:
+    """Merge a batch of replies into the replies table at ``path`` by ``key``.
+
+    The table is partitioned by received month; the key hashes the received date,
+    so only the months the batch touches are rewritten.
+    """
+    return merge_by_keys(spark, path, with_partition(batch), [key], PARTITION_COLUMN)
+
+
 def load_replies(
     spark: SparkSession,
     path: str,

@@ -482,3 +482,62 @@ def train_reply_model(
     run_log = run_log or os.path.join(w.folder, "runs")
     record.coalesce(1).write.mode("append").option("ignoreNullFields", False).json(run_log)
     return record
+
+
+# Streaming over the logs as they land.
+
+
+def _landed_logs(spark: SparkSession, root: str, folder: str) -> tuple[str, str]:
+    from mailyard.streaming import logs
+
+    raw = RawInputs.from_folder(spark, root)
+    sends, replies = os.path.join(folder, "landing", "send_lines"), os.path.join(folder, "landing", "reply_lines")
+    logs.land_log_lines(raw.send_lines, sends)
+    logs.land_log_lines(raw.reply_lines, replies)
+    return sends, replies
+
+
+def stream_stage_sends(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the send log as a stream over its landed files; returns the staged table."""
+    from mailyard.streaming import logs
+
+    folder = fresh_folder(spark, "stream_sends")
+    sends, _ = _landed_logs(spark, root, folder)
+    table = os.path.join(folder, "staged")
+    logs.stage_log_stream(spark, sends, table, os.path.join(folder, "quarantine"), os.path.join(folder, "_checkpoints"), "sends")
+    return spark.read.parquet(table).select(*staging.STAGED_SEND_COLUMNS)
+
+
+def stream_stage_replies(spark: SparkSession, root: str) -> DataFrame:
+    from mailyard.streaming import logs
+
+    folder = fresh_folder(spark, "stream_replies")
+    _, replies = _landed_logs(spark, root, folder)
+    table = os.path.join(folder, "staged")
+    logs.stage_log_stream(
+        spark, replies, table, os.path.join(folder, "quarantine"), os.path.join(folder, "_checkpoints"), "replies"
+    )
+    return spark.read.parquet(table).select(*staging.STAGED_REPLY_COLUMNS)
+
+
+def stream_daily_send_counts(spark: SparkSession, root: str) -> DataFrame:
+    from mailyard.streaming import logs
+
+    folder = fresh_folder(spark, "stream_counts")
+    sends, _ = _landed_logs(spark, root, folder)
+    table = os.path.join(folder, "daily_send_counts")
+    logs.daily_send_counts_stream(spark, sends, table, os.path.join(folder, "_checkpoint"))
+    return spark.read.parquet(table).select("sent_on", "message_type", "sends", "bounced")
+
+
+def stream_reply_attribution(spark: SparkSession, root: str) -> DataFrame:
+    from mailyard.streaming import logs
+
+    w = warehouse_for(spark, root)
+    folder = fresh_folder(spark, "stream_attribution")
+    sends, replies = _landed_logs(spark, root, folder)
+    logs.reply_attribution_stream(
+        spark, sends, replies, folder, w.message_types, w.stg_lead_status, w.stg_leads, w.dim_lead
+    )
+    table = spark.read.parquet(os.path.join(folder, "fact_replies"))
+    return table.select("reply_id", "send_id", "received_on", "is_human_reply", "days_to_reply")
