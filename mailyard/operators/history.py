@@ -195,10 +195,6 @@ def replay_history(sources: DataFrame) -> DataFrame:
     anything. A slug's rows number at most the copies, so its window stays small,
     and the copy sequence is one row per copy, broadcast.
     """
-    per_copy = sources.groupBy("landed_at", "slug").agg(
-        F.min(F.struct(*[F.col(c) for c in VALUE_COLUMNS])).alias("_lo"),
-        F.max(F.struct(*[F.col(c) for c in VALUE_COLUMNS])).alias("_hi"),
-    )
     copy_seq = sources.select("landed_at").distinct()
     order = Window.orderBy("landed_at")
     copy_seq = copy_seq.select(
@@ -206,12 +202,23 @@ def replay_history(sources: DataFrame) -> DataFrame:
         F.row_number().over(order).alias("_idx"),
         F.lead("landed_at").over(order).alias("_next_copy"),
     )
-    rows = per_copy.join(F.broadcast(copy_seq), "landed_at").select(
-        "slug",
-        "landed_at",
-        "_idx",
-        "_next_copy",
-        F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo")).alias("_v"),
+    # One shuffle, by slug: the dedupe, the per-copy conflict count and the
+    # replay windows below all run on that partitioning.
+    distinct_rows = sources.select("landed_at", "slug", *VALUE_COLUMNS).repartition("slug").dropDuplicates()
+    per_copy = Window.partitionBy("slug", "landed_at")
+    rows = (
+        distinct_rows.join(F.broadcast(copy_seq), "landed_at")
+        .select(
+            "slug",
+            "landed_at",
+            "_idx",
+            "_next_copy",
+            F.struct(*[F.col(c) for c in VALUE_COLUMNS]).alias("_row"),
+            F.count(F.lit(1)).over(per_copy).alias("_n"),
+            F.row_number().over(per_copy.orderBy("_idx")).alias("_rn"),
+        )
+        .filter(F.col("_rn") == 1)
+        .select("slug", "landed_at", "_idx", "_next_copy", F.when(F.col("_n") == 1, F.col("_row")).alias("_v"))
     )
     by_slug = Window.partitionBy("slug").orderBy("_idx")
     before = by_slug.rowsBetween(Window.unboundedPreceding, -1)

@@ -144,7 +144,9 @@ def load_replies(
     return merge_into_table(spark, path, fact_replies(window, fact_sends_df), "reply_id")
 
 
-def incremental_windows(staged_replies: DataFrame, lookback_days: int = 14) -> DataFrame:
+def incremental_windows(
+    staged_replies: DataFrame, lookback_days: int = 14, landed: DataFrame | None = None
+) -> DataFrame:
     """For every reply key, whether the daily runs over the inbox log would load it.
 
     ``staged_replies`` carries ``landed_at``. There is one run per landing date; a
@@ -155,12 +157,16 @@ def incremental_windows(staged_replies: DataFrame, lookback_days: int = 14) -> D
     landing; the window only moves forward, so that run decides: the key is loaded
     if that is the first run (a full build) or its date is inside that run's
     window. Returns reply_id, received_on, first_landed_at, window_start, loaded.
+    ``landed`` (raw lines with ``landed_at``) sets the run dates when given, so a
+    day that landed only comments still counts as a run.
 
     The per-date table has one row per landing date, a calendar-bounded size, so
     its running maximum is cheap even though it is ordered globally.
     """
     keyed = staged_replies.filter(F.col("reply_id").isNotNull())
-    run_dates = staged_replies.select(F.to_date("landed_at").alias("run_date")).distinct()
+    run_dates = (landed if landed is not None else staged_replies).select(
+        F.to_date("landed_at").alias("run_date")
+    ).distinct()
     daily = keyed.groupBy(F.to_date("landed_at").alias("run_date")).agg(F.max("received_on").alias("_day_max"))
     runs = run_dates.join(daily, "run_date", "left")
     earlier = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -183,21 +189,25 @@ def incremental_windows(staged_replies: DataFrame, lookback_days: int = 14) -> D
     )
 
 
-def replayed_incremental_load(staged_replies: DataFrame, fact_sends_df: DataFrame, lookback_days: int = 14) -> DataFrame:
+def replayed_incremental_load(
+    staged_replies: DataFrame, fact_sends_df: DataFrame, lookback_days: int = 14, landed: DataFrame | None = None
+) -> DataFrame:
     """The replies table left by the daily runs over the whole inbox log, as it landed.
 
     Attribution uses the full sends fact, so every loaded row equals its
     full-refresh row; the runs only decide which keys are loaded.
     """
     full = fact_replies(staged_replies.drop("landed_at"), fact_sends_df)
-    loaded = incremental_windows(staged_replies, lookback_days).filter("loaded").select("reply_id")
+    loaded = incremental_windows(staged_replies, lookback_days, landed).filter("loaded").select("reply_id")
     return full.join(loaded, "reply_id", "left_semi")
 
 
-def missed_by_incremental(staged_replies: DataFrame, fact_sends_df: DataFrame, lookback_days: int = 14) -> DataFrame:
+def missed_by_incremental(
+    staged_replies: DataFrame, fact_sends_df: DataFrame, lookback_days: int = 14, landed: DataFrame | None = None
+) -> DataFrame:
     """Inbound messages a full refresh has but the daily runs never loaded, with their window."""
     full_keys = fact_replies(staged_replies.drop("landed_at"), fact_sends_df).select("reply_id")
-    missed = incremental_windows(staged_replies, lookback_days).filter(~F.col("loaded"))
+    missed = incremental_windows(staged_replies, lookback_days, landed).filter(~F.col("loaded"))
     return missed.join(full_keys, "reply_id", "left_semi").select(
         "reply_id", "received_on", "first_landed_at", "window_start"
     )

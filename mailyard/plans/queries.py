@@ -223,7 +223,7 @@ def load_replies_incremental(spark: SparkSession, root: str) -> DataFrame:
     """The replies table after one daily run per landing date of the inbox log."""
     w = warehouse_for(spark, root)
     staged = staging.stage_replies(w.raw.reply_lines, keep=["landed_at"])
-    return incremental.replayed_incremental_load(staged, w.fact_sends, LOOKBACK_DAYS).select(
+    return incremental.replayed_incremental_load(staged, w.fact_sends, LOOKBACK_DAYS, w.raw.reply_lines).select(
         "reply_id", "send_id", "lead_key", "received_on", "kind", "is_human_reply", "days_to_reply"
     )
 
@@ -231,7 +231,7 @@ def load_replies_incremental(spark: SparkSession, root: str) -> DataFrame:
 def incremental_vs_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     w = warehouse_for(spark, root)
     staged = staging.stage_replies(w.raw.reply_lines, keep=["landed_at"])
-    return incremental.missed_by_incremental(staged, w.fact_sends, LOOKBACK_DAYS)
+    return incremental.missed_by_incremental(staged, w.fact_sends, LOOKBACK_DAYS, w.raw.reply_lines)
 
 
 # Marts and reports.
