@@ -111,21 +111,22 @@ def lead_version_for_sends(sends: DataFrame, resolved: DataFrame, dim_lead: Data
     return version_in_force(with_slug, versions, "slug", "sent_on", "valid_from", "lead_key")
 
 
-def fact_sends(
+def resolved_sends(
     staged_sends: DataFrame,
     message_types: DataFrame,
     staged_status: DataFrame,
     staged_leads: DataFrame,
-    dim_lead: DataFrame,
 ) -> DataFrame:
-    """The sends fact: one row per email with lead version, campaign and delivery flag.
-
-    Unknown message types and addresses that resolve to no versioned lead drop out;
-    sends dated outside the calendar stay.
-    """
+    """One row per email of a known message type, with the listing its address resolves to."""
     sends = classify_sends(sends_by_key(staged_sends), message_types)
     resolved = resolve_addresses(mailed_addresses(sends), staged_status, staged_leads)
-    versioned = lead_version_for_sends(sends, resolved, dim_lead)
+    return sends.join(resolved.select("address", "slug"), "address", "inner").filter(F.col("slug").isNotNull())
+
+
+def fact_sends_from_resolved(resolved: DataFrame, dim_lead: DataFrame) -> DataFrame:
+    """The sends fact from resolved sends: each tied to the lead version in force on its date."""
+    versions = dim_lead.select("slug", "valid_from", "lead_key")
+    versioned = version_in_force(resolved, versions, "slug", "sent_on", "valid_from", "lead_key")
     return versioned.select(
         "send_id",
         "lead_key",
@@ -142,6 +143,23 @@ def fact_sends(
     )
 
 
+def fact_sends(
+    staged_sends: DataFrame,
+    message_types: DataFrame,
+    staged_status: DataFrame,
+    staged_leads: DataFrame,
+    dim_lead: DataFrame,
+) -> DataFrame:
+    """The sends fact: one row per email with lead version, campaign and delivery flag.
+
+    Unknown message types and addresses that resolve to no versioned lead drop out;
+    sends dated outside the calendar stay. The resolved sends feed the as-of join
+    twice (their distinct days and the final lookup); a build stores them first so
+    the log is parsed once (see ``resolved_sends``).
+    """
+    return fact_sends_from_resolved(resolved_sends(staged_sends, message_types, staged_status, staged_leads), dim_lead)
+
+
 def replies_by_key(staged_replies: DataFrame) -> DataFrame:
     """One row per non-null reply_id: repeated inbox lines are one message."""
     return (
@@ -171,7 +189,12 @@ def attribute(replies: DataFrame, fact_sends_df: DataFrame) -> DataFrame:
 
 def fact_replies(staged_replies: DataFrame, fact_sends_df: DataFrame) -> DataFrame:
     """The replies fact: every inbound message with its credited send, kept when none."""
-    credited = attribute(replies_by_key(staged_replies), fact_sends_df)
+    return fact_replies_from_keyed(replies_by_key(staged_replies), fact_sends_df)
+
+
+def fact_replies_from_keyed(replies: DataFrame, fact_sends_df: DataFrame) -> DataFrame:
+    """The replies fact from one row per reply key (see ``replies_by_key``)."""
+    credited = attribute(replies, fact_sends_df)
     c = F.col("credit")
     return credited.select(
         "reply_id",

@@ -149,17 +149,24 @@ class Warehouse:
         return self._stored("dim_campaign", lambda: staging.dim_campaign(self.campaigns))
 
     @property
-    def fact_sends(self) -> DataFrame:
+    def resolved_sends(self) -> DataFrame:
+        """Sends of known types with their resolved listing, stored so the log is parsed once."""
         return self._stored(
-            "fact_sends",
-            lambda: facts.fact_sends(
-                self.stg_sends, self.message_types, self.stg_lead_status, self.stg_leads, self.dim_lead
-            ),
+            "resolved_sends",
+            lambda: facts.resolved_sends(self.stg_sends, self.message_types, self.stg_lead_status, self.stg_leads),
         )
 
+    @property
+    def fact_sends(self) -> DataFrame:
+        return self._stored("fact_sends", lambda: facts.fact_sends_from_resolved(self.resolved_sends, self.dim_lead))
+
+    @property
+    def replies_keyed(self) -> DataFrame:
+        return self._stored("replies_keyed", lambda: facts.replies_by_key(self.stg_replies))
+
     @property
     def fact_replies(self) -> DataFrame:
-        return self._stored("fact_replies", lambda: facts.fact_replies(self.stg_replies, self.fact_sends))
+        return self._stored("fact_replies", lambda: facts.fact_replies_from_keyed(self.replies_keyed, self.fact_sends))
 
     @property
     def mart_weekly_funnel(self) -> DataFrame:
