@@ -254,3 +254,39 @@ def replay_history(sources: DataFrame) -> DataFrame:
         F.col("landed_at").alias("valid_from"),
         F.coalesce("_next_event", "_after_last").alias("valid_to"),
     )
+
+
+def version_changes_by_copy(history: DataFrame) -> DataFrame:
+    """Per landed copy where anything happened: leads first seen, tracked changes, returns, deletions.
+
+    ``open_after`` is the number of open versions once the copy is applied. Each
+    slug's versions are compared with the one before (a window over a slug's few
+    versions); the per-copy totals are one row per copy, so the running count over
+    them is small.
+    """
+    by_slug = Window.partitionBy("slug").orderBy("valid_from")
+    prev_end = F.lag("valid_to").over(by_slug)
+    has_prev = F.lag("valid_from").over(by_slug).isNotNull()
+    opened = history.select(
+        F.col("valid_from").alias("landed_at"),
+        F.when(~has_prev, F.lit("new")).when(prev_end == F.col("valid_from"), F.lit("changed")).otherwise(F.lit("returned")).alias("how"),
+    )
+    starts = history.select(F.col("slug").alias("_s"), F.col("valid_from").alias("_start"))
+    deleted = (
+        history.filter(F.col("valid_to").isNotNull())
+        .join(starts, (F.col("slug") == F.col("_s")) & (F.col("_start") == F.col("valid_to")), "left_anti")
+        .select(F.col("valid_to").alias("landed_at"), F.lit("deleted").alias("how"))
+    )
+    counts = (
+        opened.unionByName(deleted)
+        .groupBy("landed_at")
+        .agg(
+            *[F.sum((F.col("how") == F.lit(h)).cast("long")).alias(name) for h, name in
+              [("new", "new_leads"), ("changed", "changed"), ("returned", "returned"), ("deleted", "deleted")]]
+        )
+    )
+    running = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = F.col("new_leads") + F.col("returned") - F.col("deleted")
+    return counts.select(
+        "landed_at", "new_leads", "changed", "returned", "deleted", F.sum(net).over(running).cast("long").alias("open_after")
+    )

@@ -149,6 +149,11 @@ def shared_mailboxes(spark: SparkSession, root: str) -> DataFrame:
     return shared.join(named, "contact_email", "left").select("contact_email", "listings", "first_slug", "status_slug")
 
 
+def lead_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Listing churn per landed copy: new, changed, returned and deleted leads, and open versions."""
+    return history.version_changes_by_copy(warehouse_for(spark, root).snap_leads)
+
+
 def check_one_current_version(spark: SparkSession, root: str) -> DataFrame:
     return history.current_version_counts(warehouse_for(spark, root).dim_lead)
 
