@@ -310,7 +310,7 @@ def export_marts_csv(spark: SparkSession, root: str, target: str | None = None,
         ("reply_rate_by_message_type", w.mart_reply_rate_by_message_type, ["first_sent_on"], None),
         ("ml_training_set", w.mart_ml_training_set, ["sent_on", "slug"], None),
         (
-            "dim_campaign",
+            "build_dim_campaign",
             w.dim_campaign,
             ["first_sent_on"],
             ["campaign_id", "campaign_name", "variant", "call_to_action", "touches", "first_sent_on"],

@@ -82,7 +82,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
-    # Latest copies and staging (views, never stored).
+    # Latest copies and staging. Staged relations are stored once per build and
+    # published as temporary views under their names; every later job reads the
+    # stored copy instead of parsing the raw text again.
 
     @property
     def listing_copy(self) -> DataFrame:
@@ -92,21 +94,26 @@ class Warehouse:
     def status_copy(self) -> DataFrame:
         return copies.latest_copy(self.raw.mailbox_status_files)
 
+    def _view(self, name: str, build) -> DataFrame:
+        df = self._stored(name, build)
+        df.createOrReplaceTempView(name)
+        return df
+
     @property
     def stg_leads(self) -> DataFrame:
-        return staging.stage_leads(self.listing_copy)
+        return self._view("stg_leads", lambda: staging.stage_leads(self.listing_copy))
 
     @property
     def stg_lead_status(self) -> DataFrame:
-        return staging.stage_lead_status(self.status_copy)
+        return self._view("stg_lead_status", lambda: staging.stage_lead_status(self.status_copy))
 
     @property
     def stg_sends(self) -> DataFrame:
-        return staging.stage_sends(self.raw.send_lines)
+        return self._view("stg_sends", lambda: staging.stage_sends(self.raw.send_lines))
 
     @property
     def stg_replies(self) -> DataFrame:
-        return staging.stage_replies(self.raw.reply_lines)
+        return self._view("stg_replies", lambda: staging.stage_replies(self.raw.reply_lines))
 
     @property
     def campaigns(self) -> DataFrame:

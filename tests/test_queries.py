@@ -51,7 +51,7 @@ def test_export_writes_sorted_csv_with_plain_decimals(spark):
     target = fresh_folder(spark, "test-export")
     counts = {r.export: r.rows for r in queries.export_marts_csv(spark, root, target, single_file=True).collect()}
     assert counts["weekly_funnel"] == queries.weekly_funnel(spark, root).count()
-    assert counts["dim_campaign"] == 4
+    assert counts["build_dim_campaign"] == 4
     files = glob.glob(os.path.join(target, "reply_rate_by_message_type", "part-*.csv"))
     assert len(files) == 1
     text = open(files[0], encoding="utf-8").read()
@@ -59,7 +59,7 @@ def test_export_writes_sorted_csv_with_plain_decimals(spark):
     assert "E-" not in text
     firsts = [line.split(",")[-2] for line in text.splitlines()[1:]]
     assert firsts == sorted(firsts)
-    header = open(glob.glob(os.path.join(target, "dim_campaign", "part-*.csv"))[0], encoding="utf-8").readline()
+    header = open(glob.glob(os.path.join(target, "build_dim_campaign", "part-*.csv"))[0], encoding="utf-8").readline()
     assert "description" not in header
 
 
