@@ -402,7 +402,7 @@ def daily_build(spark: SparkSession, root: str) -> DataFrame:
 
     Lands both raw files, replays the lead history, builds dimensions and facts,
     runs the incremental reply load, builds the marts and writes the check report.
-    Returns the report.
+    Returns the report, with the number of log lines each staging job quarantined.
     """
     w = Warehouse.from_folder(spark, root)
     copies.land_raw(w.raw.listing_files, w.path("landed/listing_files"))
@@ -413,7 +413,12 @@ def daily_build(spark: SparkSession, root: str) -> DataFrame:
     for name in ["fact_replies", "mart_weekly_funnel", "mart_reply_rate_by_message_type", "mart_ml_training_set"]:
         getattr(w, name)
     report = quality.check_report(w.relations(), table_tests(w))
-    return write_table(report, w.path("check_report"))
+    quarantined = w.quarantine.groupBy("log").agg(F.count(F.lit(1)).alias("failures")).select(
+        F.when(F.col("log") == "sends", F.lit("stage_sends")).otherwise(F.lit("stage_replies")).alias("relation"),
+        F.lit("quarantined_lines").alias("check"),
+        "failures",
+    )
+    return write_table(report.unionByName(quarantined), w.path("check_report"))
 
 
 # Reply-propensity model.
@@ -492,14 +497,14 @@ def train_reply_model(
 # Streaming over the logs as they land.
 
 
-def _landed_logs(spark: SparkSession, root: str, folder: str) -> tuple[str, str]:
+def _landed_log(spark: SparkSession, root: str, folder: str, name: str) -> str:
+    """Land one raw log into ``folder`` by landing date, as the daily landing job does."""
     from mailyard.streaming import logs
 
     raw = RawInputs.from_folder(spark, root)
-    sends, replies = os.path.join(folder, "landing", "send_lines"), os.path.join(folder, "landing", "reply_lines")
-    logs.land_log_lines(raw.send_lines, sends)
-    logs.land_log_lines(raw.reply_lines, replies)
-    return sends, replies
+    target = os.path.join(folder, "landing", name)
+    logs.land_log_lines(getattr(raw, name), target)
+    return target
 
 
 def stream_stage_sends(spark: SparkSession, root: str) -> DataFrame:
@@ -507,7 +512,7 @@ def stream_stage_sends(spark: SparkSession, root: str) -> DataFrame:
     from mailyard.streaming import logs
 
     folder = fresh_folder(spark, "stream_sends")
-    sends, _ = _landed_logs(spark, root, folder)
+    sends = _landed_log(spark, root, folder, "send_lines")
     table = os.path.join(folder, "staged")
     logs.stage_log_stream(spark, sends, table, os.path.join(folder, "quarantine"), os.path.join(folder, "_checkpoints"), "sends")
     return spark.read.parquet(table).select(*staging.STAGED_SEND_COLUMNS)
@@ -517,7 +522,7 @@ def stream_stage_replies(spark: SparkSession, root: str) -> DataFrame:
     from mailyard.streaming import logs
 
     folder = fresh_folder(spark, "stream_replies")
-    _, replies = _landed_logs(spark, root, folder)
+    replies = _landed_log(spark, root, folder, "reply_lines")
     table = os.path.join(folder, "staged")
     logs.stage_log_stream(
         spark, replies, table, os.path.join(folder, "quarantine"), os.path.join(folder, "_checkpoints"), "replies"
@@ -529,7 +534,7 @@ def stream_daily_send_counts(spark: SparkSession, root: str) -> DataFrame:
     from mailyard.streaming import logs
 
     folder = fresh_folder(spark, "stream_counts")
-    sends, _ = _landed_logs(spark, root, folder)
+    sends = _landed_log(spark, root, folder, "send_lines")
     table = os.path.join(folder, "daily_send_counts")
     logs.daily_send_counts_stream(spark, sends, table, os.path.join(folder, "_checkpoint"))
     return spark.read.parquet(table).select("sent_on", "message_type", "sends", "bounced")
@@ -540,7 +545,8 @@ def stream_reply_attribution(spark: SparkSession, root: str) -> DataFrame:
 
     w = warehouse_for(spark, root)
     folder = fresh_folder(spark, "stream_attribution")
-    sends, replies = _landed_logs(spark, root, folder)
+    sends = _landed_log(spark, root, folder, "send_lines")
+    replies = _landed_log(spark, root, folder, "reply_lines")
     logs.reply_attribution_stream(
         spark, sends, replies, folder, w.message_types, w.stg_lead_status, w.stg_leads, w.dim_lead
     )

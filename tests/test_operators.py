@@ -290,3 +290,49 @@ def test_half_up_ratio_is_exact(spark):
         exact = Fraction(r.n, r.d) * 10000
         want = int(exact) + (1 if exact - int(exact) >= Fraction(1, 2) else 0)
         assert r.r == want / 10000
+
+
+def test_landing_keeps_the_last_copy_of_each_day_and_replaces_only_that_day(spark):
+    from mailyard.sources import copies
+    from mailyard.sources.raw import MAILBOX_STATUS_FILES_SCHEMA
+
+    rows = [
+        (T(2026, 9, 7, 7, 15), " A@x.example", "1", "sent", "s1", "app", None),
+        (T(2026, 9, 7, 13, 42), "a@x.example", "1", "sent", "s1", "app", None),
+        (T(2026, 9, 7, 13, 42), "a@x.example", "1", "sent", "s1", "app", None),
+        (T(2026, 10, 5, 7, 15), "b@x.example", None, "queued", "s2", "app", "site"),
+    ]
+    df = spark.createDataFrame(rows, MAILBOX_STATUS_FILES_SCHEMA)
+    root = fresh_folder(spark, "test-landing")
+    copies.land_raw(df, root)
+    landed = copies.read_landed(spark, root, MAILBOX_STATUS_FILES_SCHEMA).collect()
+    assert sorted((r.load_date, r.landed_at.hour, r.email) for r in landed) == [
+        (D(2026, 9, 7), 13, "a@x.example"), (D(2026, 9, 7), 13, "a@x.example"), (D(2026, 10, 5), 7, "b@x.example")
+    ]
+    rerun = spark.createDataFrame([(T(2026, 10, 5, 9, 0), "c@x.example", "2", "sent", "s3", "app", None)], df.schema)
+    copies.land_raw(rerun, root)
+    again = copies.read_landed(spark, root, MAILBOX_STATUS_FILES_SCHEMA)
+    assert sorted(r.email for r in again.collect()) == ["a@x.example", "a@x.example", "c@x.example"]
+    one_day = copies.read_landed(spark, root, MAILBOX_STATUS_FILES_SCHEMA, D(2026, 9, 7))
+    assert one_day.count() == 2
+    assert copies.latest_landed_at(df, as_of=T(2026, 9, 30)) == T(2026, 9, 7, 13, 42)
+    assert copies.latest_landed_at(df, as_of=T(2026, 1, 1)) is None
+
+
+def test_a_withheld_reply_is_added_exactly_once(spark):
+    fs = spark.createDataFrame([("s1", "k", "l", "c", D(2026, 9, 3), D(2026, 9, 3), "t", 1, "a@x", False, True, None)],
+        ", ".join(f"{c} {t}" for c, t in zip(facts.FACT_SENDS_COLUMNS, ["string"] * 4 + ["date", "date", "string", "int", "string", "boolean", "boolean", "string"])))
+    at = T(2026, 9, 11, 7, 15)
+    full = lines(spark, [("2026-09-02 auto-ack a@x", at), ("2026-09-10 reply a@x", at)])
+    withheld = full.filter(~F.col("line").contains("reply a@x"))
+    path = fresh_folder(spark, "test-withheld")
+    incremental.load_replies(spark, path, staging.stage_replies(withheld), fs)
+    assert spark.read.parquet(path).count() == 1
+    incremental.load_replies(spark, path, staging.stage_replies(full), fs)
+    after = spark.read.parquet(path)
+    assert after.count() == 2
+    assert after.filter("is_human_reply").first().days_to_reply == 7
+    incremental.load_replies(spark, path, staging.stage_replies(full), fs)
+    assert spark.read.parquet(path).count() == 2
+    incremental.load_replies(spark, path, staging.stage_replies(full), fs, full_refresh=True)
+    assert spark.read.parquet(path).count() == 2
