@@ -336,3 +336,33 @@ def approx_days_to_reply_quantiles(fact_replies: DataFrame, accuracy: int = 1000
             F.col("_q")[1].cast("long").alias("p90"),
         )
     )
+
+
+def reply_rate_by_send_week(fact_sends: DataFrame, fact_replies: DataFrame) -> DataFrame:
+    """Human replies per cohort of first-touch sends, by the ISO week the send went out.
+
+    The weekly funnel counts replies in the week they arrive; this counts them
+    against the week of the send they are credited to, so a cohort's rate keeps
+    growing as late replies come in. Both sides are aggregated to one row per
+    week before they meet.
+    """
+    first = fact_sends.filter(F.col("touch_number") == 1)
+    sends = first.groupBy(week_start("sent_on").alias("send_week")).agg(
+        F.count(F.lit(1)).alias("first_touches"), count_where(F.col("delivered")).alias("delivered")
+    )
+    replies = (
+        fact_replies.filter(F.col("is_human_reply") & F.col("sent_on").isNotNull())
+        .groupBy(week_start("sent_on").alias("send_week"))
+        .agg(F.count(F.lit(1)).alias("human_replies"), F.avg("days_to_reply").alias("avg_days_to_reply"))
+    )
+    joined = sends.join(replies, "send_week", "left")
+    human = F.coalesce(F.col("human_replies"), F.lit(0).cast("long"))
+    return joined.select(
+        "send_week",
+        iso_week_label("send_week").alias("iso_week_label"),
+        "first_touches",
+        "delivered",
+        human.alias("human_replies"),
+        half_up_ratio(human, "delivered").alias("reply_rate"),
+        "avg_days_to_reply",
+    )

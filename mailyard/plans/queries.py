@@ -287,6 +287,11 @@ def reply_rate_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     return marts.reply_rate_by_campaign(w.fact_sends, w.fact_replies, w.dim_campaign)
 
 
+def reply_rate_by_send_week(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse_for(spark, root)
+    return marts.reply_rate_by_send_week(w.fact_sends, w.fact_replies)
+
+
 def reply_latency_by_message_type(spark: SparkSession, root: str) -> DataFrame:
     return marts.reply_latency_by_message_type(warehouse_for(spark, root).fact_replies)
 
