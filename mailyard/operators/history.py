@@ -121,9 +121,14 @@ def snapshot_run(history: DataFrame, source: DataFrame, as_of: dt.datetime, chec
     return closed.unionByName(touched)
 
 
-def quarantined_slugs(source: DataFrame) -> DataFrame:
-    """Slugs with conflicting rows in a snapshot source."""
-    return source_by_slug(source).filter("_conflict").select("slug")
+def conflicting_slugs(sources: DataFrame) -> DataFrame:
+    """The quarantine of a replay: per copy, slugs whose staged rows disagree, with how many differ."""
+    distinct_rows = sources.select("landed_at", "slug", *VALUE_COLUMNS).dropDuplicates()
+    return (
+        distinct_rows.groupBy("landed_at", "slug")
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+        .filter(F.col("distinct_rows") > 1)
+    )
 
 
 def dim_lead(history: DataFrame) -> DataFrame:

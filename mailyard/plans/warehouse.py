@@ -12,7 +12,6 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailyard.operators import facts, history, marts, staging
 from mailyard.session import fresh_folder
@@ -141,6 +140,7 @@ class Warehouse:
             if "snap_leads" not in self._tables:
                 sources = snapshot_sources(self.raw.listing_files, self.raw.mailbox_status_files)
                 self._tables["snap_leads"] = write_table(history.replay_history(sources), self.path("snap_leads"))
+                write_table(history.conflicting_slugs(sources), self.path("snapshot_quarantine"))
             return self._tables["snap_leads"]
 
     @property
@@ -231,12 +231,3 @@ def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
         if key not in _BUILDS:
             _BUILDS[key] = Warehouse.from_folder(spark, root)
         return _BUILDS[key]
-
-
-def stored_relation(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the work root and return the stored copy."""
-    return write_table(df, fresh_folder(spark, purpose))
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

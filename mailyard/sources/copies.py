@@ -91,9 +91,6 @@ def read_landed(spark, root: str, schema, load_date: dt.date | None = None) -> D
     return df
 
 
-LANDED_COLUMNS = ["file", "load_date", "landed_at", "slug", "contact_email", "tier", "email", "status"]
-
-
 def landed_copy_rows(listing_files: DataFrame, status_files: DataFrame) -> DataFrame:
     """Rows kept by landing both files: the last copy per file and day, raw values."""
     listings = last_copy_per_day(listing_files).select(

@@ -336,3 +336,34 @@ def test_a_withheld_reply_is_added_exactly_once(spark):
     assert spark.read.parquet(path).count() == 2
     incremental.load_replies(spark, path, staging.stage_replies(full), fs, full_refresh=True)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_text_sources_read_with_fixed_schemas(spark, tmp_path):
+    import json
+
+    from mailyard.sources import files
+    from mailyard.sources.raw import CAMPAIGNS_SCHEMA, LISTING_FILES_SCHEMA
+
+    listing = [
+        {"slug": "s1", "name": "App", "rating": "4,7", "reviews": "1,204", "launched": "March 3, 2024",
+         "categories": ["Orders", "Orders"], "ai": "yes", "contact_email": "  Hello@X.example ", "email_confidence": "HIGH (mx)"},
+        {"slug": "s2", "name": "Other", "rating": "4.2", "reviews": "12", "launched": "February 30, 2023",
+         "categories": None, "ai": None, "contact_email": "", "email_confidence": ""},
+    ]
+    (tmp_path / "merged.json").write_text(json.dumps(listing))
+    schema = type(LISTING_FILES_SCHEMA)([f for f in LISTING_FILES_SCHEMA.fields if f.name != "landed_at"])
+    leads = {r.slug: r for r in staging.stage_leads(files.read_json_records(spark, str(tmp_path / "merged.json"), schema)).collect()}
+    assert leads["s1"].rating is None and leads["s1"].review_count is None and leads["s1"].launched_on == D(2024, 3, 3)
+    assert leads["s1"].category_count == 2 and leads["s1"].contact_email == "hello@x.example"
+    assert leads["s1"].email_confidence == "HIGH" and leads["s1"].has_ai_signal is True
+    assert leads["s2"].rating == 4.2 and leads["s2"].launched_on is None and leads["s2"].category_count is None
+    assert leads["s2"].contact_email is None and leads["s2"].email_confidence is None and leads["s2"].has_ai_signal is None
+    (tmp_path / "campaigns.csv").write_text(
+        'campaign_id,campaign_name,variant,call_to_action,touches,first_sent_on,description\n'
+        'a,"Intro, A",A,"say ""hi""",1,2026-06-08,x\n'
+    )
+    camp = files.read_csv_table(spark, str(tmp_path / "campaigns.csv"), CAMPAIGNS_SCHEMA).first()
+    assert camp.campaign_name == "Intro, A" and camp.call_to_action == 'say "hi"' and camp.touches == 1
+    (tmp_path / "sent.txt").write_text("# header\n2026-09-01 intro-a a@x.example bounced\n\n  # note\n")
+    log = files.read_log_lines(spark, str(tmp_path / "sent.txt")).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+    assert [r.bounced for r in staging.stage_sends(log).collect()] == [True]
