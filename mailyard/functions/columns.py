@@ -124,3 +124,12 @@ def half_up_ratio(numerator: Column | str, denominator: Column | str, places: in
 def count_where(condition: Column) -> Column:
     """Number of rows where the condition holds (never null)."""
     return F.coalesce(F.sum(F.when(condition, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("long")
+
+
+def wall_clock(ts) -> Column:
+    """A timestamp-without-zone literal from a Python datetime, read as wall-clock text.
+
+    Going through text keeps the value independent of the session and process time
+    zones, which a ``datetime`` literal is not.
+    """
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

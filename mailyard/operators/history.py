@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailyard.functions.columns import pipe_key
+from mailyard.functions.columns import pipe_key, wall_clock
 from mailyard.operators.staging import STAGED_LEAD_COLUMNS
 
 TRACKED_COLUMNS = ["tier", "contact_email", "email_confidence", "verify_result", "status"]
@@ -84,7 +84,7 @@ def snapshot_run(history: DataFrame, source: DataFrame, as_of: dt.datetime, chec
         newest = newest_version_start(history)
         if newest is not None and as_of <= newest:
             raise SnapshotRejected(f"snapshot at {as_of} is not later than the newest version at {newest}")
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = wall_clock(as_of)
     closed = history.filter(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
     open_rows = history.filter(F.col("valid_to").isNull()).select(
         F.col("slug").alias("_oslug"), F.struct(*[F.col(c) for c in HISTORY_COLUMNS]).alias("_old")
@@ -149,7 +149,7 @@ def dim_lead(history: DataFrame) -> DataFrame:
 
 def leads_as_of(dim: DataFrame, at: dt.datetime) -> DataFrame:
     """The version of every lead valid at ``at``; deleted or unseen leads are absent."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = wall_clock(at)
     valid = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
     return dim.filter(valid).select("slug", "lead_key", "tier", "contact_email", "status", "valid_from")
 

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailyard.functions.columns import wall_clock
 from mailyard.operators import facts, history, incremental, marts, quality, staging
 from mailyard.plans.warehouse import Warehouse, write_table, warehouse_for
 from mailyard.session import fresh_folder
@@ -202,7 +203,7 @@ def unattributed_replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _replies_before(w: Warehouse, cutoff: dt.datetime) -> DataFrame:
-    before = w.raw.reply_lines.filter(F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    before = w.raw.reply_lines.filter(F.col("landed_at") < wall_clock(cutoff))
     return facts.fact_replies(staging.stage_replies(before), w.fact_sends)
 
 

@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailyard.functions.columns import wall_clock
+
 
 def copy_times(df: DataFrame, as_of: dt.datetime | None = None) -> list[dt.datetime]:
     """Distinct ``landed_at`` values, oldest first (one per copy, so a short list)."""
     times = df.select("landed_at").distinct()
     if as_of is not None:
-        times = times.filter(F.col("landed_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        times = times.filter(F.col("landed_at") <= wall_clock(as_of))
     return [r[0] for r in times.orderBy("landed_at").collect()]
 
 
 def latest_landed_at(df: DataFrame, as_of: dt.datetime | None = None) -> dt.datetime | None:
     """The newest ``landed_at`` (not after ``as_of`` when given), or None."""
     if as_of is not None:
-        df = df.filter(F.col("landed_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        df = df.filter(F.col("landed_at") <= wall_clock(as_of))
     return df.agg(F.max("landed_at")).first()[0]
 
 
@@ -36,7 +38,7 @@ def copy_at(df: DataFrame, landed_at: dt.datetime | None) -> DataFrame:
     """
     if landed_at is None:
         return df.limit(0)
-    return df.filter(F.col("landed_at") == F.lit(landed_at).cast("timestamp_ntz"))
+    return df.filter(F.col("landed_at") == wall_clock(landed_at))
 
 
 def latest_copy(df: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailyard.functions.columns import wall_clock
+
 S = T.StringType()
 TS = T.TimestampNTZType()
 
@@ -112,7 +114,7 @@ class RawInputs:
 
     def with_lines_landed_before(self, cutoff) -> "RawInputs":
         """The inputs as they stood before ``cutoff``: log lines landed earlier only."""
-        before = F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")
+        before = F.col("landed_at") < wall_clock(cutoff)
         return RawInputs(
             listing_files=self.listing_files,
             mailbox_status_files=self.mailbox_status_files,
