@@ -367,3 +367,12 @@ def test_text_sources_read_with_fixed_schemas(spark, tmp_path):
     (tmp_path / "sent.txt").write_text("# header\n2026-09-01 intro-a a@x.example bounced\n\n  # note\n")
     log = files.read_log_lines(spark, str(tmp_path / "sent.txt")).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
     assert [r.bounced for r in staging.stage_sends(log).collect()] == [True]
+
+
+def test_category_codes_follow_code_point_order(spark):
+    values = ["b", "ab", "a", None, "", "é", "Z", "ab", "aa", "€x", "b"]
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    for prefix in (1, 4):
+        got = {r._level: r.c_code for r in ml.category_codes(df, "c", prefix_chars=prefix).collect()}
+        levels = sorted({v or "" for v in values})
+        assert got == {v: i for i, v in enumerate(levels)}
