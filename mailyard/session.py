@@ -14,11 +14,16 @@ def build_session(master: str | None = None, app: str = "mailyard", shuffle_part
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
+    # Adaptive execution coalesces small shuffle partitions towards the advisory
+    # size, splits skewed join partitions, and turns joins whose measured side is
+    # small into broadcasts; input splits stay near 256 MB.
     b = (
         b.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.files.maxPartitionBytes", "256m")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:
