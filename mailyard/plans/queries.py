@@ -403,20 +403,29 @@ def compare_runs(spark: SparkSession, root: str) -> DataFrame:
     return quality.compare_fingerprints(before, after)
 
 
-def daily_build(spark: SparkSession, root: str) -> DataFrame:
-    """The whole daily build, from raw files to the check report, in a fresh build folder.
-
-    Lands both raw files, replays the lead history, builds dimensions and facts,
-    runs the incremental reply load, builds the marts and writes the check report.
-    Returns the report, with the number of log lines each staging job quarantined.
+def daily_build(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The daily build, from raw files to the check report.
+
+    ``state`` is the folder kept between days: landed raw copies, the lead history
+    (advanced by the copies landed since the last run) and the incrementally
+    loaded replies fact. Dimensions, the sends fact and the marts are rebuilt in
+    a fresh build folder each run. Without ``state`` a new one is made, so the
+    run is a first run. Returns the check report, with the number of log lines
+    each staging job quarantined.
     """
-    w = Warehouse.from_folder(spark, root)
-    copies.land_raw(w.raw.listing_files, w.path("landed/listing_files"))
-    copies.land_raw(w.raw.mailbox_status_files, w.path("landed/mailbox_status_files"))
-    for name in ["quarantine", "dim_date", "dim_campaign", "dim_lead", "fact_sends"]:
+    state = state or fresh_folder(spark, "daily")
+    w = Warehouse(
+        spark,
+        RawInputs.from_folder(spark, root),
+        history_folder=os.path.join(state, "history"),
+        replies_folder=os.path.join(state, "fact_replies"),
+        lookback_days=LOOKBACK_DAYS,
+    )
+    copies.land_raw(w.raw.listing_files, os.path.join(state, "landed", "listing_files"))
+    copies.land_raw(w.raw.mailbox_status_files, os.path.join(state, "landed", "mailbox_status_files"))
+    for name in ["quarantine", "dim_date", "dim_campaign", "dim_lead", "fact_sends", "fact_replies"]:
         getattr(w, name)
-    incremental.load_replies(spark, w.path("fact_replies_incremental"), w.stg_replies, w.fact_sends, LOOKBACK_DAYS)
-    for name in ["fact_replies", "mart_weekly_funnel", "mart_reply_rate_by_message_type", "mart_ml_training_set"]:
+    for name in ["mart_weekly_funnel", "mart_reply_rate_by_message_type", "mart_ml_training_set"]:
         getattr(w, name)
     report = quality.check_report(w.relations(), table_tests(w))
     quarantined = w.quarantine.groupBy("log").agg(F.count(F.lit(1)).alias("failures")).select(

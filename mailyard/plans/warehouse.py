@@ -12,8 +12,10 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from mailyard.operators import facts, history, marts, staging
+from mailyard.operators import facts, history, incremental, marts, staging
 from mailyard.session import fresh_folder
 from mailyard.sources import copies
 from mailyard.sources.raw import RawInputs
@@ -39,32 +41,66 @@ def snapshot_sources(listing_files: DataFrame, status_files: DataFrame) -> DataF
     return history.leads_with_status(leads, status, extra_keys=["landed_at"])
 
 
-def replay_snapshots(spark: SparkSession, listing_files: DataFrame, status_files: DataFrame, folder: str) -> DataFrame:
-    """Run one snapshot per landed listing copy, oldest first, persisting each history.
+def advance_history(spark: SparkSession, listing_files: DataFrame, status_files: DataFrame, folder: str) -> DataFrame:
+    """Bring the stored history at ``folder`` up to the newest landed copy, one run per copy.
 
-    Every run reads the previous run's stored history and writes a new one to a
-    fresh folder, so a stop between runs loses nothing and no table is overwritten
-    while it is read.
+    The history is kept as one folder per run (``run=N``); a run reads the previous
+    run's history and writes the next. Copies already reflected in the history
+    (landed at or before its newest bound) are skipped, so rerunning after a stop
+    resumes with the first copy not yet applied, and a rerun with no new copy
+    changes nothing. A copy that changed nothing may be applied again, harmlessly.
     """
-    times = copies.copy_times(listing_files)
-    current: DataFrame | None = None
-    for i, landed_at in enumerate(times):
+    stored = read_stored(spark, folder)
+    current, last_run, applied = None, -1, None
+    if stored is not None:
+        last_run = stored.agg(F.max("run")).first()[0]
+        current = stored.filter(F.col("run") == last_run).drop("run")
+        applied = current.agg(F.max(F.greatest("valid_from", F.coalesce("valid_to", "valid_from")))).first()[0]
+    for landed_at in copies.copy_times(listing_files):
+        if applied is not None and landed_at <= applied:
+            continue
         source = snapshot_source(listing_files, status_files, landed_at)
         if current is None:
             current = history.empty_history(source)
-        current = write_table(history.snapshot_run(current, source, landed_at), os.path.join(folder, f"run={i:05d}"))
+        last_run += 1
+        current = write_table(history.snapshot_run(current, source, landed_at), os.path.join(folder, f"run={last_run:05d}"))
     if current is None:
         raise ValueError("the listing file has no landed copy")
     return current
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 class Warehouse:
     """All relations of one build over one set of raw inputs."""
 
-    def __init__(self, spark: SparkSession, raw: RawInputs, folder: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: RawInputs,
+        folder: str | None = None,
+        history_folder: str | None = None,
+        replies_folder: str | None = None,
+        lookback_days: int = 14,
+    ):
+        """``history_folder`` and ``replies_folder`` name state kept between daily runs.
+
+        With a history folder the lead history is advanced copy by copy from its
+        stored state; without, it is replayed from every copy in one pass. With a
+        replies folder the replies fact is loaded incrementally with the lookback;
+        without, it is rebuilt in full.
+        """
         self.spark = spark
         self.raw = raw
         self.folder = folder or fresh_folder(spark, "build")
+        self.history_folder = history_folder
+        self.replies_folder = replies_folder
+        self.lookback_days = lookback_days
         self._tables: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
 
@@ -139,7 +175,13 @@ class Warehouse:
         with self._lock:
             if "snap_leads" not in self._tables:
                 sources = snapshot_sources(self.raw.listing_files, self.raw.mailbox_status_files)
-                self._tables["snap_leads"] = write_table(history.replay_history(sources), self.path("snap_leads"))
+                if self.history_folder:
+                    built = advance_history(
+                        self.spark, self.raw.listing_files, self.raw.mailbox_status_files, self.history_folder
+                    )
+                else:
+                    built = history.replay_history(sources)
+                self._tables["snap_leads"] = write_table(built, self.path("snap_leads"))
                 write_table(history.conflicting_slugs(sources), self.path("snapshot_quarantine"))
             return self._tables["snap_leads"]
 
@@ -173,8 +215,16 @@ class Warehouse:
 
     @property
     def fact_replies(self) -> DataFrame:
+        if self.replies_folder:
+            return self._stored("fact_replies", self._load_replies)
         return self._stored("fact_replies", lambda: facts.fact_replies_from_keyed(self.replies_keyed, self.fact_sends))
 
+    def _load_replies(self) -> DataFrame:
+        loaded = incremental.load_replies(
+            self.spark, self.replies_folder, self.stg_replies, self.fact_sends, self.lookback_days
+        )
+        return loaded.select(*facts.FACT_REPLIES_COLUMNS)
+
     @property
     def mart_weekly_funnel(self) -> DataFrame:
         return self._stored(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailyard.operators import facts, history, incremental, ml, quality, staging, temporal
-from mailyard.plans.warehouse import replay_snapshots, snapshot_sources
+from mailyard.plans.warehouse import advance_history, snapshot_sources
 from mailyard.session import fresh_folder
 
 D = dt.date
@@ -100,7 +100,7 @@ def test_history_rules_and_replay_agree(spark):
     listing, status = history_inputs(spark)
     bulk_df = history.replay_history(snapshot_sources(listing, status))
     bulk = bulk_df.collect()
-    runs = replay_snapshots(spark, listing, status, fresh_folder(spark, "test-history")).collect()
+    runs = advance_history(spark, listing, status, fresh_folder(spark, "test-history")).collect()
     key = lambda r: (r.slug, r.valid_from)
     cols = ["slug", "tier", "status", "rating", "valid_from", "valid_to"]
     assert Counter(tuple(r[c] for c in cols) for r in bulk) == Counter(tuple(r[c] for c in cols) for r in runs)
@@ -126,7 +126,7 @@ def test_history_rules_and_replay_agree(spark):
 def test_snapshot_run_rejects_old_time_and_ignores_unchanged_rerun(spark):
     listing, status = history_inputs(spark)
     folder = fresh_folder(spark, "test-rerun")
-    h = replay_snapshots(spark, listing, status, folder)
+    h = advance_history(spark, listing, status, folder)
     src = snapshot_sources(listing, status).filter(F.col("landed_at") == F.lit(C4)).drop("landed_at")
     with pytest.raises(history.SnapshotRejected):
         history.snapshot_run(h, src, C4)
@@ -376,3 +376,17 @@ def test_category_codes_follow_code_point_order(spark):
         got = {r._level: r.c_code for r in ml.category_codes(df, "c", prefix_chars=prefix).collect()}
         levels = sorted({v or "" for v in values})
         assert got == {v: i for i, v in enumerate(levels)}
+
+
+def test_history_resumes_from_stored_runs(spark):
+    listing, status = history_inputs(spark)
+    folder = fresh_folder(spark, "test-resume")
+    first = advance_history(spark, listing.filter(F.col("landed_at") <= F.lit(C2)), status, folder)
+    assert first.count() > 0
+    resumed = advance_history(spark, listing, status, folder)
+    again = advance_history(spark, listing, status, folder)
+    bulk = history.replay_history(snapshot_sources(listing, status))
+    cols = ["slug", "tier", "status", "valid_from", "valid_to"]
+    assert Counter(tuple(r) for r in resumed.select(cols).collect()) == Counter(tuple(r) for r in bulk.select(cols).collect())
+    assert Counter(tuple(r) for r in again.select(cols).collect()) == Counter(tuple(r) for r in bulk.select(cols).collect())
+    assert spark.read.parquet(folder).select("run").distinct().count() == 4
