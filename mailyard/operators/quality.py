@@ -189,12 +189,25 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def row_check_counts(df: DataFrame, relation: str, required: list[str], accepted: list[tuple[str, list[str]]]) -> DataFrame:
+    """Failing-row counts of a relation's not-null and listed accepted-values checks, in one pass."""
+    checks = [(f"not_null:{c}", F.col(c).isNull()) for c in required] + [
+        (f"accepted_values:{c}", F.col(c).isNotNull() & ~_as_text(c).isin(list(values))) for c, values in accepted
+    ]
+    counts = df.agg(*[count_where(cond).alias(f"_c{i}") for i, (_, cond) in enumerate(checks)])
+    pairs = F.array(
+        *[F.struct(F.lit(name).alias("check"), F.col(f"_c{i}").alias("failures")) for i, (name, _) in enumerate(checks)]
+    )
+    return counts.select(F.lit(relation).alias("relation"), F.inline(pairs))
+
+
 def check_report(relations: dict[str, DataFrame], table_tests: dict[tuple[str, str], DataFrame]) -> DataFrame:
     """Every check of the build, passing ones included: relation, check, failures.
 
     ``table_tests`` maps (relation, check name) to the violations of a table test.
     For a uniqueness check the failures are the repeated values; for the others,
-    the failing rows.
+    the failing rows. The not-null and listed accepted-values checks of a relation
+    share one aggregation over it.
     """
     parts = []
     for r, c in UNIQUE_KEYS:
@@ -202,17 +215,18 @@ def check_report(relations: dict[str, DataFrame], table_tests: dict[tuple[str, s
         parts.append(rep.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(r).alias("relation"), F.lit(f"unique:{c}").alias("check"), "failures"
         ))
-    for r, cols in REQUIRED_COLUMNS:
-        parts.append(
-            null_counts(relations[r], r, cols).select(
-                "relation", F.concat(F.lit("not_null:"), F.col("column")).alias("check"), F.col("null_rows").alias("failures")
-            )
-        )
+    required = {r: cols for r, cols in REQUIRED_COLUMNS}
+    listed: dict[str, list] = {}
     for r, c, a in ACCEPTED_VALUES:
-        bad = unaccepted_values(relations[r], r, c, _accepted(relations, a))
-        parts.append(bad.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures")).select(
-            F.lit(r).alias("relation"), F.lit(f"accepted_values:{c}").alias("check"), "failures"
-        ))
+        if isinstance(a, tuple):
+            bad = unaccepted_values(relations[r], r, c, _accepted(relations, a))
+            parts.append(bad.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures")).select(
+                F.lit(r).alias("relation"), F.lit(f"accepted_values:{c}").alias("check"), "failures"
+            ))
+        else:
+            listed.setdefault(r, []).append((c, a))
+    for r in list(dict.fromkeys(list(required) + list(listed))):
+        parts.append(row_check_counts(relations[r], r, required.get(r, []), listed.get(r, [])))
     for ch, cc, p, pc in RELATIONSHIPS:
         bad = orphans(relations[ch], ch, cc, relations[p], pc)
         parts.append(bad.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures")).select(
