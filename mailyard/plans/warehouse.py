@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from mailyard.operators import facts, history, incremental, marts, staging
+from mailyard.functions.columns import wall_clock
 from mailyard.session import fresh_folder
 from mailyard.sources import copies
 from mailyard.sources.raw import RawInputs
@@ -41,25 +42,44 @@ def snapshot_sources(listing_files: DataFrame, status_files: DataFrame) -> DataF
     return history.leads_with_status(leads, status, extra_keys=["landed_at"])
 
 
-def advance_history(spark: SparkSession, listing_files: DataFrame, status_files: DataFrame, folder: str) -> DataFrame:
-    """Bring the stored history at ``folder`` up to the newest landed copy, one run per copy.
-
-    The history is kept as one folder per run (``run=N``); a run reads the previous
-    run's history and writes the next. Copies already reflected in the history
-    (landed at or before its newest bound) are skipped, so rerunning after a stop
-    resumes with the first copy not yet applied, and a rerun with no new copy
-    changes nothing. A copy that changed nothing may be applied again, harmlessly.
+def advance_history(
+    spark: SparkSession,
+    listing_files: DataFrame,
+    status_files: DataFrame,
+    folder: str,
+    backfill: bool = True,
+    sources: DataFrame | None = None,
+) -> DataFrame:
+    """Bring the stored history at ``folder`` up to the newest landed copy.
+
+    The history is kept as one folder per run (``run=N``). With no stored history
+    and ``backfill``, every copy is replayed in one pass and stored as the first
+    run. Otherwise each copy landed after the history's newest bound gets its own
+    snapshot run, reading the previous run and writing the next; the pending
+    copies are staged once, partitioned by copy time, so each run reads only its
+    copy. ``sources`` may pass the staged rows of every copy when a caller has
+    them stored already. Rerunning after a stop resumes with the first copy not yet applied; a
+    rerun with no new copy changes nothing (a copy that changed nothing may be
+    applied again, harmlessly).
     """
     stored = read_stored(spark, folder)
+    if sources is None:
+        sources = snapshot_sources(listing_files, status_files)
+    if stored is None and backfill:
+        return write_table(history.replay_history(sources), os.path.join(folder, "run=00000"))
     current, last_run, applied = None, -1, None
     if stored is not None:
         last_run = stored.agg(F.max("run")).first()[0]
         current = stored.filter(F.col("run") == last_run).drop("run")
         applied = current.agg(F.max(F.greatest("valid_from", F.coalesce("valid_to", "valid_from")))).first()[0]
-    for landed_at in copies.copy_times(listing_files):
-        if applied is not None and landed_at <= applied:
-            continue
-        source = snapshot_source(listing_files, status_files, landed_at)
+    times = [t for t in copies.copy_times(listing_files) if applied is None or t > applied]
+    if times:
+        pending_path = fresh_folder(spark, "pending_copies")
+        pending = sources if applied is None else sources.filter(F.col("landed_at") > wall_clock(applied))
+        pending.write.mode("overwrite").partitionBy("landed_at").parquet(pending_path)
+        pending = spark.read.parquet(pending_path)
+    for landed_at in times:
+        source = pending.filter(F.col("landed_at") == wall_clock(landed_at)).drop("landed_at")
         if current is None:
             current = history.empty_history(source)
         last_run += 1
@@ -174,10 +194,17 @@ class Warehouse:
     def snap_leads(self) -> DataFrame:
         with self._lock:
             if "snap_leads" not in self._tables:
-                sources = snapshot_sources(self.raw.listing_files, self.raw.mailbox_status_files)
+                sources = write_table(
+                    snapshot_sources(self.raw.listing_files, self.raw.mailbox_status_files),
+                    self.path("snapshot_sources"),
+                )
                 if self.history_folder:
                     built = advance_history(
-                        self.spark, self.raw.listing_files, self.raw.mailbox_status_files, self.history_folder
+                        self.spark,
+                        self.raw.listing_files,
+                        self.raw.mailbox_status_files,
+                        self.history_folder,
+                        sources=sources,
                     )
                 else:
                     built = history.replay_history(sources)

@@ -100,7 +100,7 @@ def test_history_rules_and_replay_agree(spark):
     listing, status = history_inputs(spark)
     bulk_df = history.replay_history(snapshot_sources(listing, status))
     bulk = bulk_df.collect()
-    runs = advance_history(spark, listing, status, fresh_folder(spark, "test-history")).collect()
+    runs = advance_history(spark, listing, status, fresh_folder(spark, "test-history"), backfill=False).collect()
     key = lambda r: (r.slug, r.valid_from)
     cols = ["slug", "tier", "status", "rating", "valid_from", "valid_to"]
     assert Counter(tuple(r[c] for c in cols) for r in bulk) == Counter(tuple(r[c] for c in cols) for r in runs)
@@ -126,7 +126,7 @@ def test_history_rules_and_replay_agree(spark):
 def test_snapshot_run_rejects_old_time_and_ignores_unchanged_rerun(spark):
     listing, status = history_inputs(spark)
     folder = fresh_folder(spark, "test-rerun")
-    h = advance_history(spark, listing, status, folder)
+    h = advance_history(spark, listing, status, folder, backfill=False)
     src = snapshot_sources(listing, status).filter(F.col("landed_at") == F.lit(C4)).drop("landed_at")
     with pytest.raises(history.SnapshotRejected):
         history.snapshot_run(h, src, C4)
@@ -389,4 +389,5 @@ def test_history_resumes_from_stored_runs(spark):
     cols = ["slug", "tier", "status", "valid_from", "valid_to"]
     assert Counter(tuple(r) for r in resumed.select(cols).collect()) == Counter(tuple(r) for r in bulk.select(cols).collect())
     assert Counter(tuple(r) for r in again.select(cols).collect()) == Counter(tuple(r) for r in bulk.select(cols).collect())
-    assert spark.read.parquet(folder).select("run").distinct().count() == 4
+    # The first call backfills two copies as one run; the next applies the other two.
+    assert spark.read.parquet(folder).select("run").distinct().count() == 3
