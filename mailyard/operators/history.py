@@ -121,15 +121,6 @@ def snapshot_run(history: DataFrame, source: DataFrame, as_of: dt.datetime, chec
     return closed.unionByName(touched)
 
 
-def conflicting_slugs(sources: DataFrame) -> DataFrame:
-    """The quarantine of a replay: per copy, slugs whose staged rows disagree, with how many differ."""
-    distinct_rows = sources.select("landed_at", "slug", *VALUE_COLUMNS).dropDuplicates()
-    return (
-        distinct_rows.groupBy("landed_at", "slug")
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
-        .filter(F.col("distinct_rows") > 1)
-    )
-
 
 def dim_lead(history: DataFrame) -> DataFrame:
     """One row per lead version with its surrogate key, bounds and current flag.
@@ -187,7 +178,7 @@ def current_version_counts(dim: DataFrame) -> DataFrame:
     )
 
 
-def replay_history(sources: DataFrame) -> DataFrame:
+def replay_history(sources: DataFrame, quarantine: bool = False) -> DataFrame:
     """The history that snapshot runs over every copy in ``sources`` would leave, in one pass.
 
     ``sources`` holds the snapshot source rows of all copies, with ``landed_at``
@@ -199,6 +190,10 @@ def replay_history(sources: DataFrame) -> DataFrame:
     lacks the slug. A quarantined (conflicting) row neither opens nor closes
     anything. A slug's rows number at most the copies, so its window stays small,
     and the copy sequence is one row per copy, broadcast.
+
+    With ``quarantine``, the same pass also returns the quarantined (slug, copy)
+    pairs: rows with ``conflicting_rows`` set, ``valid_from`` the copy time and
+    every value null; version rows have ``conflicting_rows`` null.
     """
     copy_seq = sources.select("landed_at").distinct()
     order = Window.orderBy("landed_at")
@@ -223,7 +218,7 @@ def replay_history(sources: DataFrame) -> DataFrame:
             F.row_number().over(per_copy.orderBy("_idx")).alias("_rn"),
         )
         .filter(F.col("_rn") == 1)
-        .select("slug", "landed_at", "_idx", "_next_copy", F.when(F.col("_n") == 1, F.col("_row")).alias("_v"))
+        .select("slug", "landed_at", "_idx", "_next_copy", "_n", F.when(F.col("_n") == 1, F.col("_row")).alias("_v"))
     )
     by_slug = Window.partitionBy("slug").orderBy("_idx")
     before = by_slug.rowsBetween(Window.unboundedPreceding, -1)
@@ -252,12 +247,35 @@ def replay_history(sources: DataFrame) -> DataFrame:
         F.first("_event", ignorenulls=True).over(after).alias("_next_event"),
         F.last("_next_copy").over(whole).alias("_after_last"),
     )
-    versions = step4.filter("_opens")
-    return versions.select(
+    keep = (F.col("_opens") | (F.col("_n") > 1)) if quarantine else F.col("_opens")
+    cols = [
         "slug",
         *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS],
         F.col("landed_at").alias("valid_from"),
-        F.coalesce("_next_event", "_after_last").alias("valid_to"),
+        F.when(F.col("_opens"), F.coalesce("_next_event", "_after_last")).alias("valid_to"),
+    ]
+    if quarantine:
+        cols.append(F.when(~F.col("_opens"), F.col("_n")).alias("conflicting_rows"))
+    return step4.filter(keep).select(*cols)
+
+
+def split_replay(replayed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions and the quarantine (landed_at, slug, distinct_rows) of a replay with quarantine."""
+    versions = replayed.filter(F.col("conflicting_rows").isNull()).drop("conflicting_rows")
+    held = replayed.filter(F.col("conflicting_rows").isNotNull()).select(
+        F.col("valid_from").alias("landed_at"), "slug", F.col("conflicting_rows").alias("distinct_rows")
+    )
+    return versions, held
+
+
+def run_quarantine(source: DataFrame, as_of) -> DataFrame:
+    """Slugs a single snapshot run quarantines, as (landed_at, slug, distinct_rows)."""
+    distinct_rows = source.select("slug", *VALUE_COLUMNS).dropDuplicates()
+    return (
+        distinct_rows.groupBy("slug")
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+        .filter(F.col("distinct_rows") > 1)
+        .select(wall_clock(as_of).alias("landed_at"), "slug", "distinct_rows")
     )
 
 

@@ -50,23 +50,27 @@ def advance_history(
     backfill: bool = True,
     sources: DataFrame | None = None,
 ) -> DataFrame:
-    """Bring the stored history at ``folder`` up to the newest landed copy.
+    """Bring the stored history under ``folder`` up to the newest landed copy.
 
-    The history is kept as one folder per run (``run=N``). With no stored history
-    and ``backfill``, every copy is replayed in one pass and stored as the first
-    run. Otherwise each copy landed after the history's newest bound gets its own
+    Versions are kept as one folder per run (``versions/run=N``), and the slugs each
+    run quarantined beside them (``quarantine/run=N``). With no stored history and
+    ``backfill``, every copy is replayed in one pass and stored as the first run.
+    Otherwise each copy landed after the history's newest bound gets its own
     snapshot run, reading the previous run and writing the next; the pending
     copies are staged once, partitioned by copy time, so each run reads only its
-    copy. ``sources`` may pass the staged rows of every copy when a caller has
-    them stored already. Rerunning after a stop resumes with the first copy not yet applied; a
-    rerun with no new copy changes nothing (a copy that changed nothing may be
-    applied again, harmlessly).
+    copy. ``sources`` may pass the staged rows of every copy. Rerunning after a
+    stop resumes with the first copy not yet applied; a rerun with no new copy
+    changes nothing (a copy that changed nothing may be applied again, harmlessly).
     """
-    stored = read_stored(spark, folder)
+    versions_path, quarantine_path = os.path.join(folder, "versions"), os.path.join(folder, "quarantine")
+    stored = read_stored(spark, versions_path)
     if sources is None:
         sources = snapshot_sources(listing_files, status_files)
     if stored is None and backfill:
-        return write_table(history.replay_history(sources), os.path.join(folder, "run=00000"))
+        replayed = write_table(history.replay_history(sources, quarantine=True), fresh_folder(spark, "replay"))
+        versions, held = history.split_replay(replayed)
+        held.write.mode("overwrite").parquet(os.path.join(quarantine_path, "run=00000"))
+        return write_table(versions, os.path.join(versions_path, "run=00000"))
     current, last_run, applied = None, -1, None
     if stored is not None:
         last_run = stored.agg(F.max("run")).first()[0]
@@ -83,7 +87,12 @@ def advance_history(
         if current is None:
             current = history.empty_history(source)
         last_run += 1
-        current = write_table(history.snapshot_run(current, source, landed_at), os.path.join(folder, f"run={last_run:05d}"))
+        history.run_quarantine(source, landed_at).write.mode("overwrite").parquet(
+            os.path.join(quarantine_path, f"run={last_run:05d}")
+        )
+        current = write_table(
+            history.snapshot_run(current, source, landed_at), os.path.join(versions_path, f"run={last_run:05d}")
+        )
     if current is None:
         raise ValueError("the listing file has no landed copy")
     return current
@@ -194,22 +203,17 @@ class Warehouse:
     def snap_leads(self) -> DataFrame:
         with self._lock:
             if "snap_leads" not in self._tables:
-                sources = write_table(
-                    snapshot_sources(self.raw.listing_files, self.raw.mailbox_status_files),
-                    self.path("snapshot_sources"),
-                )
                 if self.history_folder:
                     built = advance_history(
-                        self.spark,
-                        self.raw.listing_files,
-                        self.raw.mailbox_status_files,
-                        self.history_folder,
-                        sources=sources,
+                        self.spark, self.raw.listing_files, self.raw.mailbox_status_files, self.history_folder
                     )
+                    self._tables["snap_leads"] = write_table(built, self.path("snap_leads"))
                 else:
-                    built = history.replay_history(sources)
-                self._tables["snap_leads"] = write_table(built, self.path("snap_leads"))
-                write_table(history.conflicting_slugs(sources), self.path("snapshot_quarantine"))
+                    sources = snapshot_sources(self.raw.listing_files, self.raw.mailbox_status_files)
+                    replayed = write_table(history.replay_history(sources, quarantine=True), self.path("snap_replay"))
+                    versions, held = history.split_replay(replayed)
+                    write_table(held, self.path("snapshot_quarantine"))
+                    self._tables["snap_leads"] = write_table(versions, self.path("snap_leads"))
             return self._tables["snap_leads"]
 
     @property

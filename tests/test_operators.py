@@ -390,4 +390,4 @@ def test_history_resumes_from_stored_runs(spark):
     assert Counter(tuple(r) for r in resumed.select(cols).collect()) == Counter(tuple(r) for r in bulk.select(cols).collect())
     assert Counter(tuple(r) for r in again.select(cols).collect()) == Counter(tuple(r) for r in bulk.select(cols).collect())
     # The first call backfills two copies as one run; the next applies the other two.
-    assert spark.read.parquet(folder).select("run").distinct().count() == 3
+    assert spark.read.parquet(folder + "/versions").select("run").distinct().count() == 3

@@ -110,9 +110,9 @@ def test_daily_build_rerun_with_the_same_state_changes_nothing(spark):
     root = data_dir("sf0.001")
     state = fresh_folder(spark, "test-daily")
     first = sorted(map(tuple, queries.daily_build(spark, root, state).collect()))
-    runs = spark.read.parquet(os.path.join(state, "history")).select("run").distinct().count()
+    runs = spark.read.parquet(os.path.join(state, "history", "versions")).select("run").distinct().count()
     second = sorted(map(tuple, queries.daily_build(spark, root, state).collect()))
     assert first == second
-    assert spark.read.parquet(os.path.join(state, "history")).select("run").distinct().count() == runs
+    assert spark.read.parquet(os.path.join(state, "history", "versions")).select("run").distinct().count() == runs
     loaded = spark.read.parquet(os.path.join(state, "fact_replies"))
     assert loaded.count() == queries.build_fact_replies(spark, root).count()
