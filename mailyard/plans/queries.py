@@ -82,6 +82,15 @@ def malformed_log_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Log lines staging rejected, per log, landing date and raw text, for correction at the source."""
+    w = warehouse_for(spark, root)
+    return (
+        w.quarantine.groupBy("log", F.to_date("landed_at").alias("landed_on"), "line")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+
+
 # History and dimensions.
 
 
