@@ -224,3 +224,27 @@ def unattributed_replies(fact_replies_df: DataFrame, fact_sends_df: DataFrame) -
         .otherwise(F.lit("before_first_touch"))
     )
     return joined.select("reply_id", "received_on", "kind", "address", reason.alias("reason"))
+
+
+def first_touch_gaps(fact_replies_df: DataFrame, fact_sends_df: DataFrame) -> DataFrame:
+    """Inbound messages no send explains whose address got its first touch-1 send later.
+
+    Such a message usually means the inbox or send log carries a wrong date. Each row
+    has the earliest touch-1 send to the address (the smallest ``send_id`` among sends
+    of that day) and ``gap_days`` from the message to it. The sends are reduced to one
+    row per address before the join, so the join side never grows past the addresses.
+    """
+    first = fact_sends_df.filter(F.col("touch_number") == 1).groupBy(F.col("address").alias("_address")).agg(
+        F.min(F.struct("sent_on", "send_id")).alias("_first")
+    )
+    open_rows = fact_replies_df.filter(F.col("send_id").isNull() & F.col("address").isNotNull())
+    joined = open_rows.join(first, F.col("address") == F.col("_address"), "inner")
+    return joined.select(
+        "reply_id",
+        "received_on",
+        "kind",
+        "address",
+        F.col("_first")["send_id"].alias("first_send_id"),
+        F.col("_first")["sent_on"].alias("first_sent_on"),
+        F.datediff(F.col("_first")["sent_on"], "received_on").cast("long").alias("gap_days"),
+    )

@@ -208,6 +208,12 @@ def unattributed_replies(spark: SparkSession, root: str) -> DataFrame:
     return facts.unattributed_replies(w.fact_replies, w.fact_sends)
 
 
+def address_first_touch_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Replies received before their address's first touch-1 send, with the gap in days."""
+    w = warehouse_for(spark, root)
+    return facts.first_touch_gaps(w.fact_replies, w.fact_sends)
+
+
 # Incremental reply loads.
 
 

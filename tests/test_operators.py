@@ -204,6 +204,33 @@ def test_attribution_odd_cases(spark):
     assert got["r3"].send_id is None and got["r4"].send_id is None
 
 
+def test_first_touch_gaps_take_the_earliest_later_touch_one(spark):
+    fs = spark.createDataFrame(
+        [
+            ("s1", "k", "l", "c", D(2026, 9, 1), D(2026, 9, 1), "t", 1, "a@x", False, True, None),
+            ("s4", "k", "l", "c", D(2026, 9, 9), D(2026, 9, 9), "t", 1, "b@x", False, True, None),
+            ("s9", "k", "l", "c", D(2026, 9, 20), D(2026, 9, 20), "t", 1, "b@x", False, True, None),
+            ("s5", "k", "l", "c", D(2026, 9, 3), D(2026, 9, 3), "t2", 2, "c@x", False, True, None),
+            ("s7", "k", "l", "c", D(2026, 9, 12), D(2026, 9, 12), "t", 1, "d@x", True, False, None),
+            ("s6", "k", "l", "c", D(2026, 9, 12), D(2026, 9, 12), "t", 1, "d@x", False, True, None),
+        ],
+        ", ".join(f"{c} {t}" for c, t in zip(facts.FACT_SENDS_COLUMNS, ["string"] * 4 + ["date", "date", "string", "int", "string", "boolean", "boolean", "string"])),
+    )
+    staged = spark.createDataFrame(
+        [("r1", D(2026, 9, 2), "reply", "a@x"), ("r2", D(2026, 8, 30), "reply", "a@x"), ("r3", D(2026, 9, 8), "reply", "b@x"),
+         ("r4", D(2026, 9, 8), "close", None), ("r5", D(2026, 9, 1), "reply", "c@x"), ("r6", D(2026, 9, 2), "bounce", "d@x"),
+         ("r3", D(2026, 9, 8), "reply", "b@x")],
+        "reply_id string, received_on date, kind string, address string",
+    )
+    fr = facts.fact_replies(staged, fs)
+    got = {r.reply_id: (r.first_send_id, r.first_sent_on, r.gap_days) for r in facts.first_touch_gaps(fr, fs).collect()}
+    assert got == {
+        "r2": ("s1", D(2026, 9, 1), 2),
+        "r3": ("s4", D(2026, 9, 9), 1),
+        "r6": ("s6", D(2026, 9, 12), 10),
+    }
+
+
 def test_incremental_closed_form_equals_daily_runs(spark):
     fs = spark.createDataFrame([("s1", "k", "l", "c", D(2026, 6, 1), D(2026, 6, 1), "t", 1, "a@x", False, True, None)],
         ", ".join(f"{c} {t}" for c, t in zip(facts.FACT_SENDS_COLUMNS, ["string"] * 4 + ["date", "date", "string", "int", "string", "boolean", "boolean", "string"])))
