@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.llm.decontaminate import benchmark_matches
+from mailyard.llm.language_id import predict_languages, train_language_filter
 from mailyard.llm.near_dedup import near_duplicate_groups
 from mailyard.llm.quality import quality_verdicts
+from mailyard.llm.sharding import shard_records
 from mailyard.llm.suffix_dedup import without_repeats
+from mailyard.llm.token_counts import token_counts
+from mailyard.llm.word_bpe import decode_ids, encode_texts, read_tokenizer
+from mailyard.session import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +39,38 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard among 40 equal ones by its id, its place there, and its shard if there were 41."""
+    documents = _table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit(""))
+    records = documents.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
+    return shard_records(records, "doc_id", [1.0] * 40).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and the text that they decode to, as digests."""
+    tokenizer = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = decode_ids(encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer), tokenizer)
+    return encoded.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from three quarters of them; the others are marked as held out."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    predicted = predict_languages(documents, train_language_filter(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count, and whether it is over 512; the cache starts empty in a folder of this run."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts(_table(spark, folder, "documents"), path, fresh_folder(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80 % alike."""
     return near_duplicate_groups(_table(spark, folder, "documents"), width=4, threshold=80)

@@ -205,7 +205,14 @@ def _squeeze(schema: StructType, keep: list[str]):
     return squeeze
 
 
-def _cut(schema: StructType, keep: list[str]):
+def _whole_characters(gone: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """``gone`` with all bytes of each character that has lost one."""
+    begins = (text & 0xC0) != 0x80
+    begins[0] = True
+    return np.logical_or.reduceat(gone, np.flatnonzero(begins))[np.cumsum(begins) - 1]
+
+
+def _cut(schema: StructType, keep: list[str], whole_characters: bool):
     arrow = to_arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,6 +229,8 @@ def _cut(schema: StructType, keep: list[str]):
                         continue
                     both = found.values.to_numpy()
                     gone = covered(both >> 32, both & 0xFFFFFFFF, len(text))
+                    if whole_characters:
+                        gone = _whole_characters(gone, np.frombuffer(text, np.uint8))
                     removed.append(int(gone.sum()))
                     spans.append(int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1])))
                     kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
@@ -230,12 +239,13 @@ def _cut(schema: StructType, keep: list[str]):
     return cut
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFrame:
     """The documents' other columns, then n_bytes, n_removed, n_spans and kept_text (binary).
 
     Every byte goes that lies in a string of ``LENGTH`` bytes which also starts in a document
     with a smaller doc_id; what was cut elsewhere doesn't matter. ``kept_text`` is the rest,
-    which may begin or end inside a character. Null texts are empty. A row without doc_id
+    which may begin or end inside a character unless ``whole_characters`` is set: then
+    characters that lose a byte go as a whole. Null texts are empty. A row without doc_id
     has no place in the order and stays whole. Rows with the same doc_id count as one
     document: none is cut for another's sake, and what is cut from one is cut from all.
     """
@@ -245,4 +255,4 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     done = StructType([*own, *StructType.fromDDL("n_bytes bigint, n_removed bigint, n_spans bigint, kept_text binary").fields])
     spans = repeated_spans(documents).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("span").alias("spans"))
     texts = documents.select(*keep, "text").mapInArrow(_squeeze(packed, keep), packed)
-    return texts.join(spans, F.col("doc_id") == F.col("id"), "left").drop("id").mapInArrow(_cut(done, keep), done)
+    return texts.join(spans, F.col("doc_id") == F.col("id"), "left").drop("id").mapInArrow(_cut(done, keep, whole_characters), done)
