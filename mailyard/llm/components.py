@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from mailyard.llm.storage import stored
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For each id in ``links`` (a, b): doc_id and label, the smallest id that links lead to.
+    """For each id in ``links`` (a, b) that has a smaller one in reach: doc_id and label, the smallest.
 
     Alternates two steps until the links stand still: each id hands its larger neighbours
     to its smallest neighbour, then its smaller ones. That keeps the number of links and
@@ -18,19 +19,14 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     change nothing.
     """
     now = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "stars")
-    while True:
+    before = None
+    while (state := now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
+        before = state
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # An id may have very many larger neighbours, so what they are joined with is stored first.
         lowest = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "lowest")
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        large = stored(large, "stars")
-        lowest = stored(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
-        small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(lowest.select("a", F.col("low").alias("b")))
-        after = stored(small.where("a <> b").distinct(), "stars")
-        moved = after.join(now, ["a", "b"], "left_anti").isEmpty()
-        same = moved and now.join(after, ["a", "b"], "left_anti").isEmpty()
-        now = after
-        if same:
-            break
-    return now.select(F.col("a").alias("doc_id"), F.col("b").alias("label")).unionByName(
-        now.select(F.col("b").alias("doc_id"), F.col("b").alias("label")).distinct()
-    )
+        low = large.withColumn("low", F.min("b").over(W.partitionBy("a")))
+        small = low.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        now = stored(small.where("a <> b").distinct(), "stars")
+    return now.select(F.col("a").alias("doc_id"), F.col("b").alias("label"))

@@ -113,50 +113,46 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, threshold: int =
 
     ``width`` is the number of words in a shingle and ``threshold`` the least similarity
     in percent. ``component_id`` is the smallest doc_id that links lead to. Documents
-    without words have no shingles and stand alone. Rows that repeat a doc_id count as
-    copies under one id: each keeps its own n_shingles. A null doc_id stands alone with
-    a null component and is kept.
+    without words have no shingles and stand alone. Rows that repeat a doc_id are each placed
+    by their own text. A row without doc_id joins the group of an equal set, if there is
+    one, and is always kept.
     """
     texts = documents.select("doc_id", "text")
     schema = StructType.fromDDL("doc_id bigint, n_shingles bigint, set_digest binary, buckets array<bigint>")
     sketches = stored(texts.mapInArrow(_sketches(width, schema), schema), "sketches")
 
-    # Equal sets are linked through their smallest doc_id, which alone goes on.
-    known = sketches.where("doc_id is not null and set_digest is not null")
-    sets = stored(known.groupBy("set_digest").agg(F.min("doc_id").alias("set_id")), "sets")
-    members = stored(
-        known.join(sets.withColumnRenamed("set_digest", "digest"), F.col("set_digest") == F.col("digest")).select("doc_id", "set_id", "buckets"), "members"
-    )
-    placed = members.where("doc_id = set_id").select("doc_id", F.explode("buckets").alias("bucket"))
+    # Of equal sets only the smallest doc_id goes on.
+    sets = stored(sketches.where("set_digest is not null").groupBy("set_digest").agg(F.min("doc_id").alias("set_id")), "sets")
+    sketches = sketches.join(sets, "set_digest", "left")
+    placed = sketches.where("doc_id = set_id").select("doc_id", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     placed = stored(placed.join(shared, "bucket").distinct(), "buckets")
-    labels = placed.select("doc_id", F.col("doc_id").alias("label")).distinct()
-    edges, turn = None, 0
+    texts = stored(texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
+    labels, turn = None, 0
     while True:
         found = _star_links(placed, labels, texts, width, threshold, turn)
         if found.isEmpty():
             break
-        edges = found if edges is None else edges.unionByName(found)
-        labels = stored(
-            placed.select("doc_id").distinct().join(smallest_reachable(edges), "doc_id", "left").select("doc_id", F.coalesce("label", "doc_id").alias("label")), "labels"
-        )
-        turn += 1
-    links = members.where("doc_id <> set_id").select(F.col("doc_id").alias("a"), F.col("set_id").alias("b"))
-    reached = smallest_reachable(links if edges is None else links.unionByName(edges)).withColumnRenamed("doc_id", "id")
-    component = F.coalesce("label", "doc_id")
-    return sketches.join(reached, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
-    )
-
-
-def _star_links(placed: DataFrame, labels: DataFrame, texts: DataFrame, width: int, threshold: int, turn: int) -> DataFrame:
+        if labels is not None:
+            found = found.unionByName(labels.select(F.col("doc_id").alias("a"), F.col("label").alias("b")))
+        labels, turn = smallest_reachable(found), turn + 1
+    component = F.coalesce("set_id", "doc_id")
+    if labels is not None:
+        sketches = sketches.join(labels.withColumnRenamed("doc_id", "id"), F.col("set_id") == F.col("id"), "left")
+        component = F.coalesce("label", component)
+    return sketches.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def _star_links(placed: DataFrame, labels: DataFrame | None, texts: DataFrame, width: int, threshold: int, turn: int) -> DataFrame:
     """Confirmed links between documents that share a bucket and have different labels.
 
     The first turn's centre is the bucket's smallest doc_id, which most buckets of a group
     share; later turns draw another centre for each bucket.
     """
     rank = F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)) if turn else F.lit(0), "doc_id", "label")
-    marked = placed.join(labels, "doc_id")
+    marked = placed.withColumn("label", F.col("doc_id"))
+    if labels is not None:
+        marked = placed.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     centres = marked.groupBy("bucket").agg(F.min(rank).alias("c"), F.min("label").alias("low"), F.max("label").alias("high"))
     centres = stored(centres.where("low < high").select("bucket", F.col("c.doc_id").alias("b"), F.col("c.label").alias("centre_label")), "centres")
     pairs = stored(marked.join(centres, "bucket").where("label <> centre_label").select(F.col("doc_id").alias("a"), "b").distinct(), "pairs")
