@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mailyard.llm.storage import stored
 from mailyard.llm.word_bpe import ids_by_row, split_words
 
-CACHE_COLUMNS = "version string, digest string, n_tokens bigint"
+CACHE_COLUMNS = "version string, digest binary, n_tokens bigint"
 
 
 def _cached(spark: SparkSession, path: str, version: str) -> DataFrame:
@@ -51,8 +51,8 @@ def _encoded(texts: DataFrame, file: bytes, is_json: bool) -> DataFrame:
             yield pa.RecordBatch.from_arrays([rows.column("digest"), pa.array(sizes)], names=["digest", "n_tokens"])
 
     if is_json:
-        return texts.select("digest", split_words(F.col("text"), file.decode()).alias("words")).mapInArrow(by_words, "digest string, n_tokens bigint")
-    return texts.select("digest", "text").mapInArrow(by_pieces, "digest string, n_tokens bigint")
+        return texts.select("digest", split_words(F.col("text"), file.decode()).alias("words")).mapInArrow(by_words, "digest binary, n_tokens bigint")
+    return texts.select("digest", "text").mapInArrow(by_pieces, "digest binary, n_tokens bigint")
 
 
 def token_counts(documents: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
@@ -68,7 +68,7 @@ def token_counts(documents: DataFrame, tokenizer_path: str, cache_path: str) ->
         file = f.read()
     version = hashlib.sha256(file).hexdigest()
     content = F.coalesce("text", F.lit(""))
-    texts = documents.select("doc_id", content.alias("text"), F.sha2(content, 256).alias("digest"))
+    texts = documents.select("doc_id", content.alias("text"), F.unhex(F.sha2(content, 256)).alias("digest"))
     keyed = stored(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "digests")
 
     # One row stands for each distinct text that the cache lacks; only its text is fetched.
@@ -80,5 +80,5 @@ def token_counts(documents: DataFrame, tokenizer_path: str, cache_path: str) ->
     found.select(F.lit(version).alias("version"), "digest", "n_tokens").write.mode("append").parquet(cache_path)
 
     # Runs at the same time may have appended a text twice.
-    counts = _cached(spark, cache_path, version).join(keyed.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    counts = _cached(spark, cache_path, version).join(keyed.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return keyed.join(stored(counts, "counts"), "digest").select("doc_id", "n_bytes", "n_tokens")
