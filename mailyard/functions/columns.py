@@ -56,8 +56,12 @@ def strict_int(c: Column | str, what: str) -> Column:
     c = col_or_name(c)
     return (
         F.when(c.isNull(), F.lit(None).cast("int"))
-        .when(c.rlike(SIGNED_INTEGER_PATTERN), F.trim(c).try_cast("int"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"not an integer in {what}: "), c)).cast("int"))
+        .otherwise(
+            F.coalesce(
+                F.when(c.rlike(SIGNED_INTEGER_PATTERN), F.trim(c).try_cast("int")),
+                F.raise_error(F.concat(F.lit(f"not an integer in range in {what}: "), c)).cast("int"),
+            )
+        )
     )
 
 

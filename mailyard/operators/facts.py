@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.operators.temporal import asof_on_or_before, version_in_force
+from mailyard.session import stored_once
 
 FACT_SENDS_COLUMNS = [
     "send_id",
@@ -119,7 +120,7 @@ def resolved_sends(
 ) -> DataFrame:
     """One row per email of a known message type, with the listing its address resolves to."""
     sends = classify_sends(sends_by_key(staged_sends), message_types)
-    resolved = resolve_addresses(mailed_addresses(sends), staged_status, staged_leads)
+    resolved = stored_once(resolve_addresses(mailed_addresses(sends), staged_status, staged_leads), "resolved-addresses")
     return sends.join(resolved.select("address", "slug"), "address", "inner").filter(F.col("slug").isNotNull())
 
 

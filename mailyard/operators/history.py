@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mailyard.functions.columns import pipe_key, wall_clock
 from mailyard.operators.staging import STAGED_LEAD_COLUMNS
+from mailyard.session import stored_once
 
 TRACKED_COLUMNS = ["tier", "contact_email", "email_confidence", "verify_result", "status"]
 VALUE_COLUMNS = [c for c in STAGED_LEAD_COLUMNS if c != "slug"] + ["status"]
@@ -41,10 +42,11 @@ def leads_with_status(staged_leads: DataFrame, staged_status: DataFrame, extra_k
     """Every staged lead row with its outreach status, ``none`` when its address has none.
 
     Statuses are reduced to one per address before the join, so a lead row never
-    fans out and the join stays one row per lead row.
+    fans out and the join stays one row per lead row. They are stored first, so the rows
+    of a mailbox that very many leads share can be split over tasks.
     """
     keys = (extra_keys or []) + ["contact_email"]
-    status = status_by_address(staged_status, extra_keys)
+    status = stored_once(status_by_address(staged_status, extra_keys), "status-by-address")
     return staged_leads.join(status, keys, "left").withColumn("status", F.coalesce("status", F.lit("none")))
 
 
@@ -279,8 +281,8 @@ def run_quarantine(source: DataFrame, as_of) -> DataFrame:
     )
 
 
-def version_changes_by_copy(history: DataFrame) -> DataFrame:
-    """Per landed copy where anything happened: leads first seen, tracked changes, returns, deletions.
+def version_changes_by_copy(history: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per copy time in ``landed``: leads first seen, tracked changes, returns and deletions, zeros if none.
 
     ``open_after`` is the number of open versions once the copy is applied. Each
     slug's versions are compared with the one before (a window over a slug's few
@@ -308,6 +310,7 @@ def version_changes_by_copy(history: DataFrame) -> DataFrame:
               [("new", "new_leads"), ("changed", "changed"), ("returned", "returned"), ("deleted", "deleted")]]
         )
     )
+    counts = landed.select("landed_at").distinct().join(counts, "landed_at", "left").fillna(0)
     running = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     net = F.col("new_leads") + F.col("returned") - F.col("deleted")
     return counts.select(

@@ -13,10 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from mailyard.operators.facts import fact_replies
-from mailyard.session import fresh_folder
+from mailyard.session import fresh_folder, read_if_present, stored_once
 
 EPOCH = dt.date(1970, 1, 1)
 PARTITION_COLUMN = "received_month"
@@ -56,13 +55,6 @@ def with_partition(df: DataFrame, date_col: str = "received_on") -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.trunc(F.col(date_col), "month"))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def write_partitioned(df: DataFrame, path: str, dynamic: bool) -> None:
     """Write replies partitioned by received month (dynamic: replace only those months)."""
     _write_partitions(df, path, PARTITION_COLUMN, dynamic)
@@ -88,7 +80,8 @@ def merge_by_keys(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     first merge into a missing table creates it. A merge that fails between the
     two writes is recovered by rebuilding the table (a full refresh).
     """
-    current = read_table(spark, path)
+    batch = stored_once(batch, "merge-batch")
+    current = read_if_present(spark, path)
     if current is None:
         _write_partitions(batch, path, partition_col, dynamic=False)
         return spark.read.parquet(path)
@@ -104,7 +97,7 @@ def merge_by_keys(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
 def _write_partitions(df: DataFrame, path: str, partition_col: str, dynamic: bool) -> None:
     mode = "dynamic" if dynamic else "static"
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", F.col(partition_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(partition_col)
@@ -136,7 +129,7 @@ def load_replies(
     finished run changes nothing, since the window's rows are replaced by the same
     rows.
     """
-    current = None if full_refresh else read_table(spark, path)
+    current = None if full_refresh else read_if_present(spark, path)
     if current is None:
         write_partitioned(with_partition(fact_replies(staged_replies, fact_sends_df)), path, dynamic=False)
         return spark.read.parquet(path)

@@ -173,6 +173,15 @@ def reply_rate_by_campaign(fact_sends: DataFrame, fact_replies: DataFrame, dim_c
     )
 
 
+def bounce_rate_by_domain(fact_sends: DataFrame) -> DataFrame:
+    """Bounces of first-touch sends per mail domain and campaign; addresses without ``@`` have a null domain."""
+    domain = F.when(F.col("address").contains("@"), F.substring_index("address", "@", -1))
+    counted = fact_sends.filter(F.col("touch_number") == 1).groupBy(domain.alias("domain"), "campaign_id")
+    return counted.agg(
+        F.count(F.lit(1)).alias("sends"), count_where(F.col("bounced")).alias("bounced"), count_where(F.col("delivered")).alias("delivered")
+    ).withColumn("bounce_rate", half_up_ratio("bounced", "sends"))
+
+
 def reply_latency_by_message_type(fact_replies: DataFrame) -> DataFrame:
     """How long human replies take, per message type of the credited send."""
     credited = fact_replies.filter(F.col("is_human_reply") & F.col("send_id").isNotNull())

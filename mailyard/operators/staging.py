@@ -99,7 +99,7 @@ def stage_lead_status(status_copy: DataFrame, keep: list[str] | None = None) ->
     """
     return status_copy.select(
         *[F.col(k) for k in (keep or [])],
-        F.lower(F.trim("email")).alias("contact_email"),
+        F.lower(F.regexp_replace("email", r"^\s+|\s+$", "")).alias("contact_email"),
         strict_int("priority", "mailbox status priority").alias("priority"),
         F.col("status"),
         F.col("slug"),

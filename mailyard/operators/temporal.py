@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailyard.session import stored_once
+
 
 def asof_on_or_before(
     events: DataFrame,
@@ -106,7 +108,7 @@ def version_in_force(
         F.col(key), first_day_on_or_after(F.col(version_start)).alias("_from_day"), value.alias("_ver")
     )
     with_match = asof_on_or_before(events, cands, key, event_day, "_from_day", F.col("_ver"), "max", "_in_force")
-    earliest = versions.groupBy(F.col(key).alias("_ek")).agg(F.min(value).alias("_earliest"))
+    earliest = stored_once(versions.groupBy(F.col(key).alias("_ek")).agg(F.min(value).alias("_earliest")), "earliest-versions")
     joined = with_match.join(earliest, F.col(key) == F.col("_ek"), "inner")
     chosen = F.coalesce(F.col("_in_force"), F.col("_earliest"))
     return joined.select(

@@ -161,7 +161,8 @@ def shared_mailboxes(spark: SparkSession, root: str) -> DataFrame:
 
 def lead_version_changes(spark: SparkSession, root: str) -> DataFrame:
     """Listing churn per landed copy: new, changed, returned and deleted leads, and open versions."""
-    return history.version_changes_by_copy(warehouse_for(spark, root).snap_leads)
+    w = warehouse_for(spark, root)
+    return history.version_changes_by_copy(w.snap_leads, w.raw.listing_files)
 
 
 def check_one_current_version(spark: SparkSession, root: str) -> DataFrame:
@@ -308,6 +309,11 @@ def reply_rate_by_send_week(spark: SparkSession, root: str) -> DataFrame:
     return marts.reply_rate_by_send_week(w.fact_sends, w.fact_replies)
 
 
+def send_bounce_rate_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    """First-touch sends, bounces and deliveries per recipient mail domain and campaign."""
+    return marts.bounce_rate_by_domain(warehouse_for(spark, root).fact_sends)
+
+
 def reply_latency_by_message_type(spark: SparkSession, root: str) -> DataFrame:
     return marts.reply_latency_by_message_type(warehouse_for(spark, root).fact_replies)
 

@@ -13,13 +13,12 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from mailyard.operators import facts, history, incremental, marts, staging
 from mailyard.functions.columns import wall_clock
-from mailyard.session import fresh_folder
+from mailyard.session import fresh_folder, read_if_present
 from mailyard.sources import copies
-from mailyard.sources.raw import RawInputs
+from mailyard.sources.raw import RawInputs, input_state
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -63,7 +62,7 @@ def advance_history(
     changes nothing (a copy that changed nothing may be applied again, harmlessly).
     """
     versions_path, quarantine_path = os.path.join(folder, "versions"), os.path.join(folder, "quarantine")
-    stored = read_stored(spark, versions_path)
+    stored = read_if_present(spark, versions_path)
     if sources is None:
         sources = snapshot_sources(listing_files, status_files)
     if stored is None and backfill:
@@ -98,13 +97,6 @@ def advance_history(
     return current
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class Warehouse:
     """All relations of one build over one set of raw inputs."""
 
@@ -301,14 +293,15 @@ class Warehouse:
         }
 
 
-_BUILDS: dict[tuple[int, str], Warehouse] = {}
+_BUILDS: dict[tuple[str, str], tuple[str, Warehouse]] = {}
 _BUILDS_LOCK = threading.Lock()
 
 
 def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
-    """The build over the raw inputs at ``root`` for this session, made once and reused."""
+    """The build over the raw inputs at ``root`` for this session, reused until an input file changes."""
     key = (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root)
+    state = input_state(spark, root)
     with _BUILDS_LOCK:
-        if key not in _BUILDS:
-            _BUILDS[key] = Warehouse.from_folder(spark, root)
-        return _BUILDS[key]
+        if key not in _BUILDS or _BUILDS[key][0] != state:
+            _BUILDS[key] = (state, Warehouse.from_folder(spark, root))
+        return _BUILDS[key][1]

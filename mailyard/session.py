@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "mailyard", shuffle_partitions: int | None = None) -> SparkSession:
@@ -58,6 +59,27 @@ def work_root(spark: SparkSession) -> str:
     return _checkpoint_dir(spark) or made
 
 
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back.
+
+    A join can only split a busy key if the other side is not an aggregation in the same
+    plan; storing that side first lets adaptive execution do it.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; a table that can't be read is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one job's tables."""
     return os.path.join(work_root(spark), "mailyard", f"{purpose}-{uuid.uuid4().hex[:12]}")

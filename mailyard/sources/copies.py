@@ -76,7 +76,7 @@ def land_raw(df: DataFrame, root: str) -> None:
     """
     (
         last_copy_per_day(df)
-        .repartition("load_date")
+        .hint("rebalance", F.col("load_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_date")

@@ -28,8 +28,11 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _plain_decimal_text(c: str):
     """A double as plain decimal text (``0.0005``, never ``5.0E-4``); null stays null."""
-    as_text = F.col(c).cast("decimal(38,12)").cast("string")
-    return F.regexp_replace(as_text, r"\.?0+$", "")
+    text = F.col(c).cast("string")
+    size = F.abs(c)
+    plain = F.when(size < 1e-3, text.try_cast("decimal(38,37)")).when(size >= 1e7, text.try_cast("decimal(38,10)"))
+    shown = F.coalesce(plain.cast("string"), text)
+    return F.when(shown.contains("E"), shown).otherwise(F.regexp_replace(shown, r"\.?0+$", ""))
 
 
 def export_csv(
@@ -52,4 +55,6 @@ def export_csv(
     )
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"').csv(path)
+    # Without these two options the writer strips blanks around text.
+    writer = out.write.mode("overwrite").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.option("header", True).option("quote", '"').option("escape", '"').csv(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailyard.functions.columns import wall_clock
+from mailyard.sources.files import read_csv_table, read_json_records, read_log_lines
 
 S = T.StringType()
 TS = T.TimestampNTZType()
@@ -97,6 +98,14 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def input_state(spark: SparkSession, root: str) -> str:
+    """A digest of the raw inputs' file names, sizes and times of change; their content is not read."""
+    paths = [os.path.join(root, f"{name}.parquet") for name in RAW_SCHEMAS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    one = F.xxhash64("path", "length", "modificationTime")
+    return str(files.agg(F.count("*"), F.sum(one.cast("decimal(38,0)"))).first())
+
+
 @dataclass(frozen=True)
 class RawInputs:
     """The six raw inputs of one build, as lazy DataFrames."""
@@ -112,6 +121,30 @@ class RawInputs:
     def from_folder(cls, spark: SparkSession, root: str) -> "RawInputs":
         return cls(**{name: read_raw(spark, root, name) for name in RAW_SCHEMAS})
 
+    @classmethod
+    def from_source_files(cls, spark: SparkSession, folder: str, landed_at) -> "RawInputs":
+        """One landing of the files as their tools write them, all taken to have landed at ``landed_at``.
+
+        ``merged.json`` is an array of listings, ``verify-input.csv`` the mailbox status
+        export, ``sent.txt`` and ``replies.txt`` are the logs; the lookups are CSV.
+        """
+
+        def landed(df: DataFrame, name: str) -> DataFrame:
+            return df.withColumn("landed_at", wall_clock(landed_at)).select(RAW_SCHEMAS[name].fieldNames())
+
+        def fields(name: str) -> T.StructType:
+            return T.StructType([f for f in RAW_SCHEMAS[name] if f.name != "landed_at"])
+
+        at = lambda file: os.path.join(folder, file)
+        return cls(
+            listing_files=landed(read_json_records(spark, at("merged.json"), fields("listing_files")), "listing_files"),
+            mailbox_status_files=landed(read_csv_table(spark, at("verify-input.csv"), fields("mailbox_status_files")), "mailbox_status_files"),
+            send_lines=landed(read_log_lines(spark, at("sent.txt")), "send_lines"),
+            reply_lines=landed(read_log_lines(spark, at("replies.txt")), "reply_lines"),
+            campaigns=read_csv_table(spark, at("campaigns.csv"), CAMPAIGNS_SCHEMA),
+            message_types=read_csv_table(spark, at("message_types.csv"), MESSAGE_TYPES_SCHEMA),
+        )
+
     def with_lines_landed_before(self, cutoff) -> "RawInputs":
         """The inputs as they stood before ``cutoff``: log lines landed earlier only."""
         before = F.col("landed_at") < wall_clock(cutoff)
