@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.functions.columns import wall_clock
-from mailyard.operators import facts, history, incremental, marts, quality, staging
+from mailyard.operators import campaigns, facts, history, incremental, marts, quality, staging
 from mailyard.plans.warehouse import Warehouse, write_table, warehouse_for
 from mailyard.session import fresh_folder
 from mailyard.sources import copies
@@ -356,6 +356,50 @@ def export_marts_csv(spark: SparkSession, root: str, target: str | None = None,
     return out
 
 
+# Running the campaigns.
+
+
+def follow_ups_due(spark: SparkSession, root: str) -> DataFrame:
+    """Unanswered sequences with the message type to send next."""
+    w = warehouse_for(spark, root)
+    return campaigns.follow_ups_due(w.fact_sends, w.fact_replies, w.message_types)
+
+
+def compare_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse_for(spark, root)
+    return campaigns.compare_campaigns(w.fact_sends, w.fact_replies)
+
+
+def weekly_funnel_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each week's counts filled up as log lines landed."""
+    w = warehouse_for(spark, root)
+    sends = staging.stage_sends(w.raw.send_lines, keep=["landed_at"])
+    replies = staging.stage_replies(w.raw.reply_lines, keep=["landed_at"])
+    return campaigns.weekly_funnel_revisions(w.fact_sends, w.fact_replies, sends, replies, w.dim_date)
+
+
+def refresh_mailbox_status(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the next status export as CSV with a header, and return it."""
+    from mailyard.sources.files import export_csv
+
+    w = warehouse_for(spark, root)
+    status = write_table(campaigns.next_mailbox_status(w.stg_leads, w.stg_lead_status, w.stg_sends), fresh_folder(spark, "next-status"))
+    export_csv(status, target or fresh_folder(spark, "mailbox-status-export"), ["contact_email"])
+    return status
+
+
+def full_refresh_daily_build(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a replies fact left by daily loads in full, and show what each week of the funnel gained."""
+    w = warehouse_for(spark, root)
+    path = fresh_folder(spark, "replies-to-refresh")
+    staged = staging.stage_replies(w.raw.reply_lines, keep=["landed_at"])
+    daily = incremental.replayed_incremental_load(staged, w.fact_sends, LOOKBACK_DAYS, w.raw.reply_lines)
+    incremental.write_partitioned(incremental.with_partition(daily), path, dynamic=False)
+    before = write_table(marts.weekly_funnel(w.fact_sends, spark.read.parquet(path), w.dim_date), fresh_folder(spark, "funnel-before"))
+    refreshed = incremental.load_replies(spark, path, w.stg_replies, w.fact_sends, LOOKBACK_DAYS, full_refresh=True)
+    return campaigns.funnel_gain(before, marts.weekly_funnel(w.fact_sends, refreshed, w.dim_date))
+
+
 # Data checks.
 
 
