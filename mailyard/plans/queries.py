@@ -468,14 +468,15 @@ def compare_runs(spark: SparkSession, root: str) -> DataFrame:
     return quality.compare_fingerprints(before, after)
 
 
-def daily_build(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+def daily_build(spark: SparkSession, root: str, state: str | None = None, full_refresh: bool = False) -> DataFrame:
     """The daily build, from raw files to the check report.
 
     ``state`` is the folder kept between days: landed raw copies, the lead history
     (advanced by the copies landed since the last run) and the incrementally
     loaded replies fact. Dimensions, the sends fact and the marts are rebuilt in
     a fresh build folder each run. Without ``state`` a new one is made, so the
-    run is a first run. Returns the check report, with the number of log lines
+    run is a first run. ``full_refresh`` rebuilds the replies fact from every line, to
+    recover messages that landed after their window. Returns the check report, with the number of log lines
     each staging job quarantined.
     """
     state = state or fresh_folder(spark, "daily")
@@ -485,6 +486,7 @@ def daily_build(spark: SparkSession, root: str, state: str | None = None) -> Dat
         history_folder=os.path.join(state, "history"),
         replies_folder=os.path.join(state, "fact_replies"),
         lookback_days=LOOKBACK_DAYS,
+        full_refresh=full_refresh,
     )
     copies.land_raw(w.raw.listing_files, os.path.join(state, "landed", "listing_files"))
     copies.land_raw(w.raw.mailbox_status_files, os.path.join(state, "landed", "mailbox_status_files"))

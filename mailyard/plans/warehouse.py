@@ -108,13 +108,15 @@ class Warehouse:
         history_folder: str | None = None,
         replies_folder: str | None = None,
         lookback_days: int = 14,
+        full_refresh: bool = False,
     ):
         """``history_folder`` and ``replies_folder`` name state kept between daily runs.
 
         With a history folder the lead history is advanced copy by copy from its
         stored state; without, it is replayed from every copy in one pass. With a
         replies folder the replies fact is loaded incrementally with the lookback;
-        without, it is rebuilt in full.
+        without, it is rebuilt in full. ``full_refresh`` replaces the stored replies
+        fact by one built from every line, which later loads continue from.
         """
         self.spark = spark
         self.raw = raw
@@ -122,6 +124,7 @@ class Warehouse:
         self.history_folder = history_folder
         self.replies_folder = replies_folder
         self.lookback_days = lookback_days
+        self.full_refresh = full_refresh
         self._tables: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
 
@@ -244,7 +247,7 @@ class Warehouse:
 
     def _load_replies(self) -> DataFrame:
         loaded = incremental.load_replies(
-            self.spark, self.replies_folder, self.stg_replies, self.fact_sends, self.lookback_days
+            self.spark, self.replies_folder, self.stg_replies, self.fact_sends, self.lookback_days, self.full_refresh
         )
         return loaded.select(*facts.FACT_REPLIES_COLUMNS)
 
