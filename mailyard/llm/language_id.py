@@ -99,10 +99,14 @@ def train_language_filter(labelled: DataFrame, texts_per_language: int = 2000, l
     sample = stored(rows.where(some).drop("draw"), "language-sample")
     n = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
     counted = sample.mapInArrow(_gram_texts, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    enough = F.lit(False)
+    for language, texts in n.items():
+        enough = enough | ((F.col("lang") == language) & (F.col("n") >= max(1, least_share * texts)))
+    common = stored(counted.where(enough), "common-grams")
     grams = {}
     for language in n:
-        common = counted.where((F.col("lang") == language) & (F.col("n") >= max(1, least_share * n[language])))
-        grams[language] = common.orderBy(F.desc("n"), "gram").limit(grams_per_language).select("gram").toArrow()["gram"].to_numpy().view(np.uint64)
+        own = common.where(F.col("lang") == language).orderBy(F.desc("n"), "gram").limit(grams_per_language)
+        grams[language] = own.select("gram").toArrow()["gram"].to_numpy().view(np.uint64)
     return LanguageFilter(grams)
 
 
