@@ -10,6 +10,7 @@ merge only rewrites the months its batch touches.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -137,6 +138,33 @@ def load_replies(
     return merge_into_table(spark, path, fact_replies(window, fact_sends_df), "reply_id")
 
 
+def catch_up_replies(
+    spark: SparkSession, folder: str, staged_replies: DataFrame, fact_sends_df: DataFrame, lookback_days: int, landed: DataFrame
+) -> DataFrame:
+    """Bring the replies fact under ``folder`` up to the newest landing date, as one run per date would.
+
+    ``fact_replies`` is the table and ``runs`` the dates up to which it was loaded, written
+    after it. With neither, all runs so far are worked out in one pass. Later dates are
+    loaded one by one, each with its own window; without a new date nothing changes.
+    ``staged_replies`` and the raw lines in ``landed`` carry ``landed_at``.
+    """
+    table, runs = os.path.join(folder, "fact_replies"), os.path.join(folder, "runs")
+    done = read_if_present(spark, runs)
+    last = None if done is None else done.agg(F.max("run_date")).first()[0]
+    dates = landed.select(F.to_date("landed_at").alias("run_date")).distinct()
+    new = [r[0] for r in (dates if last is None else dates.filter(F.col("run_date") > F.lit(last))).orderBy("run_date").collect()]
+    if last is None:
+        loaded = replayed_incremental_load(staged_replies, fact_sends_df, lookback_days, landed)
+        write_partitioned(with_partition(loaded), table, dynamic=False)
+    else:
+        for day in new:
+            visible = staged_replies.filter(F.to_date("landed_at") <= F.lit(day)).drop("landed_at")
+            load_replies(spark, table, visible, fact_sends_df, lookback_days)
+    if new:
+        spark.createDataFrame([(new[-1],)], "run_date date").coalesce(1).write.mode("append").parquet(runs)
+    return spark.read.schema(with_partition(fact_replies(staged_replies.drop("landed_at"), fact_sends_df)).schema).parquet(table)
+
+
 def incremental_windows(
     staged_replies: DataFrame, lookback_days: int = 14, landed: DataFrame | None = None
 ) -> DataFrame:

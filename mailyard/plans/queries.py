@@ -22,6 +22,7 @@ from mailyard.sources.raw import RawInputs
 
 TIME_TRAVEL_AT = dt.datetime(2027, 1, 1)
 INCREMENTAL_CUTOFF = dt.datetime(2027, 3, 1)
+REPORTED_AT = dt.datetime(2027, 3, 1)
 UPSERT_BATCH_FROM = dt.date(2027, 2, 1)
 LOOKBACK_DAYS = 14
 TODAY = dt.date(2028, 1, 1)
@@ -241,13 +242,17 @@ def upsert_replies_by_key(spark: SparkSession, root: str) -> DataFrame:
     return merged.select("reply_id", "send_id", "received_on", "kind", "is_human_reply", "days_to_reply")
 
 
-def load_replies_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """The replies table after one daily run per landing date of the inbox log."""
+def load_replies_incremental(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The replies table after one daily run per landing date of the inbox log.
+
+    ``state`` is the folder that keeps the table between calls; a call loads only the
+    dates that landed since the last one. Without it a new table is made.
+    """
     w = warehouse_for(spark, root)
     staged = staging.stage_replies(w.raw.reply_lines, keep=["landed_at"])
-    return incremental.replayed_incremental_load(staged, w.fact_sends, LOOKBACK_DAYS, w.raw.reply_lines).select(
-        "reply_id", "send_id", "lead_key", "received_on", "kind", "is_human_reply", "days_to_reply"
-    )
+    state = state or fresh_folder(spark, "replies-by-day")
+    loaded = incremental.catch_up_replies(spark, state, staged, w.fact_sends, LOOKBACK_DAYS, w.raw.reply_lines)
+    return loaded.select("reply_id", "send_id", "lead_key", "received_on", "kind", "is_human_reply", "days_to_reply")
 
 
 def incremental_vs_full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -471,8 +476,8 @@ def compare_runs(spark: SparkSession, root: str) -> DataFrame:
 def daily_build(spark: SparkSession, root: str, state: str | None = None, full_refresh: bool = False) -> DataFrame:
     """The daily build, from raw files to the check report.
 
-    ``state`` is the folder kept between days: landed raw copies, the lead history
-    (advanced by the copies landed since the last run) and the incrementally
+    ``state`` is the folder kept between days: landed raw copies, of which a run adds
+    the new ones and from which it builds, the lead history (advanced by the copies landed since the last run) and the incrementally
     loaded replies fact. Dimensions, the sends fact and the marts are rebuilt in
     a fresh build folder each run. Without ``state`` a new one is made, so the
     run is a first run. ``full_refresh`` rebuilds the replies fact from every line, to
@@ -482,14 +487,12 @@ def daily_build(spark: SparkSession, root: str, state: str | None = None, full_r
     state = state or fresh_folder(spark, "daily")
     w = Warehouse(
         spark,
-        RawInputs.from_folder(spark, root),
+        RawInputs.from_folder(spark, root).landed_under(os.path.join(state, "landed")),
         history_folder=os.path.join(state, "history"),
         replies_folder=os.path.join(state, "fact_replies"),
         lookback_days=LOOKBACK_DAYS,
         full_refresh=full_refresh,
     )
-    copies.land_raw(w.raw.listing_files, os.path.join(state, "landed", "listing_files"))
-    copies.land_raw(w.raw.mailbox_status_files, os.path.join(state, "landed", "mailbox_status_files"))
     for name in ["quarantine", "dim_date", "dim_campaign", "dim_lead", "fact_sends", "fact_replies"]:
         getattr(w, name)
     for name in ["mart_weekly_funnel", "mart_reply_rate_by_message_type", "mart_ml_training_set"]:
@@ -503,6 +506,19 @@ def daily_build(spark: SparkSession, root: str, state: str | None = None, full_r
     return write_table(report.unionByName(quarantined), w.path("check_report"))
 
 
+def rebuild_from_landed_copies(
+    spark: SparkSession, root: str, as_of: dt.datetime = REPORTED_AT, landed: str | None = None
+) -> DataFrame:
+    """The weekly funnel as a build at ``as_of`` reported it, to reproduce a number of that day.
+
+    Built from the copies landed by day under ``landed`` (landed there first if missing) and
+    the log lines, each only if it had landed by then. Later landings change nothing, and
+    neither tables nor views of the current build are touched.
+    """
+    raw = RawInputs.from_folder(spark, root).landed_under(landed or fresh_folder(spark, "landed"))
+    return Warehouse(spark, raw.as_of(as_of), publish=False).mart_weekly_funnel
+
+
 # Reply-propensity model.
 
 RAN_AT = dt.datetime(2027, 12, 31, 12, 0, 0)

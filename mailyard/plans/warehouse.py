@@ -13,6 +13,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailyard.operators import facts, history, incremental, marts, staging
 from mailyard.functions.columns import wall_clock
@@ -42,59 +43,62 @@ def snapshot_sources(listing_files: DataFrame, status_files: DataFrame) -> DataF
 
 
 def advance_history(
-    spark: SparkSession,
-    listing_files: DataFrame,
-    status_files: DataFrame,
-    folder: str,
-    backfill: bool = True,
-    sources: DataFrame | None = None,
+    spark: SparkSession, listing_files: DataFrame, status_files: DataFrame, folder: str, backfill: bool = True
 ) -> DataFrame:
     """Bring the stored history under ``folder`` up to the newest landed copy.
 
-    Versions are kept as one folder per run (``versions/run=N``), and the slugs each
-    run quarantined beside them (``quarantine/run=N``). With no stored history and
-    ``backfill``, every copy is replayed in one pass and stored as the first run.
-    Otherwise each copy landed after the history's newest bound gets its own
-    snapshot run, reading the previous run and writing the next; the pending
-    copies are staged once, partitioned by copy time, so each run reads only its
-    copy. ``sources`` may pass the staged rows of every copy. Rerunning after a
-    stop resumes with the first copy not yet applied; a rerun with no new copy
-    changes nothing (a copy that changed nothing may be applied again, harmlessly).
+    Each run adds ``versions/run=N``, split into the versions it closed and those open
+    after it, so closed versions are written once and later runs read only open ones.
+    ``quarantine/run=N`` has the slugs it held back. ``applied/run=N`` lists the copies it
+    applied and is written last: a run without it never happened, and the next call does
+    it again. With no stored history and ``backfill``, all copies are replayed in one pass as the
+    first run; otherwise each new copy is a run of its own. Only new copies are staged.
+    A copy that lands with a time before one already applied is rejected.
     """
-    versions_path, quarantine_path = os.path.join(folder, "versions"), os.path.join(folder, "quarantine")
-    stored = read_if_present(spark, versions_path)
-    if sources is None:
-        sources = snapshot_sources(listing_files, status_files)
-    if stored is None and backfill:
-        replayed = write_table(history.replay_history(sources, quarantine=True), fresh_folder(spark, "replay"))
-        versions, held = history.split_replay(replayed)
-        held.write.mode("overwrite").parquet(os.path.join(quarantine_path, "run=00000"))
-        return write_table(versions, os.path.join(versions_path, "run=00000"))
-    current, last_run, applied = None, -1, None
-    if stored is not None:
-        last_run = stored.agg(F.max("run")).first()[0]
-        current = stored.filter(F.col("run") == last_run).drop("run")
-        applied = current.agg(F.max(F.greatest("valid_from", F.coalesce("valid_to", "valid_from")))).first()[0]
-    times = [t for t in copies.copy_times(listing_files) if applied is None or t > applied]
-    if times:
-        pending_path = fresh_folder(spark, "pending_copies")
-        pending = sources if applied is None else sources.filter(F.col("landed_at") > wall_clock(applied))
-        pending.write.mode("overwrite").partitionBy("landed_at").parquet(pending_path)
-        pending = spark.read.parquet(pending_path)
-    for landed_at in times:
-        source = pending.filter(F.col("landed_at") == wall_clock(landed_at)).drop("landed_at")
-        if current is None:
-            current = history.empty_history(source)
-        last_run += 1
-        history.run_quarantine(source, landed_at).write.mode("overwrite").parquet(
-            os.path.join(quarantine_path, f"run={last_run:05d}")
-        )
-        current = write_table(
-            history.snapshot_run(current, source, landed_at), os.path.join(versions_path, f"run={last_run:05d}")
-        )
-    if current is None:
+    at = lambda part, run: os.path.join(folder, part, f"run={run:05d}")
+    done = read_if_present(spark, os.path.join(folder, "applied"))
+    log = [] if done is None else done.select("run", "landed_at").collect()  # one row per copy
+    runs, applied = sorted({r.run for r in log}), sorted(r.landed_at for r in log)
+    new = [t for t in copies.copy_times(listing_files) if t not in applied]
+    if not new and not applied:
         raise ValueError("the listing file has no landed copy")
-    return current
+    if new and applied and new[0] < applied[-1]:
+        raise history.SnapshotRejected(f"the copy of {new[0]} landed after that of {applied[-1]} was applied")
+
+    staged = staging.stage_leads(listing_files).withColumn("status", F.lit("none"))
+    columns = history.empty_history(staged).schema
+    stored_columns = T.StructType([*columns, T.StructField("run", T.IntegerType()), T.StructField("state", T.StringType())])
+
+    def versions(*states: str) -> DataFrame:
+        stored = spark.read.schema(stored_columns).parquet(os.path.join(folder, "versions"))
+        closed = (F.col("state") == "closed") & F.col("run").isin(runs)
+        still_open = (F.col("state") == "open") & (F.col("run") == runs[-1])
+        return stored.filter((closed | still_open) & F.col("state").isin(*states)).select(*columns.names)
+
+    def commit(result: DataFrame, held: DataFrame, times: list[dt.datetime]) -> None:
+        run = runs[-1] + 1 if runs else 0
+        state = F.when(F.col("valid_to").isNull(), F.lit("open")).otherwise(F.lit("closed"))
+        result.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(at("versions", run))
+        held.write.mode("overwrite").parquet(at("quarantine", run))
+        spark.createDataFrame([(t,) for t in times], "landed_at timestamp_ntz").coalesce(1).write.parquet(at("applied", run))
+        runs.append(run)
+
+    if new:
+        if applied:
+            later = F.col("landed_at") > wall_clock(applied[-1])
+            listing_files, status_files = listing_files.filter(later), status_files.filter(later)
+        sources = snapshot_sources(listing_files, status_files)
+        if backfill and not applied:
+            replayed = write_table(history.replay_history(sources, quarantine=True), fresh_folder(spark, "replay"))
+            commit(*history.split_replay(replayed), new)
+        else:
+            pending = fresh_folder(spark, "pending_copies")
+            sources.write.partitionBy("landed_at").parquet(pending)
+            for landed_at in new:
+                source = spark.read.parquet(pending).filter(F.col("landed_at") == wall_clock(landed_at)).drop("landed_at")
+                before = versions("open") if runs else history.empty_history(source)
+                commit(history.snapshot_run(before, source, landed_at), history.run_quarantine(source, landed_at), [landed_at])
+    return versions("open", "closed")
 
 
 class Warehouse:
@@ -109,6 +113,7 @@ class Warehouse:
         replies_folder: str | None = None,
         lookback_days: int = 14,
         full_refresh: bool = False,
+        publish: bool = True,
     ):
         """``history_folder`` and ``replies_folder`` name state kept between daily runs.
 
@@ -116,7 +121,8 @@ class Warehouse:
         stored state; without, it is replayed from every copy in one pass. With a
         replies folder the replies fact is loaded incrementally with the lookback;
         without, it is rebuilt in full. ``full_refresh`` replaces the stored replies
-        fact by one built from every line, which later loads continue from.
+        fact by one built from every line, which later loads continue from. Staged
+        relations become temporary views only if ``publish`` is set.
         """
         self.spark = spark
         self.raw = raw
@@ -125,6 +131,7 @@ class Warehouse:
         self.replies_folder = replies_folder
         self.lookback_days = lookback_days
         self.full_refresh = full_refresh
+        self.publish = publish
         self._tables: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
 
@@ -155,7 +162,8 @@ class Warehouse:
 
     def _view(self, name: str, build) -> DataFrame:
         df = self._stored(name, build)
-        df.createOrReplaceTempView(name)
+        if self.publish:
+            df.createOrReplaceTempView(name)
         return df
 
     @property
@@ -199,10 +207,9 @@ class Warehouse:
         with self._lock:
             if "snap_leads" not in self._tables:
                 if self.history_folder:
-                    built = advance_history(
+                    self._tables["snap_leads"] = advance_history(
                         self.spark, self.raw.listing_files, self.raw.mailbox_status_files, self.history_folder
                     )
-                    self._tables["snap_leads"] = write_table(built, self.path("snap_leads"))
                 else:
                     sources = snapshot_sources(self.raw.listing_files, self.raw.mailbox_status_files)
                     replayed = write_table(history.replay_history(sources, quarantine=True), self.path("snap_replay"))

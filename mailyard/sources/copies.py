@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailyard.functions.columns import wall_clock
+from mailyard.session import read_if_present
 
 
 def copy_times(df: DataFrame, as_of: dt.datetime | None = None) -> list[dt.datetime]:
@@ -84,6 +85,14 @@ def land_raw(df: DataFrame, root: str) -> None:
     )
 
 
+def land_new_copies(df: DataFrame, root: str) -> DataFrame:
+    """Land the copies of ``df`` that are newer than all under ``root``, and read back what is landed there."""
+    landed = read_if_present(df.sparkSession, root)
+    newest = None if landed is None else latest_landed_at(landed)
+    land_raw(df if newest is None else df.filter(F.col("landed_at") > wall_clock(newest)), root)
+    return read_landed(df.sparkSession, root, df.schema).drop("load_date")
+
+
 def read_landed(spark, root: str, schema, load_date: dt.date | None = None) -> DataFrame:
     """Read landed copies; with ``load_date`` only that day's partition is scanned."""
     with_date = T.StructType(list(schema.fields) + [T.StructField("load_date", T.DateType())])

@@ -8,13 +8,14 @@ at ``<root>/<name>.parquet`` (a file or a folder of parts).
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailyard.functions.columns import wall_clock
+from mailyard.sources.copies import land_new_copies
 from mailyard.sources.files import read_csv_table, read_json_records, read_log_lines
 
 S = T.StringType()
@@ -145,14 +146,12 @@ class RawInputs:
             message_types=read_csv_table(spark, at("message_types.csv"), MESSAGE_TYPES_SCHEMA),
         )
 
-    def with_lines_landed_before(self, cutoff) -> "RawInputs":
-        """The inputs as they stood before ``cutoff``: log lines landed earlier only."""
-        before = F.col("landed_at") < wall_clock(cutoff)
-        return RawInputs(
-            listing_files=self.listing_files,
-            mailbox_status_files=self.mailbox_status_files,
-            send_lines=self.send_lines,
-            reply_lines=self.reply_lines.filter(before),
-            campaigns=self.campaigns,
-            message_types=self.message_types,
-        )
+    def landed_under(self, folder: str) -> "RawInputs":
+        """The inputs with both copied files landed under ``folder`` by day and read from there; only new copies are written."""
+        names = ("listing_files", "mailbox_status_files")
+        return replace(self, **{name: land_new_copies(getattr(self, name), os.path.join(folder, name)) for name in names})
+
+    def as_of(self, moment) -> "RawInputs":
+        """Only what had landed by ``moment``; the lookups stay whole."""
+        names = ("listing_files", "mailbox_status_files", "send_lines", "reply_lines")
+        return replace(self, **{name: getattr(self, name).filter(F.col("landed_at") <= wall_clock(moment)) for name in names})
