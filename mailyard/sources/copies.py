@@ -34,8 +34,7 @@ def latest_landed_at(df: DataFrame, as_of: dt.datetime | None = None) -> dt.date
 def copy_at(df: DataFrame, landed_at: dt.datetime | None) -> DataFrame:
     """Rows of the copy landed at exactly ``landed_at``; no rows for None.
 
-    The bound is a literal, so it reaches the Parquet scan as a pushed filter and,
-    on input partitioned by load date, prunes every other partition.
+    The bound is a literal, so it reaches the Parquet scan as a pushed filter.
     """
     if landed_at is None:
         return df.limit(0)
