@@ -4,10 +4,10 @@ A document's set holds the hashes of its distinct word shingles. One hash functi
 splits the set over ``bins`` bins, each bin keeps its smallest value, and empty bins
 borrow from a filled one that a fixed random order of the bins names (optimal
 densification). Bands of neighbouring bins give bucket keys. Documents that share a
-bucket are candidates, but each is paired with one centre only, so a bucket of m
-documents gives m - 1 pairs. Pairs are confirmed on the full sets. Whatever shares a
-bucket and is not yet connected is paired again, around other centres, until a round
-confirms nothing new.
+bucket are candidates, and pairs are confirmed on the full sets. A few turns compare
+each bucket with one centre, which then leaves it; that connects most groups with m - 1
+pairs for a bucket of m documents. Buckets that still hold unconnected documents are
+then compared all with all, in cells of bounded size, so no candidate pair is left out.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from mailyard.llm.storage import stored
 from mailyard.llm.text_arrays import LOWER, NOT_SPACE, span_hashes, text_blocks, window_hashes, with_columns, word_spans
 
 BANDS, BAND_BINS = 32, 5
+CENTRE_TURNS = 3
+#: About how many documents and shingles one part of a large bucket has; a cell compares two parts.
+PART_DOCS, PART_SHINGLES = 512, 1 << 19
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -124,18 +127,19 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, threshold: int =
     # Of equal sets only the smallest doc_id goes on.
     sets = stored(sketches.where("set_digest is not null").groupBy("set_digest").agg(F.min("doc_id").alias("set_id")), "sets")
     sketches = sketches.join(sets, "set_digest", "left")
-    placed = sketches.where("doc_id = set_id").select("doc_id", F.explode("buckets").alias("bucket"))
+    placed = sketches.where("doc_id = set_id").select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    placed = stored(placed.join(shared, "bucket").distinct(), "buckets")
+    placed = stored(placed.join(shared, "bucket").groupBy("bucket", "doc_id").agg(F.max("n_shingles").alias("n_shingles")), "buckets")
     texts = stored(texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
-    labels, turn = None, 0
-    while True:
-        found = _star_links(placed, labels, texts, width, threshold, turn)
+    labels = None
+    for turn in range(CENTRE_TURNS):
+        found, placed = _star_links(placed, labels, texts, width, threshold, turn)
         if found.isEmpty():
             break
-        if labels is not None:
-            found = found.unionByName(labels.select(F.col("doc_id").alias("a"), F.col("label").alias("b")))
-        labels, turn = smallest_reachable(found), turn + 1
+        labels = _merged(labels, found)
+    found = _remaining_links(placed, labels, texts, width, threshold)
+    if not found.isEmpty():
+        labels = _merged(labels, found)
     component = F.coalesce("set_id", "doc_id")
     if labels is not None:
         sketches = sketches.join(labels.withColumnRenamed("doc_id", "id"), F.col("set_id") == F.col("id"), "left")
@@ -143,19 +147,85 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, threshold: int =
     return sketches.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _star_links(placed: DataFrame, labels: DataFrame | None, texts: DataFrame, width: int, threshold: int, turn: int) -> DataFrame:
-    """Confirmed links between documents that share a bucket and have different labels.
+def _merged(labels: DataFrame | None, found: DataFrame) -> DataFrame:
+    """The labels after the links ``found`` have joined their groups."""
+    if labels is not None:
+        found = found.unionByName(labels.select(F.col("doc_id").alias("a"), F.col("label").alias("b")))
+    return smallest_reachable(found)
+
+
+def _labelled(placed: DataFrame, labels: DataFrame | None) -> DataFrame:
+    if labels is None:
+        return placed.withColumn("label", F.col("doc_id"))
+    return placed.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+
+
+def _star_links(placed: DataFrame, labels: DataFrame | None, texts: DataFrame, width: int, threshold: int, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Confirmed links of each bucket's centre with members of other labels, and what is still to be compared.
 
     The first turn's centre is the bucket's smallest doc_id, which most buckets of a group
-    share; later turns draw another centre for each bucket.
+    share; later turns draw another centre for each bucket. Centres leave their bucket,
+    and buckets with a single label are done.
     """
     rank = F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)) if turn else F.lit(0), "doc_id", "label")
-    marked = placed.withColumn("label", F.col("doc_id"))
-    if labels is not None:
-        marked = placed.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    marked = _labelled(placed, labels)
     centres = marked.groupBy("bucket").agg(F.min(rank).alias("c"), F.min("label").alias("low"), F.max("label").alias("high"))
     centres = stored(centres.where("low < high").select("bucket", F.col("c.doc_id").alias("b"), F.col("c.label").alias("centre_label")), "centres")
     pairs = stored(marked.join(centres, "bucket").where("label <> centre_label").select(F.col("doc_id").alias("a"), "b").distinct(), "pairs")
     side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     schema = StructType.fromDDL("a bigint, b bigint")
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm(width, threshold, schema), schema), "links")
+    links = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_confirm(width, threshold, schema), schema)
+    return stored(links, "links"), stored(placed.join(centres, "bucket").where("doc_id <> b").select(placed.columns), "uncompared")
+
+
+def _cell_links(width: int, threshold: int):
+    """Links that connect the groups of a cell: members of its lower part against those of its upper part."""
+
+    def link(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by([("part", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+        sets = [s for _, data, offsets in text_blocks(cell.to_batches()) for s in shingle_sets(data, offsets, width)]
+        sizes = np.array([len(s) for s in sets])
+        ids, label, part = (cell[c].to_numpy()[sizes > 0].copy() for c in ("doc_id", "label", "part"))
+        sizes = sizes[sizes > 0]
+        kinds, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        begins = np.concatenate([[0], np.cumsum(sizes)])
+        upper = int(np.searchsorted(part, part[-1]))
+        others, at = codes[begins[upper] :], begins[upper:-1] - begins[upper]
+        has, a, b = np.zeros(len(kinds), np.int32), [], []
+        for k in range(upper or len(ids)):
+            if (label[upper:] == label[k]).all():
+                continue
+            own = codes[begins[k] : begins[k + 1]]
+            has[own] = 1
+            both = np.add.reduceat(has[others], at)
+            has[own] = 0
+            close = (both > 0) & (100 * both >= threshold * (sizes[k] + sizes[upper:] - both)) & (label[upper:] != label[k])
+            joined, one = np.unique(label[upper:][close], return_index=True)
+            if len(joined):
+                a += [ids[k]] * len(joined)
+                b += ids[upper:][close][one].tolist()
+                label[np.isin(label, joined)] = label[k]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return link
+
+
+def _remaining_links(placed: DataFrame, labels: DataFrame | None, texts: DataFrame, width: int, threshold: int) -> DataFrame:
+    """Confirmed links between all members of a bucket that have different labels.
+
+    A large bucket is split into parts and each two parts meet in a cell, so a text is
+    sent once for each part, not for each pair. Buckets with the same members are compared once.
+    """
+    marked = stored(_labelled(placed, labels), "unconnected")
+    member = F.xxhash64("doc_id")
+    buckets = marked.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.bit_xor(member).alias("members"), F.min("label").alias("low"), F.max("label").alias("high")
+    )
+    buckets = buckets.where("low < high").groupBy("members", "n", "size").agg(F.min("bucket").alias("bucket"))
+    parts = F.least("n", F.greatest(F.ceil(F.col("n") / PART_DOCS), F.ceil(F.col("size") / PART_SHINGLES)))
+    buckets = stored(buckets.select("bucket", parts.alias("parts")), "open-buckets")
+    split = marked.join(buckets, "bucket").withColumn("part", F.pmod(member, "parts"))
+    split = split.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    cells = split.select("bucket", F.least("part", "other").alias("lower"), F.greatest("part", "other").alias("upper"), "part", "doc_id", "label")
+    links = cells.join(texts, "doc_id").groupBy("bucket", "lower", "upper").applyInArrow(_cell_links(width, threshold), "a bigint, b bigint")
+    return stored(links, "links")

@@ -111,6 +111,17 @@ def test_near_duplicate_groups(documents):
     assert all(r.kept == (r.component_id == r.doc_id) for r in got.values())
 
 
+@pytest.mark.parametrize("part_docs", [512, 7])
+def test_near_duplicates_are_found_in_a_family_whose_first_member_is_like_nobody(spark, monkeypatch, part_docs):
+    monkeypatch.setattr(near_dedup, "PART_DOCS", part_docs)
+    # Made up from one template with endings of their own: only the last two, whose endings are shorter, are 80 % alike.
+    common = " ".join(f"w{k}" for k in range(600))
+    texts = [common + "".join(f" own{i}x{k}" for k in range(100 if i < 60 else 65)) for i in range(62)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(df).collect()}
+    assert got == {i: i for i in range(61)} | {61: 60}
+
+
 def test_signatures_agree_as_often_as_sets_are_alike():
     rng = np.random.default_rng(2)
     for n in (5, 40, 4000):
