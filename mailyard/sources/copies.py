@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailyard.functions.columns import wall_clock
+from mailyard.operators.history import SnapshotRejected
 from mailyard.session import read_if_present
 
 
@@ -85,11 +86,32 @@ def land_raw(df: DataFrame, root: str) -> None:
 
 
 def land_new_copies(df: DataFrame, root: str) -> DataFrame:
-    """Land the copies of ``df`` that are newer than all under ``root``, and read back what is landed there."""
-    landed = read_if_present(df.sparkSession, root)
+    """Land the copies of ``df`` that are newer than all under ``root``, and read back what is landed there.
+
+    ``<root>_seen`` lists the time of every copy that came in, those replaced by a later
+    one of their day included. A copy that is not listed there and is older than the
+    newest landed one came too late and is rejected before anything is written.
+    """
+    spark, seen_at = df.sparkSession, f"{root}_seen"
+    landed, seen = read_if_present(spark, root), read_if_present(spark, seen_at)
     newest = None if landed is None else latest_landed_at(landed)
+    times = copy_times(df)
+    if seen is not None:
+        known = set(copy_times(seen))
+    elif newest is not None:
+        # Landed before times were listed: what a landed copy replaced is older and of the same day.
+        last = {t.date(): t for t in copy_times(landed)}
+        known = {t for t in times if t.date() in last and t <= last[t.date()]}
+    else:
+        known = set()
+    new = [t for t in times if t not in known]
+    if new and newest is not None and new[0] < newest:
+        raise SnapshotRejected(f"the copy of {new[0]} came in after that of {newest} was landed under {root}")
+    if new or seen is None:
+        listed = new if seen is not None else sorted(known.union(new))
+        spark.createDataFrame([(t,) for t in listed], "landed_at timestamp_ntz").coalesce(1).write.mode("append").parquet(seen_at)
     land_raw(df if newest is None else df.filter(F.col("landed_at") > wall_clock(newest)), root)
-    return read_landed(df.sparkSession, root, df.schema).drop("load_date")
+    return read_landed(spark, root, df.schema).drop("load_date")
 
 
 def read_landed(spark, root: str, schema, load_date: dt.date | None = None) -> DataFrame:

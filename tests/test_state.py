@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from mailyard.operators import facts, history, incremental, staging
 from mailyard.plans import queries
 from mailyard.plans.warehouse import advance_history
 from mailyard.session import fresh_folder
+from mailyard.sources import copies
 from mailyard.sources.raw import RawInputs
 
 from conftest import data_dir
@@ -37,6 +40,27 @@ def test_a_new_copy_rewrites_no_closed_version_and_an_old_one_is_rejected(spark)
     assert files(path) == after
 
 
+@pytest.mark.parametrize("name", ["listing_files", "mailbox_status_files"])
+def test_a_daily_build_stops_at_a_copy_that_comes_in_late(spark, tmp_path, name):
+    root, state = str(tmp_path / "raw"), fresh_folder(spark, "test-late")
+    shutil.copytree(data_dir("sf0.001"), root)
+    whole = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+    late = copies.copy_times(whole)[1]
+    before = replace(RawInputs.from_folder(spark, root), **{name: whole.filter(F.col("landed_at") != F.lit(late))})
+    before.landed_under(os.path.join(state, "landed"))
+    with pytest.raises(history.SnapshotRejected, match=str(late)):
+        queries.daily_build(spark, root, state)
+
+
+def test_a_copy_replaced_on_its_day_is_known_but_a_late_one_of_that_day_is_not(spark, tmp_path):
+    at = lambda *hours: spark.createDataFrame([(dt.datetime(2026, 6, 1, h), "a") for h in hours], "landed_at timestamp_ntz, slug string")
+    root = str(tmp_path / "landed")
+    for hours in ([8], [8, 12], [8, 12]):
+        assert [r.landed_at.hour for r in copies.land_new_copies(at(*hours), root).collect()] == [hours[-1]]
+    with pytest.raises(history.SnapshotRejected):
+        copies.land_new_copies(at(8, 10, 12), root)
+
+
 def test_replies_loaded_in_two_calls_equal_those_loaded_in_one(spark):
     types = ["string"] * 4 + ["date", "date", "string", "int", "string", "boolean", "boolean", "string"]
     day = lambda m, d: dt.datetime(2026, m, d, 7, 15)
