@@ -8,15 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.llm.decontaminate import benchmark_matches
+from mailyard.llm.fill_in_middle import fill_in_middle, restored
 from mailyard.llm.language_id import predict_languages, train_language_filter
 from mailyard.llm.near_dedup import near_duplicate_groups
 from mailyard.llm.quality import quality_verdicts
+from mailyard.llm.ranked_search import ranked_search
 from mailyard.llm.sharding import shard_records
 from mailyard.llm.suffix_dedup import without_repeats
 from mailyard.llm.token_counts import token_counts
+from mailyard.llm.url_filter import judge_urls
 from mailyard.llm.word_bpe import decode_ids, encode_texts, read_tokenizer
 from mailyard.session import fresh_folder
 
+#: Hosts and paths that a crawl may or may not take; the longest that fits a URL decides.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -81,3 +93,23 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality_verdicts(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "surprise"
     )
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the rule that fits it best, and whether its URL is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules)
+
+
+def closest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text that is read back from it."""
+    made = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
