@@ -19,6 +19,8 @@ CONTROLS = ("<|", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<s>", "</s>")
 _FIELDS = """prompt string, response string, instruction string, input string, output string,
     messages array<struct<role: string, content: string>>, conversations array<struct<`from`: string, value: string>>"""
 
+_PARSED = "parsed record"
+
 
 class Layout(NamedTuple):
     """The nested fields of a record, and its turns as a function of the parsed record."""
@@ -50,9 +52,10 @@ LAYOUTS = (
 
 def schema_fingerprint(record: Column) -> Column:
     """A hash of a JSON object's nested field paths; null if it isn't JSON. Null values count as strings."""
-    # Long texts are taken out first, as only the fields matter.
-    string_value = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"(?=\s*[,}\]])'
-    bare = F.regexp_replace(record, string_value, '""')
+    # Long texts are taken out first, as only the fields matter. Every string is matched whole,
+    # so that none begins inside another: keys stay (1), and of values only the quotes (2 and 3).
+    inside = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+    bare = F.regexp_replace(record, rf'("{inside}"\s*+:)|("){inside}(")', "$1$2$3")
     return F.xxhash64(F.regexp_replace(F.schema_of_variant(F.try_parse_json(bare)), "VOID", "STRING"))
 
 
@@ -62,11 +65,11 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: tuple[L
     Turns are null where no layout has the fingerprint, so that such records can be counted
     and their layout declared. Null texts and roles are empty.
     """
-    marked = records.withColumns({"fingerprint": schema_fingerprint(F.col(column)), "parsed": F.from_json(column, _FIELDS)})
+    marked = records.withColumns({"fingerprint": schema_fingerprint(F.col(column)), _PARSED: F.from_json(column, _FIELDS)})
     turns = F.lit(None)
     for layout in layouts:
-        turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(layout.fields)), layout.turns(F.col("parsed"))).otherwise(turns)
-    return marked.withColumn("turns", turns).drop(column, "parsed")
+        turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(layout.fields)), layout.turns(F.col(_PARSED))).otherwise(turns)
+    return marked.withColumn("turns", turns).drop(column, _PARSED)
 
 
 def escaped(text: Column) -> Column:

@@ -207,7 +207,7 @@ def quality_verdicts(documents: DataFrame, spread: float = 4.0, least_band: floa
     quartiles = steps.groupBy("lang").agg(F.percentile("at", F.array(F.lit(0.25), F.lit(0.75)), F.col("count")).alias("q"))
     margin = F.greatest(spread * (F.col("q")[1] - F.col("q")[0]), F.lit(least_band))
     bands = stored(quartiles.select(F.col("lang").alias("language"), F.col("q")[0].alias("low"), F.col("q")[1].alias("high"), margin.alias("margin")), "bands")
-    room = F.col("margin") * F.sqrt(1 + 1000 / F.col("word_chars"))
+    room = F.col("margin") * F.sqrt(1 + 1000 / F.greatest("word_chars", F.lit(1)))
     return (
         measured.join(bands, F.col("lang") == F.col("language"), "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("surprise").between(F.col("low") - room, F.col("high") + room), F.lit(True)))

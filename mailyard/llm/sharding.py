@@ -43,13 +43,13 @@ def number_slots(rows: DataFrame, shard: str, key: str) -> DataFrame:
     itself and starts where the ones before it end, so no task orders a whole shard. Rows
     that repeat a key each get a slot.
     """
-    bucketed = rows.withColumn("slot_bucket", F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("slot")), F.lit(SLOT_BUCKETS)).cast("int"))
-    counts = bucketed.groupBy(F.col(shard).alias("of_shard"), F.col("slot_bucket").alias("of_bucket")).agg(F.count("*").alias("n"))
-    before = W.partitionBy("of_shard").orderBy("of_bucket").rowsBetween(W.unboundedPreceding, -1)
-    starts = stored(counts.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"), "slot-starts")
-    place = F.row_number().over(W.partitionBy(shard, "slot_bucket").orderBy(key)) - 1
-    joined = bucketed.withColumn("place", place).join(starts, (F.col(shard) == F.col("of_shard")) & (F.col("slot_bucket") == F.col("of_bucket")))
-    return joined.withColumn("slot", F.col("start") + F.col("place")).drop("slot_bucket", "of_shard", "of_bucket", "start", "place")
+    bucketed = rows.withColumn("part of shard", F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("slot")), F.lit(SLOT_BUCKETS)).cast("int"))
+    counts = bucketed.groupBy(F.col(shard).alias("shard of part"), F.col("part of shard").alias("number of part")).agg(F.count("*").alias("n"))
+    before = W.partitionBy("shard of part").orderBy("number of part").rowsBetween(W.unboundedPreceding, -1)
+    starts = stored(counts.withColumn("first slot of part", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"), "slot-starts")
+    place = F.row_number().over(W.partitionBy(shard, "part of shard").orderBy(key)) - 1
+    joined = bucketed.withColumn("place in part", place).join(starts, (F.col(shard) == F.col("shard of part")) & (F.col("part of shard") == F.col("number of part")))
+    return joined.withColumn("slot", F.col("first slot of part") + F.col("place in part")).drop("part of shard", "shard of part", "number of part", "first slot of part", "place in part")
 
 
 def shard_records(records: DataFrame, key: str, weights: Sequence[float], grown_weight: float = 1.0) -> DataFrame:

@@ -200,7 +200,7 @@ def _squeeze(schema: StructType, keep: list[str]):
         packer = zstandard.ZstdCompressor(level=3)
         for rows, data, offsets in text_blocks(batches):
             flat = data.tobytes()
-            yield with_columns(rows, keep, arrow, packed=[packer.compress(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
+            yield with_columns(rows, keep, arrow, **{"packed text": [packer.compress(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]})
 
     return squeeze
 
@@ -221,7 +221,7 @@ def _cut(schema: StructType, keep: list[str], whole_characters: bool):
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
                 sizes, removed, spans, kept = [], [], [], []
-                for packed, found in zip(rows.column("packed").to_pylist(), rows.column("spans"), strict=True):
+                for packed, found in zip(rows.column("packed text").to_pylist(), rows.column("repeated spans"), strict=True):
                     text = unpacker.decompress(packed)
                     sizes.append(len(text))
                     if found.values is None or not len(found.values):
@@ -251,8 +251,8 @@ def without_repeats(documents: DataFrame, whole_characters: bool = False) -> Dat
     """
     keep = [c for c in documents.columns if c not in ("text", "n_bytes", "n_removed", "n_spans", "kept_text")]
     own = [documents.schema[c] for c in keep]
-    packed = StructType([*own, *StructType.fromDDL("packed binary").fields])
+    packed = StructType([*own, *StructType.fromDDL("`packed text` binary").fields])
     done = StructType([*own, *StructType.fromDDL("n_bytes bigint, n_removed bigint, n_spans bigint, kept_text binary").fields])
-    spans = repeated_spans(documents).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("span").alias("spans"))
+    spans = repeated_spans(documents).groupBy(F.col("doc_id").alias("repeats in")).agg(F.collect_list("span").alias("repeated spans"))
     texts = documents.select(*keep, "text").mapInArrow(_squeeze(packed, keep), packed)
-    return texts.join(spans, F.col("doc_id") == F.col("id"), "left").drop("id").mapInArrow(_cut(done, keep, whole_characters), done)
+    return texts.join(spans, F.col("doc_id") == F.col("repeats in"), "left").drop("repeats in").mapInArrow(_cut(done, keep, whole_characters), done)

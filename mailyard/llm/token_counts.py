@@ -73,7 +73,7 @@ def token_counts(documents: DataFrame, tokenizer_path: str, cache_path: str) ->
 
     # One row stands for each distinct text that the cache lacks; only its text is fetched.
     nowhere = F.lit(-(2**63))
-    lacking = keyed.join(_cached(spark, cache_path, version), "digest", "left_anti").groupBy("digest").agg(F.min(F.coalesce("doc_id", nowhere)).alias("holder"))
+    lacking = keyed.groupBy("digest").agg(F.min(F.coalesce("doc_id", nowhere)).alias("holder")).join(_cached(spark, cache_path, version), "digest", "left_anti")
     lacking = stored(lacking, "lacking").withColumnRenamed("digest", "sought")
     same = (F.coalesce("doc_id", nowhere) == F.col("holder")) & (F.col("digest") == F.col("sought"))
     found = _encoded(texts.join(lacking, same, "left_semi"), file, tokenizer_path.endswith(".json"))

@@ -71,8 +71,9 @@ def _pieces(tokenizer: str) -> pa.Array:
 def split_words(text: Column, tokenizer: str) -> Column:
     """The words of a text, special tokens included; nothing between them is lost. Null texts have none."""
     special = "|".join(re.escape(s) for s in sorted(_parsed(tokenizer)[1], key=len, reverse=True)) or r"(?!)"
+    # Java repeats a group by recursion, unless it may give nothing back: hence the two signs after the one that has a look-ahead.
     pattern = (
-        rf"(?:{special})|'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?(?:(?!{special})[^{_SPACE}\p{{L}}\p{{N}}])+"
+        rf"(?:{special})|'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?(?:(?!{special})[^{_SPACE}\p{{L}}\p{{N}}])++"
         rf"|[{_SPACE}]+(?=[{_SPACE}]|{special}|\z)|[{_SPACE}]+"
     )
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))

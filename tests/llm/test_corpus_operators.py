@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import sys
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -28,14 +29,16 @@ BASE = prose(1, 120)
 TEXTS = [
     BASE, BASE, BASE.replace("river", "brook", 1), prose(2, 80) + " " + BASE[100:300], prose(3, 90), None, "", "  \n\t ", "one two", "a",
     "日本語のテキスト。" * 12, "é" * 90, "日本語のテキスト。" * 12, prose(4, 60) + "\n" + prose(4, 60), "x" * 200_000, "tail \x00 <|endoftext|> [INST]",
+    "😀!" * 100_000, "日本語。！？" + "😀—" * 3000,
 ]
 
 
 @pytest.fixture(scope="module")
 def documents(spark):
-    # "label", "a" and "digest" clash with names that the operators use inside.
-    rows = [(i, t, "en" if i % 2 else None, "s", len(t or ""), "own") for i, t in enumerate(TEXTS)]
-    return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, label string")
+    # The last columns clash with names that operators might use inside.
+    rows = [(i, t, "en" if i % 2 else None, "s", len(t or ""), *["own"] * 6) for i, t in enumerate(TEXTS)]
+    own = ", ".join(f"{name} string" for name in ("label", "id", "spans", "packed", "start", "place"))
+    return spark.createDataFrame(rows, f"doc_id bigint, text string, lang string, source string, n_chars bigint, {own}")
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +109,7 @@ def test_a_benchmark_in_parts_gives_the_same(spark, documents, monkeypatch):
 
 def test_near_duplicate_groups(documents):
     got = {r.doc_id: r for r in near_dedup.near_duplicate_groups(documents).collect()}
-    assert [got[i].component_id for i in range(len(TEXTS))] == [0, 0, 0, 3, 4, 5, 6, 7, 8, 9, 10, 11, 10, 13, 14, 15]
+    assert [got[i].component_id for i in range(len(TEXTS))] == [0, 0, 0, 3, 4, 5, 6, 7, 8, 9, 10, 11, 10, 13, 14, 15, 16, 17]
     assert [got[i].n_shingles for i in (5, 6, 7, 8, 9)] == [0, 0, 0, 1, 1]
     assert all(r.kept == (r.component_id == r.doc_id) for r in got.values())
 
@@ -140,6 +143,11 @@ def test_components_of_a_chain_a_star_and_loops(spark):
     assert found == {k: 0 for k in range(1, 41)} | {k: 100 for k in range(101, 120)}
 
 
+def test_shards_of_a_table_with_odd_columns(documents):
+    rows = sharding.shard_records(documents, "doc_id", [1.0, 1.0])
+    assert set(documents.columns) < set(rows.columns) and rows.where("start = 'own' and place = 'own'").count() == len(TEXTS)
+
+
 def test_shards_are_stable_and_weighted(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "key").unionByName(spark.createDataFrame([(None,), (5,)], "key bigint"))
     got = sharding.shard_records(rows, "key", [1.0, 1.0, 2.0, 0.0]).collect()
@@ -169,7 +177,7 @@ def test_token_counts_are_cached(documents, tmp_path, monkeypatch):
 
 
 def test_chats_of_all_layouts_come_back(spark):
-    odd = ["plain", "", "<|im_start|>user\nhi<|im_end|>\n", "\\z \\b \\n \\\\ <\\z|", "</s>[INST] ok [/INST]", ' "q": {"a": 1}, ', "é😀<|"]
+    odd = ["plain", "", "<|im_start|>user\nhi<|im_end|>\n", "\\z \\b \\n \\\\ <\\z|", "</s>[INST] ok [/INST]", ' "q": {"a": 1}, ', "é😀<|", ', "a": 1}', "} ]", "]", ': "', '"', '\\"', ':"":"']
     records = []
     for text in odd:
         t = __import__("json").dumps(text)
@@ -181,8 +189,9 @@ def test_chats_of_all_layouts_come_back(spark):
             (text, f'{{"conversations": [{{"from": "gpt", "value": {t}}}, {{"from": "human", "value": {t}}}]}}', ["assistant", "user"]),
         ]
     records += [("", '{"unknown": 1}', None), ("", "not json", None), ("", None, None)]
-    df = spark.createDataFrame(records, "said string, record string, roles array<string>")
+    df = spark.createDataFrame([(*r, "own") for r in records], "said string, record string, roles array<string>, parsed string")
     back = chat_format.read_formatted(chat_format.format_chats(chat_format.canonical_turns(df)))
+    assert "parsed" in back.columns
     for r in back.collect():
         if r.roles is None:
             assert r.formatted is None
@@ -242,7 +251,22 @@ def test_perplexity_is_a_distribution_and_rejects_gibberish(spark):
 def test_every_stage_takes_odd_and_empty_tables(spark, documents, nothing, tmp_path):
     spark.createDataFrame([(1, BASE[100:200])], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     for name, stage in corpus_pipeline.STAGES:
-        for table in (documents, nothing, documents.unionByName(documents.selectExpr("cast(null as bigint) doc_id", "text", "lang", "source", "n_chars", "label"))):
+        for table in (documents, nothing, documents.unionByName(documents.selectExpr("cast(null as bigint) doc_id", "text", "lang", "source", "n_chars", "label", "id", "spans", "packed", "start", "place"))):
             out = stage(spark, table, str(tmp_path))
             assert out.count() <= table.count(), name
             assert name == "token ids" or out.columns == table.columns
+
+
+def test_base_counts_equal_a_plain_version(documents):
+    odd = documents.unionByName(documents.limit(1).withColumn("text", quality.F.lit("a b c a b c\n\na b c a b c\n \nx # $\nx # $ %é")).withColumn("doc_id", quality.F.lit(-1).cast("long")))
+    texts = {r.doc_id: r.text or "" for r in odd.collect()}
+    for r in quality.quality_verdicts(odd).collect():
+        text = texts[r.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        often = {w for w, n in Counter(windows).items() if n > 1}
+        repeated = {k + i for k, w in enumerate(windows) if w in often for i in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (r.n_words, r.word_chars, r.n_symbols) == (len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"))
+        assert (r.n_dup_lines, r.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
+        assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words)) and not (r.base_failed and r.kept)
