@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyard.functions.columns import count_where, half_up_ratio, iso_week_label, week_start
@@ -255,30 +255,40 @@ ML_TRAINING_COLUMNS = [
 ]
 
 
+def lead_features(dim_lead: DataFrame) -> DataFrame:
+    """The attributes of each lead version that the reply model reads."""
+    return dim_lead.select("lead_key", *ML_TRAINING_COLUMNS[3:10], F.year("launched_on").alias("launched_year"), "category_count")
+
+
+def mailbox_role(address: str) -> Column:
+    """The part of an address before its ``@``."""
+    return F.split_part(F.col(address), F.lit("@"), F.lit(1)).alias("mailbox_role")
+
+
 def ml_training_set(first_touch: DataFrame, dim_lead: DataFrame, fact_replies: DataFrame) -> DataFrame:
     """One row per first-touched lead: attributes of the version its send used, and the label."""
-    lead = dim_lead.select(
-        "lead_key",
-        "tier",
-        "declares_protected_customer_data",
-        "has_ai_signal",
-        "email_confidence",
-        "verify_result",
-        "rating",
-        "review_count",
-        F.year("launched_on").alias("launched_year"),
-        "category_count",
-    )
-    joined = first_touch.join(lead, "lead_key", "inner").join(
+    joined = first_touch.join(lead_features(dim_lead), "lead_key", "inner").join(
         replied_slugs(fact_replies), F.col("slug") == F.col("_replied_slug"), "left"
     )
     return joined.select(
         *ML_TRAINING_COLUMNS[:12],
-        F.split_part(F.col("address"), F.lit("@"), F.lit(1)).alias("mailbox_role"),
+        mailbox_role("address"),
         F.col("_replied_slug").isNotNull().alias("replied"),
     )
 
 
+def uncontacted_leads(dim_lead: DataFrame, staged_sends: DataFrame, fact_sends: DataFrame) -> DataFrame:
+    """Current leads never mailed, with the model's features of a lead (all but the campaign).
+
+    Left out are leads without an address, those whose address stands in the send log and
+    those that a send was credited to.
+    """
+    current = dim_lead.filter(F.col("is_current") & F.col("contact_email").isNotNull()).select("slug", "lead_key", "contact_email")
+    mailed = staged_sends.select(F.col("address").alias("contact_email")).distinct()
+    fresh = current.join(mailed, "contact_email", "left_anti").join(fact_sends.select("slug").distinct(), "slug", "left_anti")
+    return fresh.join(lead_features(dim_lead), "lead_key").select("slug", "contact_email", *ML_TRAINING_COLUMNS[3:12], mailbox_role("contact_email"))
+
+
 def funnel_stages(
     staged_leads: DataFrame,
     staged_status: DataFrame,

@@ -333,7 +333,7 @@ def approx_days_to_reply_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def export_marts_csv(spark: SparkSession, root: str, target: str | None = None, single_file: bool = False) -> DataFrame:
     """Write the three marts and the campaign dimension as sorted CSV files with headers."""
-    from mailyard.sources.files import export_csv
+    from mailyard.sources.files import export_csv, read_csv_table
 
     w = warehouse_for(spark, root)
     target = target or fresh_folder(spark, "exports")
@@ -351,10 +351,8 @@ def export_marts_csv(spark: SparkSession, root: str, target: str | None = None,
     counts = []
     for name, df, order, cols in outputs:
         export_csv(df, os.path.join(target, name), order, cols, single_file)
-        counts.append(
-            spark.read.option("header", True).csv(os.path.join(target, name)).agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("export"), "rows")
-        )
+        written = read_csv_table(spark, os.path.join(target, name), df.select(cols or df.columns).schema)
+        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("export"), "rows"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -506,6 +504,18 @@ def daily_build(spark: SparkSession, root: str, state: str | None = None, full_r
     return write_table(report.unionByName(quarantined), w.path("check_report"))
 
 
+def first_build(spark: SparkSession, files: str, as_of: dt.datetime, target: str | None = None) -> Warehouse:
+    """The first build of a new installation, from the folder ``files`` with its source files.
+
+    There is one copy of everything, landed at ``as_of``, so the history has one open version
+    for each listing. Raw tables, dimensions, facts and marts are written under ``target``.
+    """
+    target = target or fresh_folder(spark, "first-build")
+    w = Warehouse(spark, RawInputs.from_source_files(spark, files, as_of, os.path.join(target, "raw")), os.path.join(target, "build"), publish=False)
+    w.relations()
+    return w
+
+
 def rebuild_from_landed_copies(
     spark: SparkSession, root: str, as_of: dt.datetime = REPORTED_AT, landed: str | None = None
 ) -> DataFrame:
@@ -545,6 +555,25 @@ def fit_and_score_reply_model(spark: SparkSession, root: str, rounds: int = ROUN
     return ml.fit_and_score(features, features, rounds)
 
 
+def score_uncontacted_leads(spark: SparkSession, root: str, rounds: int = ROUNDS, folder: str | None = None) -> DataFrame:
+    """Every lead never mailed, with the chance of a human reply if a campaign were sent to it, for each campaign mailed before.
+
+    The model is fitted on the whole training set and kept under ``folder``, a fresh one by default.
+    """
+    from mailyard.operators import ml
+
+    w = warehouse_for(spark, root)
+    training = w.mart_ml_training_set
+    # A few hand-kept campaigns: each lead is repeated for each of them.
+    known = [r.campaign_id for r in training.join(w.campaigns, "campaign_id", "left_semi").select("campaign_id").distinct().collect()]
+    leads = marts.uncontacted_leads(w.dim_lead, w.stg_sends, w.fact_sends)
+    pairs = leads.withColumn("campaign_id", F.explode(F.array(*map(F.lit, sorted(known))).cast("array<string>")))
+    if not known:
+        return pairs.select("slug", "campaign_id", "contact_email", F.lit(0.0).alias("score"))
+    model = ml.ReplyModel.fit(training, folder or fresh_folder(spark, "reply-model"), rounds)
+    return model.score(pairs).select("slug", "campaign_id", "contact_email", "score")
+
+
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """ROC AUC of the replied label against each numeric feature, for screening."""
     from mailyard.operators import ml

@@ -6,19 +6,48 @@ writer produces files that spreadsheet and dashboard tools read as they are.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A JSON file holding one top-level array of records, nested lists kept."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+#: Stands for an absent CSV value while reading, so that an empty text in quotes stays one.
+_ABSENT = "\x00"
+
 
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType, damaged: str | None = None) -> DataFrame:
+    """A JSON file holding one top-level array of records, nested lists kept.
+
+    Lists are read as text first, so that one of the wrong kind costs its own field and not
+    the file. With ``damaged`` a column of that name has the whole record where this
+    happened, else null. A file that isn't an array of objects stops the job. One task reads
+    a whole file.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    raw = spark.read.schema(text).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    parsed = {f.name: F.col(f.name) if f.dataType == T.StringType() else F.from_json(f.name, f.dataType.simpleString()) for f in schema}
+    columns = [c.alias(name) for name, c in parsed.items()]
+    if damaged:
+        lost = [F.col(name).isNotNull() & c.isNull() for name, c in parsed.items()]
+        columns.append(F.when(reduce(or_, lost), F.to_json(F.struct("*"))).alias(damaged))
+    return raw.select(*columns)
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A CSV file with a header row; quotes inside values are doubled."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, damaged: str | None = None) -> DataFrame:
+    """A CSV file with a header row; quotes inside values are doubled, and values may hold line breaks.
+
+    An absent value is null and a pair of quotes an empty text. With ``damaged`` a column of
+    that name has the text of each record that has too few or too many values, or one of the
+    wrong type, else null. A header with other names stops the job. One task reads a whole file.
+    """
+    options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "nullValue": _ABSENT}
+    if damaged:
+        schema = T.StructType([*schema, T.StructField(damaged, T.StringType())])
+        options["columnNameOfCorruptRecord"] = damaged
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,10 +57,9 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _plain_decimal_text(c: str):
     """A double as plain decimal text (``0.0005``, never ``5.0E-4``); null stays null."""
-    text = F.col(c).cast("string")
     size = F.abs(c)
-    plain = F.when(size < 1e-3, text.try_cast("decimal(38,37)")).when(size >= 1e7, text.try_cast("decimal(38,10)"))
-    shown = F.coalesce(plain.cast("string"), text)
+    long = F.when(size.between(1e-20, 1e-3), F.format_string("%.37f", F.col(c))).when(size.between(1e7, 1e28), F.format_string("%.10f", F.col(c)))
+    shown = F.coalesce(long, F.col(c).cast("string"))
     return F.when(shown.contains("E"), shown).otherwise(F.regexp_replace(shown, r"\.?0+$", ""))
 
 

@@ -7,14 +7,17 @@ at ``<root>/<name>.parquet`` (a file or a folder of parts).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailyard.functions.columns import wall_clock
+from mailyard.session import fresh_folder, stored_once
 from mailyard.sources.copies import land_new_copies
 from mailyard.sources.files import read_csv_table, read_json_records, read_log_lines
 
@@ -107,6 +110,40 @@ def input_state(spark: SparkSession, root: str) -> str:
     return str(files.agg(F.count("*"), F.sum(one.cast("decimal(38,0)"))).first())
 
 
+#: The files as their tools write them, and the raw table that each becomes.
+SOURCE_FILES = {
+    "merged.json": ("listing_files", read_json_records),
+    "verify-input.csv": ("mailbox_status_files", read_csv_table),
+    "campaigns.csv": ("campaigns", read_csv_table),
+    "message_types.csv": ("message_types", read_csv_table),
+}
+LOG_FILES = {"sent.txt": "send_lines", "replies.txt": "reply_lines"}
+
+
+def land_source_files(spark: SparkSession, folder: str, landed_at: dt.datetime, target: str) -> None:
+    """Turn one set of source files into raw tables under ``target``, all landed at ``landed_at``.
+
+    Listings come as a JSON array, the mailbox status export and both lookups as CSV with a
+    header, the two logs as text. Each file is parsed once; later jobs read Parquet, which
+    splits. Records that don't fit their declared schema stay out of the tables and are kept
+    in ``damaged_records`` (file, record).
+    """
+    def land(df: DataFrame, name: str) -> None:
+        known = RAW_SCHEMAS[name].fieldNames()
+        df = df.withColumn("landed_at", wall_clock(landed_at)) if "landed_at" in known else df
+        df.select(known).write.parquet(os.path.join(target, f"{name}.parquet"))
+
+    damaged = []
+    for file, (name, read) in SOURCE_FILES.items():
+        fields = T.StructType([f for f in RAW_SCHEMAS[name] if f.name != "landed_at"])
+        read_once = stored_once(read(spark, os.path.join(folder, file), fields, "damaged record"), f"read-{name}")
+        land(read_once.where("`damaged record` is null"), name)
+        damaged.append(read_once.where("`damaged record` is not null").select(F.lit(file).alias("file"), F.col("damaged record").alias("record")))
+    for file, name in LOG_FILES.items():
+        land(read_log_lines(spark, os.path.join(folder, file)), name)
+    reduce(DataFrame.unionByName, damaged).write.parquet(os.path.join(target, "damaged_records"))
+
+
 @dataclass(frozen=True)
 class RawInputs:
     """The six raw inputs of one build, as lazy DataFrames."""
@@ -123,28 +160,11 @@ class RawInputs:
         return cls(**{name: read_raw(spark, root, name) for name in RAW_SCHEMAS})
 
     @classmethod
-    def from_source_files(cls, spark: SparkSession, folder: str, landed_at) -> "RawInputs":
-        """One landing of the files as their tools write them, all taken to have landed at ``landed_at``.
-
-        ``merged.json`` is an array of listings, ``verify-input.csv`` the mailbox status
-        export, ``sent.txt`` and ``replies.txt`` are the logs; the lookups are CSV.
-        """
-
-        def landed(df: DataFrame, name: str) -> DataFrame:
-            return df.withColumn("landed_at", wall_clock(landed_at)).select(RAW_SCHEMAS[name].fieldNames())
-
-        def fields(name: str) -> T.StructType:
-            return T.StructType([f for f in RAW_SCHEMAS[name] if f.name != "landed_at"])
-
-        at = lambda file: os.path.join(folder, file)
-        return cls(
-            listing_files=landed(read_json_records(spark, at("merged.json"), fields("listing_files")), "listing_files"),
-            mailbox_status_files=landed(read_csv_table(spark, at("verify-input.csv"), fields("mailbox_status_files")), "mailbox_status_files"),
-            send_lines=landed(read_log_lines(spark, at("sent.txt")), "send_lines"),
-            reply_lines=landed(read_log_lines(spark, at("replies.txt")), "reply_lines"),
-            campaigns=read_csv_table(spark, at("campaigns.csv"), CAMPAIGNS_SCHEMA),
-            message_types=read_csv_table(spark, at("message_types.csv"), MESSAGE_TYPES_SCHEMA),
-        )
+    def from_source_files(cls, spark: SparkSession, folder: str, landed_at, target: str | None = None) -> "RawInputs":
+        """The inputs of a first build: the source files landed under ``target``, a fresh folder by default."""
+        target = target or fresh_folder(spark, "source-files")
+        land_source_files(spark, folder, landed_at, target)
+        return cls.from_folder(spark, target)
 
     def landed_under(self, folder: str) -> "RawInputs":
         """The inputs with both copied files landed under ``folder`` by day and read from there; only new copies are written."""

@@ -71,6 +71,20 @@ def test_reply_rates(build):
     ]
 
 
+def test_funnel_stages(build):
+    stages = marts.funnel_stages(build.stg_leads, build.stg_lead_status, build.mart_weekly_funnel, build.mart_reply_rate_by_message_type)
+    # Five listings, addresses and leads contacted; six sends, one of them bounced; two answers, one of them by a person.
+    assert [r.n for r in stages.orderBy("stage_order").collect()] == [5, 5, 5, 6, 5, 2, 1]
+    assert len({r.stage for r in stages.collect()}) == 7
+
+
+def test_first_touch_ties(spark):
+    day = D(2026, 9, 1)
+    sends = [("b", "late", D(2026, 9, 2), 1), ("c", "b", day, 1), ("e", "a", day, 1), ("d", "a", day, 1), ("a", "a", D(2026, 8, 1), 2)]
+    df = spark.createDataFrame([("s", i, c, d, n, "k", "x@s.example") for i, c, d, n in sends], "slug string, send_id string, campaign_id string, sent_on date, touch_number int, lead_key string, address string")
+    assert [(r.send_id, r.campaign_id) for r in marts.first_touch_per_lead(df).collect()] == [("d", "a")]
+
+
 def test_training_set_and_bounces_by_domain(build):
     assert [r[1] for r in rows(build.mart_ml_training_set, "slug", "replied")] == [False, False, False, True, False]
     bounces = rows(marts.bounce_rate_by_domain(build.fact_sends), "domain", "campaign_id", "sends", "bounced", "delivered", "bounce_rate")
