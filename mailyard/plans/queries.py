@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mailyard.functions.columns import wall_clock
 from mailyard.operators import campaigns, facts, history, incremental, marts, quality, staging
-from mailyard.plans.warehouse import Warehouse, write_table, warehouse_for
+from mailyard.plans.warehouse import Warehouse, catch_up_sends, warehouse_for, write_table
 from mailyard.session import fresh_folder
 from mailyard.sources import copies
 from mailyard.sources.raw import RawInputs
@@ -216,7 +216,16 @@ def address_first_touch_gaps(spark: SparkSession, root: str) -> DataFrame:
     return facts.first_touch_gaps(w.fact_replies, w.fact_sends)
 
 
-# Incremental reply loads.
+# Incremental loads.
+
+
+def load_sends_incremental(spark: SparkSession, root: str, state: str | None = None, full_refresh: bool = False) -> DataFrame:
+    """What each landing date changed in the sends fact, kept as a table and brought up to date run by run.
+
+    ``state`` is the folder that keeps the fact between calls; a call takes in only the dates
+    that landed since the last one. ``full_refresh`` builds the fact again from every line.
+    """
+    return catch_up_sends(spark, RawInputs.from_folder(spark, root), state or fresh_folder(spark, "sends-by-day"), full_refresh).changes()
 
 
 def _replies_before(w: Warehouse, cutoff: dt.datetime) -> DataFrame:
@@ -475,10 +484,10 @@ def daily_build(spark: SparkSession, root: str, state: str | None = None, full_r
     """The daily build, from raw files to the check report.
 
     ``state`` is the folder kept between days: landed raw copies, of which a run adds
-    the new ones and from which it builds, the lead history (advanced by the copies landed since the last run) and the incrementally
-    loaded replies fact. Dimensions, the sends fact and the marts are rebuilt in
-    a fresh build folder each run. Without ``state`` a new one is made, so the
-    run is a first run. ``full_refresh`` rebuilds the replies fact from every line, to
+    the new ones and from which it builds, the lead history (advanced by the copies landed since the last run) and both
+    facts, of which only the rows that something new can affect are worked out again. Dimensions
+    and marts are rebuilt in a fresh build folder each run. Without ``state`` a new one is made, so the
+    run is a first run. ``full_refresh`` rebuilds both facts from every line, to
     recover messages that landed after their window. Returns the check report, with the number of log lines
     each staging job quarantined.
     """
@@ -487,6 +496,7 @@ def daily_build(spark: SparkSession, root: str, state: str | None = None, full_r
         spark,
         RawInputs.from_folder(spark, root).landed_under(os.path.join(state, "landed")),
         history_folder=os.path.join(state, "history"),
+        sends_folder=os.path.join(state, "fact_sends"),
         replies_folder=os.path.join(state, "fact_replies"),
         lookback_days=LOOKBACK_DAYS,
         full_refresh=full_refresh,

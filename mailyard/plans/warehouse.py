@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from mailyard.operators import facts, history, incremental, marts, staging
 from mailyard.functions.columns import wall_clock
+from mailyard.operators.sends_upkeep import SendsFact
 from mailyard.session import fresh_folder, read_if_present
 from mailyard.sources import copies
 from mailyard.sources.raw import RawInputs, input_state
@@ -101,6 +102,39 @@ def advance_history(
     return versions("open", "closed")
 
 
+def catch_up_sends(spark: SparkSession, raw: RawInputs, folder: str, full_refresh: bool = False) -> SendsFact:
+    """Bring the sends fact under ``folder`` up to the newest landing, each date seeing only what had landed by its end.
+
+    Dates between two copies share the listings that addresses belong to, so they are taken
+    in together, and only a date with a new copy starts another run. The lead history is
+    advanced copy by copy beside the fact.
+    """
+    fact = SendsFact(spark, os.path.join(folder, "sends"))
+    done = {d.run_date for r in fact.log for d in r.dates}
+    copy_dates = set(copies.landing_dates(raw.listing_files, raw.mailbox_status_files))
+    runs: list[list[dt.date]] = []
+    for date in copies.landing_dates(raw.listing_files, raw.mailbox_status_files, raw.send_lines):
+        if date in done:
+            continue
+        if not runs or date in copy_dates:
+            runs.append([])
+        runs[-1].append(date)
+    if full_refresh and not runs:
+        runs = [[max(done)]]
+    for dates in runs:
+        seen = raw.as_of(dt.datetime.combine(dates[-1], dt.time.max))
+        copied_at = copies.latest_landed_at(seen.listing_files), copies.latest_landed_at(seen.mailbox_status_files)
+        leads = staging.stage_leads(copies.copy_at(seen.listing_files, copied_at[0]))
+        status = staging.stage_lead_status(copies.copy_at(seen.mailbox_status_files, copied_at[1]))
+        if copied_at[0] is None:
+            versions = history.empty_history(leads.withColumn("status", F.lit("none")))
+        else:
+            versions = advance_history(spark, seen.listing_files, seen.mailbox_status_files, os.path.join(folder, "history"), backfill=False)
+        refresh = full_refresh and dates is runs[-1]
+        fact = fact.advance(seen.send_lines, dates, raw.message_types, status, leads, history.dim_lead(versions), copied_at, refresh)
+    return fact
+
+
 class Warehouse:
     """All relations of one build over one set of raw inputs."""
 
@@ -114,14 +148,16 @@ class Warehouse:
         lookback_days: int = 14,
         full_refresh: bool = False,
         publish: bool = True,
+        sends_folder: str | None = None,
     ):
-        """``history_folder`` and ``replies_folder`` name state kept between daily runs.
+        """``history_folder``, ``sends_folder`` and ``replies_folder`` name state kept between daily runs.
 
         With a history folder the lead history is advanced copy by copy from its
         stored state; without, it is replayed from every copy in one pass. With a
+        sends folder only sends that something new can affect are worked out again. With a
         replies folder the replies fact is loaded incrementally with the lookback;
-        without, it is rebuilt in full. ``full_refresh`` replaces the stored replies
-        fact by one built from every line, which later loads continue from. Staged
+        without, it is rebuilt in full. ``full_refresh`` replaces both stored
+        facts by ones built from every line, which later loads continue from. Staged
         relations become temporary views only if ``publish`` is set.
         """
         self.spark = spark
@@ -129,6 +165,7 @@ class Warehouse:
         self.folder = folder or fresh_folder(spark, "build")
         self.history_folder = history_folder
         self.replies_folder = replies_folder
+        self.sends_folder = sends_folder
         self.lookback_days = lookback_days
         self.full_refresh = full_refresh
         self.publish = publish
@@ -240,8 +277,22 @@ class Warehouse:
 
     @property
     def fact_sends(self) -> DataFrame:
+        if self.sends_folder:
+            with self._lock:
+                if "fact_sends" not in self._tables:
+                    self._tables["fact_sends"] = self._advance_sends()
+                return self._tables["fact_sends"]
         return self._stored("fact_sends", lambda: facts.fact_sends_from_resolved(self.resolved_sends, self.dim_lead))
 
+    def _advance_sends(self) -> DataFrame:
+        raw = self.raw
+        copied_at = copies.latest_landed_at(raw.listing_files), copies.latest_landed_at(raw.mailbox_status_files)
+        dates = copies.landing_dates(raw.listing_files, raw.mailbox_status_files, raw.send_lines)
+        fact = SendsFact(self.spark, self.sends_folder)
+        return fact.advance(
+            raw.send_lines, dates, self.message_types, self.stg_lead_status, self.stg_leads, self.dim_lead, copied_at, self.full_refresh
+        ).fact()
+
     @property
     def replies_keyed(self) -> DataFrame:
         return self._stored("replies_keyed", lambda: facts.replies_by_key(self.stg_replies))

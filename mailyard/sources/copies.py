@@ -7,6 +7,7 @@ newest copy; the landing job keeps one copy per calendar day, the latest of that
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ def copy_times(df: DataFrame, as_of: dt.datetime | None = None) -> list[dt.datet
     return [r[0] for r in times.orderBy("landed_at").collect()]
 
 
+def landing_dates(*tables: DataFrame) -> list[dt.date]:
+    """The days on which anything landed in any of the tables, oldest first (one for each day, so a short list)."""
+    days = [df.select(F.to_date("landed_at").alias("day")).distinct() for df in tables]
+    return sorted(r.day for r in reduce(DataFrame.union, days).distinct().collect())
+
+
 def latest_landed_at(df: DataFrame, as_of: dt.datetime | None = None) -> dt.datetime | None:
     """The newest ``landed_at`` (not after ``as_of`` when given), or None."""
     if as_of is not None:
