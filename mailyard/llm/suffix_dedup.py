@@ -31,20 +31,22 @@ _RUN = np.dtype([("doc", np.int64), ("at", np.int64), ("windows", np.int64)])
 
 def _eight(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each place as one number."""
-    n = len(text) - 7
-    out = np.empty(n, np.uint64)
-    for k in range(min(8, n)):
-        whole = text[k : k + (n - k + 7) // 8 * 8]
-        out[k::8] = whole[: len(whole) // 8 * 8].view(np.uint64)[: len(out[k::8])]
+    return np.ndarray((len(text) - 7,), "<u8", text, strides=(1,)).astype(np.uint64)
+
+
+def _gram_hashes(text: np.ndarray) -> np.ndarray:
+    """The hash of the ``GRAM`` bytes from each place, worked out in pieces that fit a processor's cache."""
+    out = np.empty(len(text) - GRAM + 1, np.uint32)
+    for a in range(0, len(out), 1 << 14):
+        words = _eight(text[a : a + (1 << 14) + GRAM - 1])
+        h = words[: 8 - GRAM] * np.uint64(0x9E3779B97F4A7C15) + (words[GRAM - 8 :] ^ np.uint64(0x5851F42D4C957F2D)) * np.uint64(0xC2B2AE3D27D4EB4F)
+        out[a : a + len(h)] = ((h ^ (h >> np.uint64(29))) * np.uint64(0x165667B19E3779F9)) >> np.uint64(32)
     return out
 
 
 def _smallest_hashes(text: np.ndarray) -> np.ndarray:
     """For each window of ``LENGTH`` bytes, the smallest hash of its ``GRAM``-byte substrings."""
-    words = _eight(text)
-    shift = GRAM - 8
-    h = words[:-shift] * np.uint64(0x9E3779B97F4A7C15) + (words[shift:] ^ np.uint64(0x5851F42D4C957F2D)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    least = (((h ^ (h >> np.uint64(29))) * np.uint64(0x165667B19E3779F9)) >> np.uint64(32)).astype(np.uint32)
+    least = _gram_hashes(text)
     reach, wanted = 1, LENGTH - GRAM + 1
     while reach < wanted:
         step = min(reach, wanted - reach)
@@ -135,6 +137,17 @@ def _deal(parts: int):
     return deal
 
 
+def _shared_runs(text: np.ndarray, begins: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """The runs whose smallest hash a run of another document has too; no window of the others has an equal elsewhere."""
+    edges = np.stack([begins, begins + LENGTH - GRAM + 1], axis=1).ravel()
+    least = np.minimum.reduceat(_gram_hashes(text), edges)[::2]
+    order = np.argsort(least)
+    heads = np.flatnonzero(np.concatenate([[True], np.diff(least[order]) != 0]))
+    docs = docs[order]
+    many = np.minimum.reduceat(docs, heads) != np.maximum.reduceat(docs, heads)
+    return np.sort(order[np.repeat(many, np.diff(np.append(heads, len(order))))])
+
+
 def _with_partner(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The windows that agree with another one in a hash of some of their bytes; the rest can't have an equal."""
     bits = np.uint64(max(1, int(len(at)).bit_length()))
@@ -162,6 +175,10 @@ def _mark(group: pa.Table) -> pa.Table:
     text = np.frombuffer(b"".join(zstandard.ZstdDecompressor().decompress(x) for x in group["text"].to_pylist()) + bytes(LENGTH + 8), np.uint8)
     lengths = every["windows"] + LENGTH - 1
     begins = np.cumsum(lengths) - lengths
+    shared = _shared_runs(text, begins, every["doc"])
+    if not len(shared):
+        return _spans(*(np.zeros(0, np.int64),) * 3)
+    every, begins = every[shared], begins[shared]
     windows = every["windows"]
     first = np.cumsum(windows) - windows
     number = np.repeat(np.arange(len(every), dtype=np.int32), windows)

@@ -7,7 +7,7 @@ import numpy as np
 
 def _eight_bytes(text: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The eight bytes from each place as one number that sorts like them."""
-    return np.lib.stride_tricks.sliding_window_view(text, 8)[at].view(">u8").ravel().astype(np.uint64)
+    return np.ndarray((len(text) - 7,), ">u8", text, strides=(1,))[at].astype(np.uint64)
 
 
 def _changes(keys: np.ndarray) -> np.ndarray:
