@@ -82,6 +82,13 @@ def resolve_addresses(addresses: DataFrame, staged_status: DataFrame, staged_lea
     )
 
 
+def address_listings(staged_status: DataFrame, staged_leads: DataFrame) -> DataFrame:
+    """The listing that each known address resolves to, as (address, slug)."""
+    every = staged_status.select(F.col("contact_email").alias("address")).union(staged_leads.select("contact_email"))
+    known = every.filter(F.col("address").isNotNull()).distinct()
+    return resolve_addresses(known, staged_status, staged_leads).select("address", "slug")
+
+
 def mailed_addresses(staged_sends: DataFrame) -> DataFrame:
     return staged_sends.filter(F.col("address").isNotNull()).select("address").distinct()
 

@@ -125,8 +125,7 @@ class SendsFact:
         """The listing of every address, and the addresses that have another one than before; None if no copy is new."""
         if self.last is not None and not full_refresh and copied_at == (self.last.listings, self.last.statuses):
             return self.spark.read.parquet(self._at("addresses", self.last.addresses)), None
-        every = staged_status.select(F.col("contact_email").alias("address")).union(staged_leads.select("contact_email")).filter(F.col("address").isNotNull())
-        facts.resolve_addresses(every.distinct(), staged_status, staged_leads).select("address", "slug").write.mode("overwrite").parquet(self._at("addresses", run))
+        facts.address_listings(staged_status, staged_leads).write.mode("overwrite").parquet(self._at("addresses", run))
         now = self.spark.read.parquet(self._at("addresses", run))
         if self.last is None:
             return now, now.select("address")
