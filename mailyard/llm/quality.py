@@ -1,11 +1,12 @@
 """Quality rules for documents: simple counts, and perplexity bands per language.
 
-Spark counts the character n-grams of every text. From the counts comes one modified
-Kneser-Ney model, held in sorted arrays of n-gram codes that a binary search reads.
-Characters fall into 64 classes, so the model has at most 64**4 n-grams (200 MB)
-however large the corpus is, and can be sent to every executor. Each document's mean
-surprise is compared with those of its language: far above is gibberish, far below is
-text that repeats a narrow pattern.
+Spark counts every run of six bytes, which spans the end of one word and the start of the
+next, with the number of documents that have it. A modified Kneser-Ney model of the runs
+found in two or more documents gives each run its log probability. Only such shared runs
+count as known, or a page of noise would explain itself. The results are stored in the
+shared folder as sorted arrays that grow with the corpus. Tasks read them array by array and never hold them
+whole. Each document's mean surprise is compared with those of its language: far above is
+gibberish, far below is text that repeats a narrow pattern.
 """
 
 from __future__ import annotations
@@ -19,75 +20,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mailyard.llm.storage import stored
+from mailyard.llm.storage import shared_table, stored
 from mailyard.llm.text_arrays import NOT_SPACE, byte_table, covered, per_row, span_hashes, text_blocks, window_hashes, with_columns, word_spans
+from mailyard.session import fresh_folder
 
-ORDER, CLASS_BITS = 4, 6
+ORDER, LOWEST = 6, 4
+#: Bytes of text whose n-grams are looked up together; a longer text is looked up by itself.
+LOOKUP_BYTES = 4 << 20
+_GROUP_GRAMS = 1_000_000
 SYMBOLS = byte_table(b"#*$%&|<>")
 _START_OF_CHAR = ~byte_table(range(0x80, 0xC0))
 
 
-def _classes() -> np.ndarray:
-    """The class of each byte: letters by letter, capitals, digits and rare bytes together, common marks by themselves."""
-    marks = b" \n.,!?'\"-():;/#*$%&|<>"
-    table = np.full(256, 26 + len(marks) + 2, np.uint32)
-    table[list(range(ord("a"), ord("z") + 1))] = np.arange(26)
-    table[list(marks)] = 26 + np.arange(len(marks))
-    table[list(range(ord("A"), ord("Z") + 1))] = 26 + len(marks)
-    table[list(range(ord("0"), ord("9") + 1))] = 26 + len(marks) + 1
-    high = 26 + len(marks) + 3
-    table[128:] = high + np.arange(128) % ((1 << CLASS_BITS) - high)
-    return table
-
-
-CLASSES = _classes()
+def _low(codes: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` bytes of each code."""
+    return codes & np.int64((1 << 8 * order) - 1)
 
 
 def gram_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The code of each n-gram that lies within one row, and each row's first n-gram."""
-    symbols = CLASSES[data]
+    """Each n-gram that lies within one row, its bytes read as one number, and each row's first n-gram."""
     n = max(0, len(data) - ORDER + 1)
-    codes = np.zeros(n, np.uint32)
+    codes = np.zeros(n, np.int64)
     for k in range(ORDER):
-        codes = (codes << np.uint32(CLASS_BITS)) | symbols[k : k + n]
-    whole = np.ones(len(data), bool)
-    for k in range(1, ORDER):
-        ends = offsets[1:] - k
-        whole[ends[ends >= 0]] = False
-    for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-        if b - a < ORDER:
-            whole[a:b] = False
-    return codes[whole[:n]], np.concatenate([[0], np.cumsum(per_row(whole, offsets))])
+        codes <<= 8
+        codes |= data[k : k + n]
+    counts = np.maximum(np.diff(offsets) - ORDER + 1, 0)
+    crossing = np.zeros(len(data) + 1, np.int32)
+    np.add.at(crossing, offsets[:-1] + counts, 1)
+    np.add.at(crossing, offsets[1:], -1)
+    return codes[np.cumsum(crossing)[:n] == 0], np.concatenate([[0], np.cumsum(counts)])
 
 
 class KneserNey:
     """An interpolated modified Kneser-Ney model of n-gram codes.
 
-    ``levels`` holds, from the highest order down to 1: sorted codes, the log
+    ``levels`` holds, from the highest order down to ``LOWEST``: sorted codes, the log
     probability of each, sorted context codes and the log weight each gives to the
-    next lower order.
+    next lower order. Below the last order all bytes are equally likely.
     """
 
     def __init__(self, codes: np.ndarray, counts: np.ndarray):
         tables = [(codes, counts.astype(np.float64))]
-        for order in range(ORDER - 1, 0, -1):
-            longer = tables[-1][0]
-            kinds, preceding = np.unique(longer & np.uint32((1 << CLASS_BITS * order) - 1), return_counts=True)
+        for order in range(ORDER - 1, LOWEST - 1, -1):
+            kinds, preceding = np.unique(_low(tables[-1][0], order), return_counts=True)
             tables.append((kinds, preceding.astype(np.float64)))
-        self.levels, lower = [], None
-        for keys, c in reversed(tables):
-            contexts, inverse = np.unique(keys >> np.uint32(CLASS_BITS), return_inverse=True)
+        self.levels = []
+        for order, (keys, c) in zip(range(LOWEST, ORDER + 1), reversed(tables), strict=True):
+            contexts, inverse = np.unique(keys >> 8, return_inverse=True)
             discount = self._discounts(c)[np.minimum(c, 3).astype(int)]
             total = np.bincount(inverse, c, len(contexts))
             weight = np.bincount(inverse, discount, len(contexts)) / total
-            if lower is None:
-                below = np.full(len(keys), 1 / (1 << CLASS_BITS))
-            else:
-                suffix = keys & np.uint32((1 << CLASS_BITS * len(self.levels)) - 1)
-                below = np.exp(self.levels[0][1][np.searchsorted(self.levels[0][0], suffix)])
+            below = np.full(len(keys), 1 / 256)
+            if self.levels:
+                below = np.exp(self.levels[0][1][np.searchsorted(self.levels[0][0], _low(keys, order - 1))])
             p = (c - discount) / total[inverse] + weight[inverse] * below
-            self.levels.insert(0, (keys, np.log(p).astype(np.float32), contexts, np.log(np.maximum(weight, 1e-12)).astype(np.float32)))
-            lower = p
+            self.levels.insert(0, (keys, np.log(p), contexts, np.log(np.maximum(weight, 1e-12))))
 
     @staticmethod
     def _discounts(c: np.ndarray) -> np.ndarray:
@@ -99,38 +86,75 @@ class KneserNey:
         return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.95, 1.95, 2.95])
 
     def log_probability(self, codes: np.ndarray) -> np.ndarray:
-        """Of each n-gram's last character after the ones before it."""
-        out = np.zeros(len(codes), np.float32)
+        """Of each n-gram's last byte after the ones before it."""
+        out = np.zeros(len(codes))
         left, now = np.arange(len(codes)), codes
-        for order, (keys, logs, contexts, weights) in zip(range(ORDER, 0, -1), self.levels, strict=True):
-            at = np.minimum(np.searchsorted(keys, now), len(keys) - 1)
-            seen = keys[at] == now
+        for order, (keys, logs, contexts, weights) in zip(range(ORDER, LOWEST - 1, -1), self.levels, strict=True):
+            at, seen = _found(keys, now)
             out[left[seen]] += logs[at[seen]]
             left, now = left[~seen], now[~seen]
-            if not len(left):
-                return out
-            before = now >> np.uint32(CLASS_BITS)
-            at = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
-            out[left] += np.where(contexts[at] == before, weights[at], 0)
-            now = now & np.uint32((1 << CLASS_BITS * (order - 1)) - 1)
-        out[left] -= CLASS_BITS * np.log(2)
+            at, seen = _found(contexts, now >> 8)
+            out[left[seen]] += weights[at[seen]]
+            now = _low(now, order - 1)
+        out[left] -= np.log(256)
         return out
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, data, offsets in text_blocks(batches):
-        codes, n = np.unique(gram_codes(data, offsets)[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.array(n)], names=["code", "n"])
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number would stand among the sorted keys, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
-def train_perplexity_model(documents: DataFrame) -> KneserNey | None:
-    """The model of all texts, or None if none has ``ORDER`` bytes."""
-    counts = documents.select("text").mapInArrow(_count_grams, "code int, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    if not counts.num_rows:
-        return None
-    codes, n = counts["code"].to_numpy().astype(np.uint32), counts["n"].to_numpy()
-    order = np.argsort(codes)
-    return KneserNey(codes[order], n[order])
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, data, offsets in text_blocks(batches, size=LOOKUP_BYTES):
+        codes, begins = gram_codes(data, offsets)
+        # Six bytes of n-gram and two of row number fill one number, so one sort gives both counts.
+        rows = np.repeat(np.arange(len(begins) - 1, dtype=np.uint64) & np.uint64(0xFFFF), np.diff(begins))
+        both = np.sort((codes.astype(np.uint64) << np.uint64(16)) | rows)
+        codes = (both >> np.uint64(16)).astype(np.int64)
+        first = np.flatnonzero(np.diff(codes, prepend=-1))
+        another = np.concatenate([[1], both[1:] != both[:-1]])[: len(both)]
+        n_docs = np.add.reduceat(another, first) if len(first) else first
+        yield pa.RecordBatch.from_arrays([pa.array(codes[first]), pa.array(np.diff(first, append=len(codes))), pa.array(n_docs, pa.int64())], names=["gram", "n", "n_docs"])
+
+
+def _gram_scores(group: pa.Table) -> pa.Table:
+    group = group.sort_by("gram")
+    codes, shared = group["gram"].to_numpy(), group["n_docs"].to_numpy() > 1
+    scores = KneserNey(codes[shared], group["n"].to_numpy()[shared]).log_probability(codes)
+    return pa.table({"gram": codes, "score": scores.astype(np.float32)})
+
+
+def store_perplexity_model(documents: DataFrame) -> str:
+    """The folder that holds the log probability of every n-gram of the texts, in sorted files.
+
+    All that an n-gram's probability depends on shares its third to fifth byte, so the
+    model is worked out in groups of these. One such key has at most 256**3 n-grams.
+    """
+    spark = documents.sparkSession
+    counts = documents.select("text").mapInArrow(_count_grams, "gram bigint, n bigint, n_docs bigint")
+    counts = stored(counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")), "gram-counts")
+    groups = 8 + counts.count() // _GROUP_GRAMS
+    middle = F.shiftright("gram", 8).bitwiseAND(0xFFFFFF)
+    scores = counts.groupBy(F.pmod(F.xxhash64(middle), F.lit(groups)).alias("part")).applyInArrow(_gram_scores, "gram bigint, score float")
+    path = fresh_folder(spark, "perplexity-model")
+    scores.write.parquet(path)
+    return path
+
+
+def _look_up(model: str, codes: np.ndarray) -> np.ndarray:
+    """The stored log probability of each n-gram, read from one sorted array after another."""
+    kinds, places = np.unique(codes, return_inverse=True)
+    scores = np.zeros(len(kinds), np.float32)
+    if len(kinds):
+        for part in shared_table(model).to_batches(batch_size=_GROUP_GRAMS):
+            grams = part.column("gram").to_numpy()
+            at, here = _found(kinds, grams)
+            scores[at[here]] = part.column("score").to_numpy()[here]
+    return scores[places]
 
 
 def _repeat_flags(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -161,15 +185,14 @@ def _repeated_lines(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -
     return np.bincount(row, minlength=len(offsets) - 1) - np.bincount(row[kept], minlength=len(offsets) - 1)
 
 
-def _measure(model, schema: StructType):
+def _measure(model: str, schema: StructType):
     arrow = to_arrow_schema(schema)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = model.value
-        for rows, data, offsets in text_blocks(batches):
+        for rows, data, offsets in text_blocks(batches, size=LOOKUP_BYTES):
             starts, ends, first = word_spans(data, offsets, NOT_SPACE)
             codes, begins = gram_codes(data, offsets)
-            sums = np.concatenate([[0.0], np.cumsum(scorer.log_probability(codes), dtype=np.float64)]) if len(codes) else np.zeros(1)
+            sums = np.concatenate([[0.0], np.cumsum(_look_up(model, codes), dtype=np.float64)])
             n = np.diff(begins)
             surprise = np.where(n > 0, -(sums[begins[1:]] - sums[begins[:-1]]) / np.maximum(n, 1), np.nan)
             yield with_columns(
@@ -185,17 +208,18 @@ def _measure(model, schema: StructType):
     return measure
 
 
-def quality_verdicts(documents: DataFrame, spread: float = 4.0, least_band: float = 0.05, min_words: int = 50) -> DataFrame:
+def quality_verdicts(documents: DataFrame, spread: float = 20.0, least_band: float = 0.5, min_words: int = 50) -> DataFrame:
     """One row per document: doc_id, lang, word and line counts, surprise, base_failed, kept.
 
     A document fails the base rules with fewer than ``min_words`` words, or when more than
     half of its words lie in three-word windows that it repeats. Of the others, those are
-    rejected whose mean surprise (log perplexity per character) lies more than ``spread``
-    interquartile ranges outside the quartiles of their language. The margin is at least
-    ``least_band``, and wider for short texts, whose mean varies more. Null languages form one group. Null texts are empty and fail.
+    rejected whose mean surprise (log perplexity per byte) lies more than ``spread``
+    interquartile ranges outside the quartiles of their language. The quartiles of running
+    prose lie close together, so the margin is wide enough for clean texts with tables,
+    keys or addresses. It is at least ``least_band``, and wider for short texts, whose mean
+    varies more. Null languages form one group. Null and empty texts have no words and fail.
     """
-    spark = documents.sparkSession
-    model = spark.sparkContext.broadcast(train_perplexity_model(documents))
+    model = store_perplexity_model(documents)
     schema = StructType.fromDDL(
         "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, surprise double"
     )

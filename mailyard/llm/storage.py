@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from mailyard.session import fresh_folder
@@ -16,3 +20,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def shared_table(path: str) -> ds.Dataset:
+    """A Parquet table in the shared folder, for code inside a task that reads it piece by piece."""
+    address = re.sub("^s3[an]:", "s3:", re.sub("^file:/*", "/", path))
+    system, inner = fs.FileSystem.from_uri(address)
+    return ds.dataset(inner, filesystem=system, format="parquet")

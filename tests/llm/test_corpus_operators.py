@@ -237,17 +237,33 @@ def test_languages_are_told_apart(spark):
 
 
 def test_perplexity_is_a_distribution_and_rejects_gibberish(spark):
-    codes = np.unique(np.random.default_rng(1).integers(0, 2**24, 5000)).astype(np.uint32)
+    codes = np.unique(np.random.default_rng(1).integers(0, 256**6, 5000))
     model = quality.KneserNey(codes, np.random.default_rng(2).integers(1, 9, len(codes)))
-    for context in (int(codes[0]) >> 6, 12345):
-        all_next = (np.uint32(context) << np.uint32(6)) | np.arange(64, dtype=np.uint32)
-        assert abs(np.exp(model.log_probability(all_next).astype(float)).sum() - 1) < 1e-3
+    for context in (int(codes[0]) >> 8, 12345):
+        assert abs(np.exp(model.log_probability((context << 8) + np.arange(256))).sum() - 1) < 1e-6
     rng = np.random.default_rng(4)
     gibberish = " ".join("".join(chr(97 + c) for c in rng.integers(0, 26, 7)) for _ in range(300))
     df = spark.createDataFrame([(k, prose(k, 300), "en") for k in range(100)] + [(100, gibberish, "en")], "doc_id bigint, text string, lang string")
     assert {r.doc_id for r in quality.quality_verdicts(df).collect() if not r.kept} == {100}
 
 
+def test_stored_scores_equal_one_model_of_all_texts(spark):
+    texts = [None, "", "short", *(prose(k, 80) for k in range(30)), "né à Zoë " * 9, prose(3, 80)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    grams = [[int.from_bytes(b[k : k + 6]) for k in range(len(b) - 5)] for b in ((t or "").encode() for t in texts)]
+    n, n_docs = Counter(g for one in grams for g in one), Counter(g for one in grams for g in set(one))
+    codes = np.array(sorted(n))
+    shared = np.array([g for g in codes if n_docs[g] > 1])
+    stored = {r.gram: r.score for r in spark.read.parquet(quality.store_perplexity_model(df)).collect()}
+    assert sorted(stored) == codes.tolist()
+    # Discounts come from each group's own counts, so single scores differ a little from those of one large model.
+    whole = quality.KneserNey(shared, np.array([n[g] for g in shared])).log_probability(codes)
+    assert np.abs(np.array([stored[g] for g in codes]) - whole).mean() < 0.3
+    model = quality.store_perplexity_model(df)
+    assert np.allclose(quality._look_up(model, codes[::-1]), [stored[g] for g in codes[::-1]])
+    assert len(quality._look_up(model, codes[:0])) == 0
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, documents, nothing, tmp_path):
     spark.createDataFrame([(1, BASE[100:200])], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     for name, stage in corpus_pipeline.STAGES:
