@@ -20,6 +20,7 @@ from mailyard.session import fresh_folder, read_if_present, stored_once
 
 EPOCH = dt.date(1970, 1, 1)
 PARTITION_COLUMN = "received_month"
+MERGE_NOTE = "merged string, partition_col string"
 
 
 def window_start(target: DataFrame, date_col: str, lookback_days: int) -> DataFrame:
@@ -78,9 +79,10 @@ def merge_by_keys(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     partitions are first written to a fresh folder, because a Parquet table cannot
     be overwritten while it is being read; dynamic partition overwrite then
     replaces exactly those partitions. A key must never change partition. The
-    first merge into a missing table creates it. A merge that fails between the
-    two writes is recovered by rebuilding the table (a full refresh).
+    first merge into a missing table creates it. A merge that stops while it replaces
+    partitions is completed by the next one (see ``finish_merge``).
     """
+    finish_merge(spark, path)
     batch = stored_once(batch, "merge-batch")
     current = read_if_present(spark, path)
     if current is None:
@@ -91,10 +93,32 @@ def merge_by_keys(spark: SparkSession, path: str, batch: DataFrame, keys: list[s
     merged = upsert_by_keys(affected, batch.select(*current.columns), keys)
     staging_path = fresh_folder(spark, "merge")
     merged.write.mode("overwrite").parquet(staging_path)
-    _write_partitions(spark.read.parquet(staging_path), path, partition_col, dynamic=True)
+    _note_merge(spark, path, staging_path, partition_col)
+    finish_merge(spark, path)
     return spark.read.parquet(path)
 
 
+def _note_merge(spark: SparkSession, path: str, merged: str | None, partition_col: str | None) -> None:
+    row = spark.createDataFrame([(merged, partition_col)], MERGE_NOTE)
+    row.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}_merge")
+
+
+def finish_merge(spark: SparkSession, path: str) -> None:
+    """Replace the partitions that a merge into the table at ``path`` has ready, if there are any.
+
+    A note beside the table names the merged partitions from the moment they are complete
+    until the table has them. Replacing them twice gives the same table, so a run that
+    finds such a note after a stop repeats the step. Call this before reading a table that
+    merges write to. If a stop damages the note itself, the table is whole: the note is
+    only written before the first partition is replaced or after the last.
+    """
+    note = read_if_present(spark, f"{path.rstrip('/')}_merge", MERGE_NOTE)
+    ready = note.where("merged is not null").first() if note is not None else None
+    if ready:
+        _write_partitions(spark.read.parquet(ready.merged), path, ready.partition_col, dynamic=True)
+        _note_merge(spark, path, None, None)
+
+
 def _write_partitions(df: DataFrame, path: str, partition_col: str, dynamic: bool) -> None:
     mode = "dynamic" if dynamic else "static"
     (
@@ -130,6 +154,7 @@ def load_replies(
     finished run changes nothing, since the window's rows are replaced by the same
     rows.
     """
+    finish_merge(spark, path)
     current = None if full_refresh else read_if_present(spark, path)
     if current is None:
         write_partitioned(with_partition(fact_replies(staged_replies, fact_sends_df)), path, dynamic=False)
@@ -149,6 +174,7 @@ def catch_up_replies(
     ``staged_replies`` and the raw lines in ``landed`` carry ``landed_at``.
     """
     table, runs = os.path.join(folder, "fact_replies"), os.path.join(folder, "runs")
+    finish_merge(spark, table)
     done = read_if_present(spark, runs)
     last = None if done is None else done.agg(F.max("run_date")).first()[0]
     dates = landed.select(F.to_date("landed_at").alias("run_date")).distinct()

@@ -278,3 +278,28 @@ def compare_fingerprints(before: DataFrame, after: DataFrame) -> DataFrame:
         & (F.col("_hb") == F.col("_ha"))
     )
     return j.select("relation", "rows_before", "rows_after", F.coalesce(same, F.lit(False)).alias("identical"))
+
+
+def changed_rows(before: DataFrame, after: DataFrame, relation: str, key: str) -> DataFrame:
+    """Rows of a relation that only one of two builds has, or whose values differ, by its unique key.
+
+    Columns: relation, row_key (as text), change (added, removed or changed) and
+    changed_columns, in code-point order. Two nulls are equal; null and empty text are not.
+    """
+    b = before.select(F.col(key).alias("_key_before"), F.struct(*before.columns).alias("_before"))
+    a = after.select(F.col(key).alias("_key_after"), F.struct(*after.columns).alias("_after"))
+    both = b.join(a, F.col("_key_before").eqNullSafe(F.col("_key_after")), "full_outer")
+    differing = [F.when(~F.col("_before")[c].eqNullSafe(F.col("_after")[c]), F.lit(c)) for c in sorted(set(before.columns) & set(after.columns))]
+    change = F.when(F.col("_before").isNull(), "added").when(F.col("_after").isNull(), "removed").otherwise("changed")
+    columns = F.when(F.col("_before").isNull() | F.col("_after").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differing)))
+    return both.select(
+        F.lit(relation).alias("relation"),
+        F.coalesce("_key_before", "_key_after").cast("string").alias("row_key"),
+        change.alias("change"),
+        columns.alias("changed_columns"),
+    ).where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+
+
+def changes_between(before: dict[str, DataFrame], after: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
+    """``changed_rows`` of every relation that ``keys`` names, with its key."""
+    return _union([changed_rows(before[name], after[name], name, key) for name, key in keys.items()])

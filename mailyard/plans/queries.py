@@ -23,6 +23,7 @@ from mailyard.sources.raw import RawInputs
 TIME_TRAVEL_AT = dt.datetime(2027, 1, 1)
 INCREMENTAL_CUTOFF = dt.datetime(2027, 3, 1)
 REPORTED_AT = dt.datetime(2027, 3, 1)
+COMPARED_AT = dt.datetime(2027, 9, 1)
 UPSERT_BATCH_FROM = dt.date(2027, 2, 1)
 LOOKBACK_DAYS = 14
 TODAY = dt.date(2028, 1, 1)
@@ -539,6 +540,29 @@ def rebuild_from_landed_copies(
     return Warehouse(spark, raw.as_of(as_of), publish=False).mart_weekly_funnel
 
 
+COMPARED_KEYS = {
+    "build_dim_lead": "lead_key",
+    "build_fact_sends": "send_id",
+    "build_fact_replies": "reply_id",
+    "weekly_funnel": "week_start",
+    "reply_rate_by_message_type": "message_type",
+    "ml_training_set": "slug",
+}
+
+
+def changed_rows_between_builds(
+    spark: SparkSession, root: str, before: dt.datetime = REPORTED_AT, after: dt.datetime = COMPARED_AT, landed: str | None = None
+) -> DataFrame:
+    """Every row that differs between the builds of two days, and in which columns.
+
+    For finding the cause when two fingerprints or two reported numbers disagree. Both
+    builds come from the landed copies, as in ``rebuild_from_landed_copies``.
+    """
+    raw = RawInputs.from_folder(spark, root).landed_under(landed or fresh_folder(spark, "landed"))
+    builds = [Warehouse(spark, raw.as_of(day), publish=False).relations() for day in (before, after)]
+    return quality.changes_between(*builds, COMPARED_KEYS)
+
+
 # Reply-propensity model.
 
 RAN_AT = dt.datetime(2027, 12, 31, 12, 0, 0)

@@ -273,6 +273,39 @@ def test_merge_by_keys_is_idempotent(spark):
     assert got == [(1, "a", 10), (2, "a", 21), (3, "b", 30), (4, "b", 40)]
 
 
+def test_next_merge_completes_one_that_stopped(spark, monkeypatch):
+    path = fresh_folder(spark, "test-merge")
+    merge = lambda text: incremental.merge_by_keys(spark, path, spark.sql(f"select * from values {text} as t(k, v, p)"), ["k"], "p")
+    merge("(1, 'a', 'x'), (2, 'b', 'x'), (3, 'c', 'y'), (4, 'd', 'z')")
+    write = incremental._write_partitions
+
+    def stop_halfway(df, path, partition_col, dynamic):
+        write(df.where("p = 'x'").limit(0).union(df.where("p = 'x' and k = 1")), path, partition_col, dynamic)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(incremental, "_write_partitions", stop_halfway)
+    with pytest.raises(RuntimeError):
+        merge("(1, 'new', 'x'), (3, 'new', 'y')")
+    assert spark.read.parquet(path).count() == 3
+    monkeypatch.setattr(incremental, "_write_partitions", write)
+    merge("(5, 'e', 'y')")
+    found = sorted((r.k, r.v, r.p) for r in spark.read.parquet(path).collect())
+    assert found == [(1, "new", "x"), (2, "b", "x"), (3, "new", "y"), (4, "d", "z"), (5, "e", "y")]
+
+
+def test_changed_rows_name_the_columns(spark):
+    table = lambda text: spark.sql(f"select * from values {text} as t(k, b, a)")
+    before = table("(date'2027-01-04', '', 1), (date'2027-01-11', null, 2), (date'2027-01-18', 'x', 3), (date'2027-01-25', null, null)")
+    after = table("(date'2027-01-04', null, 5), (date'2027-01-11', null, 2), (date'2027-02-01', 'x', 3), (date'2027-01-25', null, 0)")
+    found = lambda b, a: sorted(tuple(r) for r in quality.changed_rows(b, a, "r", "k").collect())
+    assert found(before, after) == [
+        ("r", "2027-01-04", "changed", ["a", "b"]), ("r", "2027-01-18", "removed", []), ("r", "2027-01-25", "changed", ["a"]), ("r", "2027-02-01", "added", []),
+    ]
+    swapped = {"added": "removed", "removed": "added", "changed": "changed"}
+    assert found(after, before) == [(r, k, swapped[c], names) for r, k, c, names in found(before, after)]
+    assert found(before, before) == []
+
+
 def test_fingerprint_laws(spark):
     a = spark.createDataFrame([("x", 1), ("y", None), ("", 2)], "s string, n int")
     fp = lambda df: quality.fingerprint(df, "r").first().content_hash
