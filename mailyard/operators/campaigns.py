@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailyard.functions.columns import count_where, normalised_address
+from mailyard.functions.columns import blank_to_null, count_where, half_up_ratio, normalised_address
 from mailyard.operators.marts import calendar_weeks
+from mailyard.operators.temporal import asof_on_or_before
 
 STATUS_ORDER = ["unsent", "queued", "sent", "bounced"]
 
@@ -107,3 +110,82 @@ def next_mailbox_status(staged_leads: DataFrame, staged_status: DataFrame, stage
     return worth.join(known, "_address", "left").join(logged, "_address", "left").select(
         "contact_email", "slug", name(F.col("_known")).alias("previous_status"), name(F.greatest("_known", "_logged", F.lit(1))).alias("status")
     )
+
+
+def follow_up_payoff(fact_sends: DataFrame, fact_replies: DataFrame) -> DataFrame:
+    """Human replies per campaign and touch, credited to the last delivered email before them.
+
+    The reply-rate mart credits first touches only. Here a reply counts for the latest
+    delivered send to its address on or before its day, whatever the campaign; of several
+    on that day, the one with the smallest ``send_id``. Replies without one count nowhere.
+    """
+    sent = F.struct("send_id", "campaign_id", "touch_number")
+    human = fact_replies.filter("is_human_reply").select("address", "received_on")
+    prompted = asof_on_or_before(human, fact_sends.filter("delivered"), "address", "received_on", "sent_on", sent).filter("match is not null")
+    # Replies are counted per send first, so a busy touch is spread over its sends.
+    replies = (
+        prompted.groupBy("match").count()
+        .groupBy(F.col("match.campaign_id").alias("_campaign"), F.col("match.touch_number").alias("_touch"))
+        .agg(F.sum("count").alias("_replies"), F.count("*").alias("_answered"))
+    )
+    touches = fact_sends.groupBy("campaign_id", "touch_number").agg(count_where(F.col("delivered")).alias("delivered"))
+    same = F.col("campaign_id").eqNullSafe(F.col("_campaign")) & F.col("touch_number").eqNullSafe(F.col("_touch"))
+    counted = touches.join(replies, same, "left").withColumn("answered", F.coalesce("_answered", F.lit(0)))
+    return counted.select(
+        "campaign_id", "touch_number", "delivered", F.coalesce("_replies", F.lit(0)).alias("human_replies"), "answered",
+        half_up_ratio("answered", "delivered").alias("answer_rate"),
+    )
+
+
+def reply_waiting_curve(fact_sends: DataFrame, fact_replies: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per campaign, the share of delivered first touches answered within so many days.
+
+    A Kaplan-Meier estimate: a send without an answer counts as waiting only up to its age
+    on ``as_of``, so recent sends don't lower the share. Days without an answer give no row.
+    """
+    sends = fact_sends.filter("delivered and touch_number = 1").filter(F.col("sent_on") <= F.lit(as_of))
+    answers = fact_replies.filter("is_human_reply and send_id is not null").filter(F.col("received_on") <= F.lit(as_of))
+    waits = sends.join(answers.groupBy("send_id").agg(F.min("days_to_reply").alias("_wait")), "send_id", "left")
+    days = F.coalesce("_wait", F.date_diff(F.lit(as_of), "sent_on")).cast("long")
+    # From here on there is one row per campaign and day.
+    ended = waits.groupBy("campaign_id", days.alias("days")).agg(F.count("*").alias("_ended"), F.count("_wait").alias("answered"))
+    longest_first = Window.partitionBy("campaign_id").orderBy(F.desc("days"))
+    shortest_first = Window.partitionBy("campaign_id").orderBy("days")
+    return (
+        ended.withColumn("waiting", F.sum("_ended").over(longest_first))
+        .filter("answered > 0")
+        .withColumn("share_answered", 1 - F.product(1 - F.col("answered") / F.col("waiting")).over(shortest_first))
+        .select("campaign_id", "days", "waiting", "answered", "share_answered")
+    )
+
+
+def outreach_by_publisher(dim_lead: DataFrame, fact_sends: DataFrame, fact_replies: DataFrame) -> DataFrame:
+    """Listings, mailboxes, first touches and human replies of each app publisher.
+
+    A listing belongs to the developer of its latest version, compared without case or
+    surrounding white space; listings without one form the null publisher. Listings that
+    have left the file still count for what was sent to them.
+    """
+    name = blank_to_null(F.lower(F.regexp_replace("_developer", r"(?U)^\s+|\s+$", "")))
+    leads = dim_lead.groupBy("slug").agg(
+        F.max_by("developer", "valid_from").alias("_developer"),
+        F.max("is_current").alias("_current"),
+        F.max(F.when(F.col("is_current"), F.col("contact_email"))).alias("_contact"),
+    )
+    sends = fact_sends.groupBy("slug", "address").agg(count_where(F.col("touch_number") == 1).alias("_touches"), F.max("sent_on").alias("_sent_on"))
+    replies = fact_replies.filter("is_human_reply and slug is not null").groupBy("slug").agg(F.count("*").alias("_replies"))
+    publishers = leads.select("slug", name.alias("publisher"))
+    parts = [
+        leads.select(name.alias("publisher"), F.col("_current").cast("long").alias("_listing"), "_contact"),
+        sends.join(publishers, "slug", "left").select("publisher", "address", "_touches", "_sent_on"),
+        replies.join(publishers, "slug", "left").select("publisher", "_replies"),
+    ]
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return (
+        parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+        .groupBy("publisher")
+        .agg(
+            total("_listing").alias("listings"), F.count_distinct("_contact").alias("addresses"), F.count_distinct("address").alias("addresses_mailed"),
+            total("_touches").alias("first_touches"), total("_replies").alias("human_replies"), F.max("_sent_on").alias("last_sent_on"),
+        )
+    )

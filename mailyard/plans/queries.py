@@ -27,6 +27,7 @@ COMPARED_AT = dt.datetime(2027, 9, 1)
 UPSERT_BATCH_FROM = dt.date(2027, 2, 1)
 LOOKBACK_DAYS = 14
 TODAY = dt.date(2028, 1, 1)
+CALENDAR_END = dt.date(2027, 12, 31)
 
 
 # Landed copies and staging.
@@ -383,6 +384,21 @@ def compare_campaigns(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.compare_campaigns(w.fact_sends, w.fact_replies)
 
 
+def follow_up_payoff(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse_for(spark, root)
+    return campaigns.follow_up_payoff(w.fact_sends, w.fact_replies)
+
+
+def reply_waiting_curve(spark: SparkSession, root: str, as_of: dt.date = CALENDAR_END) -> DataFrame:
+    w = warehouse_for(spark, root)
+    return campaigns.reply_waiting_curve(w.fact_sends, w.fact_replies, as_of)
+
+
+def outreach_by_publisher(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse_for(spark, root)
+    return campaigns.outreach_by_publisher(w.dim_lead, w.fact_sends, w.fact_replies)
+
+
 def weekly_funnel_revisions(spark: SparkSession, root: str) -> DataFrame:
     """How each week's counts filled up as log lines landed."""
     w = warehouse_for(spark, root)
