@@ -17,6 +17,9 @@ from mailyard.llm.storage import stored
 from mailyard.llm.suffix_dedup import without_repeats
 from mailyard.llm.word_bpe import encode_texts, read_tokenizer
 
+#: What the search for benchmark passages takes as a word: ASCII letters and digits, and all other characters.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Documents whose doc_id has a verdict to keep it; a null doc_id counts as one id."""
@@ -44,8 +47,12 @@ def repeated_passage_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a ten-word passage of the benchmark."""
-    found = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Drop documents that hold a ten-word passage of the benchmark.
+
+    Items of fewer words are left out: an answer such as "Yes." stands in any text.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = benchmark_matches(docs, items.where(F.regexp_count("text", F.lit(WORD)) >= 10))
     return found.where(F.size("hits") == 0).select(docs.columns)
 
 
