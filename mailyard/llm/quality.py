@@ -208,15 +208,15 @@ def _measure(model: str, schema: StructType):
     return measure
 
 
-def quality_verdicts(documents: DataFrame, spread: float = 20.0, least_band: float = 0.5, min_words: int = 50) -> DataFrame:
+def quality_verdicts(documents: DataFrame, spread: float = 4.0, least_band: float = 0.8, min_words: int = 50) -> DataFrame:
     """One row per document: doc_id, lang, word and line counts, surprise, base_failed, kept.
 
     A document fails the base rules with fewer than ``min_words`` words, or when more than
     half of its words lie in three-word windows that it repeats. Of the others, those are
     rejected whose mean surprise (log perplexity per byte) lies more than ``spread``
     interquartile ranges outside the quartiles of their language. The quartiles of running
-    prose lie close together, so the margin is wide enough for clean texts with tables,
-    keys or addresses. It is at least ``least_band``, and wider for short texts, whose mean
+    prose can lie very close together, so the margin is at least ``least_band``, which leaves
+    room for clean texts with tables, keys or addresses. It is wider for short texts, whose mean
     varies more. Null languages form one group. Null and empty texts have no words and fail.
     """
     model = store_perplexity_model(documents)

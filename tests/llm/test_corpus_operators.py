@@ -273,6 +273,13 @@ def test_every_stage_takes_odd_and_empty_tables(spark, documents, nothing, tmp_p
             assert name == "token ids" or out.columns == table.columns
 
 
+def test_pipeline_keeps_documents_that_only_share_a_short_answer(spark, tmp_path):
+    passage = "one two three four fünf six seven eight nine 10"
+    spark.createDataFrame([(1, "Yes."), (2, passage), (3, None)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "They said yes."), (2, f"It says: {passage}!"), (3, passage[:-3]), (4, None)], "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.decontamination_stage(spark, docs, str(tmp_path)).collect()) == [1, 3, 4]
+
+
 def test_base_counts_equal_a_plain_version(documents):
     odd = documents.unionByName(documents.limit(1).withColumn("text", quality.F.lit("a b c a b c\n\na b c a b c\n \nx # $\nx # $ %é")).withColumn("doc_id", quality.F.lit(-1).cast("long")))
     texts = {r.doc_id: r.text or "" for r in odd.collect()}
