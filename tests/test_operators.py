@@ -353,8 +353,7 @@ def test_half_up_ratio_is_exact(spark):
 
 
 def test_landing_keeps_the_last_copy_of_each_day_and_replaces_only_that_day(spark):
-    from mailyard.sources import copies
-    from mailyard.sources.raw import MAILBOX_STATUS_FILES_SCHEMA
+        from mailyard.sources.raw import MAILBOX_STATUS_FILES_SCHEMA
 
     rows = [
         (T(2026, 9, 7, 7, 15), " A@x.example", "1", "sent", "s1", "app", None),
@@ -451,3 +450,9 @@ def test_history_resumes_from_stored_runs(spark):
     assert Counter(tuple(r) for r in again.select(cols).collect()) == Counter(tuple(r) for r in bulk.select(cols).collect())
     # The first call backfills two copies as one run; the next applies the other two.
     assert spark.read.parquet(folder + "/versions").select("run").distinct().count() == 3
+
+
+def test_model_is_fitted_in_few_full_partitions(spark):
+    rows = spark.range(300).select(F.col("id").cast("string").alias("slug"), (F.col("id") % 2 == 0).alias("replied"), *[F.lit(1.0).alias(c) for c in ml.FEATURE_COLUMNS])
+    assert ml.training_rows(rows.repartition(50)).rdd.getNumPartitions() == 1
+    assert ml.in_full_partitions(rows, 10 * ml.ROWS_PER_PARTITION + 1).rdd.getNumPartitions() == 11
