@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailyard.functions.columns import pipe_key, wall_clock
+from mailyard.operators.key_filter import likely_matches
 from mailyard.operators.staging import STAGED_LEAD_COLUMNS
 from mailyard.session import stored_once
 
@@ -46,8 +47,11 @@ def leads_with_status(staged_leads: DataFrame, staged_status: DataFrame, extra_k
     of a mailbox that very many leads share can be split over tasks.
     """
     keys = (extra_keys or []) + ["contact_email"]
-    status = stored_once(status_by_address(staged_status, extra_keys), "status-by-address")
-    return staged_leads.join(status, keys, "left").withColumn("status", F.coalesce("status", F.lit("none")))
+    return with_status(staged_leads, stored_once(status_by_address(staged_status, extra_keys), "status-by-address"), keys)
+
+
+def with_status(leads: DataFrame, status: DataFrame, keys: list[str]) -> DataFrame:
+    return leads.join(status, keys, "left").withColumn("status", F.coalesce("status", F.lit("none")))
 
 
 def empty_history(source: DataFrame) -> DataFrame:
@@ -180,67 +184,101 @@ def current_version_counts(dim: DataFrame) -> DataFrame:
     )
 
 
-def replay_history(sources: DataFrame, quarantine: bool = False) -> DataFrame:
+def digest(columns: list[str]):
+    """One number for the values of a row, to compare it with the few other rows of its slug."""
+    parts = []
+    for c in columns:
+        value = F.to_json(c) if c == "categories" else F.col(c)
+        parts += [F.col(c).isNull(), value]
+    return F.xxhash64(*parts)
+
+
+def replay_history(sources: DataFrame, quarantine: bool = False, status: DataFrame | None = None) -> DataFrame:
     """The history that snapshot runs over every copy in ``sources`` would leave, in one pass.
 
     ``sources`` holds the snapshot source rows of all copies, with ``landed_at``
-    naming the copy. Instead of running the copies one after another, each slug's
+    naming the copy; with ``status`` (see ``status_by_address``) they come without one and get it from there.
+    Most rows repeat the copy before, so only digests of the rows are shuffled to find out which
+    of them open a version, and the full values are fetched for those alone.
+
+    With ``quarantine``, the same pass also returns the quarantined (slug, copy)
+    pairs: rows with ``conflicting_rows`` set, ``valid_from`` the copy time and
+    every value null; version rows have ``conflicting_rows`` null.
+    """
+    given = [c for c in VALUE_COLUMNS if c != "status"]
+    narrow = sources.select(
+        "landed_at",
+        "slug",
+        digest(given).alias("_row"),
+        digest([c for c in TRACKED_COLUMNS if c != "status"]).alias("_tracked"),
+        "contact_email" if status is not None else "status",
+    )
+    if status is not None:
+        narrow = with_status(narrow, status, ["landed_at", "contact_email"]).drop("contact_email")
+    changes = stored_once(version_bounds(narrow, sources.select("landed_at").distinct()), "version-bounds")
+
+    key = F.struct("slug", "landed_at").alias("_key")
+    opened = changes.filter(F.col("conflicting_rows").isNull())
+    values = likely_matches(sources.select("slug", "landed_at", *given), opened, ["slug", "landed_at"])
+    # Rows of one key are equal here: a slug with differing rows in a copy opens nothing.
+    versions = (
+        values.select(key, *given)
+        .join(opened.select(key, "status", "valid_to"), "_key")
+        .dropDuplicates(["_key"])
+        .select("_key.slug", *VALUE_COLUMNS, F.col("_key.landed_at").alias("valid_from"), "valid_to")
+    )
+    if not quarantine:
+        return versions
+    held = changes.filter(F.col("conflicting_rows").isNotNull())
+    held = held.select("slug", F.col("landed_at").alias("valid_from"), "conflicting_rows")
+    return versions.withColumn("conflicting_rows", F.lit(None).cast("long")).unionByName(held, allowMissingColumns=True)
+
+
+def version_bounds(rows: DataFrame, copy_times: DataFrame) -> DataFrame:
+    """Where versions open and close: (slug, landed_at, status, valid_to, conflicting_rows).
+
+    ``rows`` has the digests ``_row`` and ``_tracked`` of each source row, and its status. Each slug's
     rows are laid out along the copy sequence and a window over the slug finds
     where versions open and close: a version opens on a present row whose tracked
     values differ from the previous present row, or when the slug was missing from
     a copy in between; it closes at the first later copy that opens a version or
     lacks the slug. A quarantined (conflicting) row neither opens nor closes
-    anything. A slug's rows number at most the copies, so its window stays small,
+    anything; it is returned with ``conflicting_rows`` set. A slug's rows number at most the copies, so its window stays small,
     and the copy sequence is one row per copy, broadcast.
-
-    With ``quarantine``, the same pass also returns the quarantined (slug, copy)
-    pairs: rows with ``conflicting_rows`` set, ``valid_from`` the copy time and
-    every value null; version rows have ``conflicting_rows`` null.
     """
-    copy_seq = sources.select("landed_at").distinct()
     order = Window.orderBy("landed_at")
-    copy_seq = copy_seq.select(
+    copy_seq = copy_times.select(
         "landed_at",
         F.row_number().over(order).alias("_idx"),
         F.lead("landed_at").over(order).alias("_next_copy"),
     )
     # One shuffle, by slug: the dedupe, the per-copy conflict count and the
-    # replay windows below all run on that partitioning.
-    distinct_rows = sources.select("landed_at", "slug", *VALUE_COLUMNS).repartition("slug").dropDuplicates()
-    per_copy = Window.partitionBy("slug", "landed_at")
-    rows = (
-        distinct_rows.join(F.broadcast(copy_seq), "landed_at")
-        .select(
-            "slug",
-            "landed_at",
-            "_idx",
-            "_next_copy",
-            F.struct(*[F.col(c) for c in VALUE_COLUMNS]).alias("_row"),
-            F.count(F.lit(1)).over(per_copy).alias("_n"),
-            F.row_number().over(per_copy.orderBy("_idx")).alias("_rn"),
-        )
-        .filter(F.col("_rn") == 1)
-        .select("slug", "landed_at", "_idx", "_next_copy", "_n", F.when(F.col("_n") == 1, F.col("_row")).alias("_v"))
+    # windows below all run on that partitioning.
+    per_copy = (
+        rows.repartition("slug")
+        .dropDuplicates()
+        .groupBy("slug", "landed_at")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_tracked").alias("_tracked"), F.min("status").alias("status"))
     )
+    present = F.col("_n") == 1
+    placed = per_copy.join(F.broadcast(copy_seq), "landed_at").withColumn("_t", F.when(present, F.struct("_tracked", "status")))
     by_slug = Window.partitionBy("slug").orderBy("_idx")
     before = by_slug.rowsBetween(Window.unboundedPreceding, -1)
     after = by_slug.rowsBetween(1, Window.unboundedFollowing)
     whole = by_slug.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prev_idx = F.lag("_idx").over(by_slug)
     gap = prev_idx.isNotNull() & ((F.col("_idx") - prev_idx) > 1)
-    step1 = rows.select(
+    step1 = placed.select(
         "*",
         gap.alias("_gap"),
         F.lag("_next_copy").over(by_slug).alias("_gap_time"),
     ).withColumn("_gaps", F.sum(F.col("_gap").cast("int")).over(by_slug.rowsBetween(Window.unboundedPreceding, 0)))
-    tracked = F.struct(*[F.col("_v")[c] for c in TRACKED_COLUMNS])
-    present = F.col("_v").isNotNull()
-    prev = F.last(F.when(present, F.struct(tracked.alias("t"), F.col("_gaps").alias("g"))), ignorenulls=True).over(before)
+    prev = F.last(F.when(present, F.struct(F.col("_t").alias("t"), F.col("_gaps").alias("g"))), ignorenulls=True).over(before)
     step2 = step1.withColumn("_prev", prev)
     opens = present & (
         F.col("_prev").isNull()
         | (F.col("_gaps") > F.col("_prev.g"))
-        | ~tracked.eqNullSafe(F.col("_prev.t"))
+        | ~F.col("_t").eqNullSafe(F.col("_prev.t"))
     )
     step3 = step2.withColumn("_opens", opens)
     event = F.when(F.col("_gap"), F.col("_gap_time")).when(F.col("_opens"), F.col("landed_at"))
@@ -249,16 +287,13 @@ def replay_history(sources: DataFrame, quarantine: bool = False) -> DataFrame:
         F.first("_event", ignorenulls=True).over(after).alias("_next_event"),
         F.last("_next_copy").over(whole).alias("_after_last"),
     )
-    keep = (F.col("_opens") | (F.col("_n") > 1)) if quarantine else F.col("_opens")
-    cols = [
+    return step4.filter(F.col("_opens") | ~present).select(
         "slug",
-        *[F.col("_v")[c].alias(c) for c in VALUE_COLUMNS],
-        F.col("landed_at").alias("valid_from"),
+        "landed_at",
+        "status",
         F.when(F.col("_opens"), F.coalesce("_next_event", "_after_last")).alias("valid_to"),
-    ]
-    if quarantine:
-        cols.append(F.when(~F.col("_opens"), F.col("_n")).alias("conflicting_rows"))
-    return step4.filter(keep).select(*cols)
+        F.when(~present, F.col("_n")).alias("conflicting_rows"),
+    )
 
 
 def split_replay(replayed: DataFrame) -> tuple[DataFrame, DataFrame]:

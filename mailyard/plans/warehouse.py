@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from mailyard.operators import facts, history, incremental, marts, staging
 from mailyard.functions.columns import wall_clock
 from mailyard.operators.sends_upkeep import SendsFact
-from mailyard.session import fresh_folder, read_if_present
+from mailyard.session import fresh_folder, read_if_present, stored_once
 from mailyard.sources import copies
 from mailyard.sources.raw import RawInputs, input_state
 
@@ -43,6 +43,13 @@ def snapshot_sources(listing_files: DataFrame, status_files: DataFrame) -> DataF
     return history.leads_with_status(leads, status, extra_keys=["landed_at"])
 
 
+def replay_copies(listing_files: DataFrame, status_files: DataFrame) -> DataFrame:
+    """The history and quarantine of every landed copy, worked out in one pass (see ``replay_history``)."""
+    leads = staging.stage_leads(listing_files, keep=["landed_at"])
+    status = history.status_by_address(staging.stage_lead_status(status_files, keep=["landed_at"]), ["landed_at"])
+    return history.replay_history(leads, quarantine=True, status=stored_once(status, "status-by-address"))
+
+
 def advance_history(
     spark: SparkSession, listing_files: DataFrame, status_files: DataFrame, folder: str, backfill: bool = True
 ) -> DataFrame:
@@ -88,13 +95,12 @@ def advance_history(
         if applied:
             later = F.col("landed_at") > wall_clock(applied[-1])
             listing_files, status_files = listing_files.filter(later), status_files.filter(later)
-        sources = snapshot_sources(listing_files, status_files)
         if backfill and not applied:
-            replayed = write_table(history.replay_history(sources, quarantine=True), fresh_folder(spark, "replay"))
+            replayed = stored_once(replay_copies(listing_files, status_files), "replay")
             commit(*history.split_replay(replayed), new)
         else:
             pending = fresh_folder(spark, "pending_copies")
-            sources.write.partitionBy("landed_at").parquet(pending)
+            snapshot_sources(listing_files, status_files).write.partitionBy("landed_at").parquet(pending)
             for landed_at in new:
                 source = spark.read.parquet(pending).filter(F.col("landed_at") == wall_clock(landed_at)).drop("landed_at")
                 before = versions("open") if runs else history.empty_history(source)
@@ -248,8 +254,7 @@ class Warehouse:
                         self.spark, self.raw.listing_files, self.raw.mailbox_status_files, self.history_folder
                     )
                 else:
-                    sources = snapshot_sources(self.raw.listing_files, self.raw.mailbox_status_files)
-                    replayed = write_table(history.replay_history(sources, quarantine=True), self.path("snap_replay"))
+                    replayed = write_table(replay_copies(self.raw.listing_files, self.raw.mailbox_status_files), self.path("snap_replay"))
                     versions, held = history.split_replay(replayed)
                     write_table(held, self.path("snapshot_quarantine"))
                     self._tables["snap_leads"] = write_table(versions, self.path("snap_leads"))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailyard.operators import facts, history, incremental, ml, quality, staging, temporal
-from mailyard.plans.warehouse import advance_history, snapshot_sources
+from mailyard.operators.key_filter import likely_matches
+from mailyard.plans.warehouse import advance_history, replay_copies, snapshot_sources
 from mailyard.session import fresh_folder
 
 D = dt.date
@@ -456,3 +457,19 @@ def test_model_is_fitted_in_few_full_partitions(spark):
     rows = spark.range(300).select(F.col("id").cast("string").alias("slug"), (F.col("id") % 2 == 0).alias("replied"), *[F.lit(1.0).alias(c) for c in ml.FEATURE_COLUMNS])
     assert ml.training_rows(rows.repartition(50)).rdd.getNumPartitions() == 1
     assert ml.in_full_partitions(rows, 10 * ml.ROWS_PER_PARTITION + 1).rdd.getNumPartitions() == 11
+
+
+def test_likely_matches_keep_every_wanted_row_and_few_others(spark):
+    rows = spark.range(40_000).select(F.col("id").cast("string").alias("a"), (F.col("id") % 7).alias("b"), F.lit("text").alias("t"))
+    wanted = rows.filter("b = 3").select("a", "b")
+    kept = likely_matches(rows, wanted, ["a", "b"])
+    assert kept.columns == rows.columns
+    assert kept.filter("b = 3").count() == wanted.count() and kept.filter("b <> 3").count() < 0.2 * 40_000
+    assert likely_matches(rows, wanted.limit(0), ["a", "b"]).count() == 0
+
+
+def test_rows_that_differ_only_in_which_value_is_missing_conflict(spark):
+    at = T(2026, 9, 1, 7, 15)
+    listing = spark.createDataFrame([lead(at, "s", name=None), lead(at, "s", name="Dev")[:3] + (None,) + lead(at, "s")[4:], lead(at, "ok"), lead(at, "ok")], LEAD_SCHEMA)
+    versions, held = history.split_replay(replay_copies(listing, spark.createDataFrame([], STATUS_SCHEMA)))
+    assert [r.slug for r in versions.collect()] == ["ok"] and [(r.slug, r.distinct_rows) for r in held.collect()] == [("s", 2)]
