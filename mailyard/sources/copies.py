@@ -18,6 +18,10 @@ from mailyard.operators.history import SnapshotRejected
 from mailyard.session import read_if_present
 
 
+#: Days that a landing task writes at once; it sorts the rows of any others.
+MAX_OPEN_DAYS = 16
+
+
 def copy_times(df: DataFrame, as_of: dt.datetime | None = None) -> list[dt.datetime]:
     """Distinct ``landed_at`` values, oldest first (one per copy, so a short list)."""
     times = df.select("landed_at").distinct()
@@ -80,16 +84,23 @@ def land_raw(df: DataFrame, root: str) -> None:
     """Write the last copy of each day under ``root``, partitioned by ``load_date``.
 
     Dynamic partition overwrite replaces only the dates present in ``df``, so a
-    same-day rerun replaces that day and leaves every other day as it was.
+    same-day rerun replaces that day and leaves every other day as it was. Each task writes
+    what it reads, to one open file for each day, so a copy of any size is neither
+    shuffled nor sorted.
     """
-    (
-        last_copy_per_day(df)
-        .hint("rebalance", F.col("load_date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_date")
-        .parquet(root)
-    )
+    conf, open_files = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(open_files)
+    conf.set(open_files, str(MAX_OPEN_DAYS))
+    try:
+        (
+            last_copy_per_day(df)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_date")
+            .parquet(root)
+        )
+    finally:
+        conf.set(open_files, before)
 
 
 def land_new_copies(df: DataFrame, root: str) -> DataFrame:

@@ -354,7 +354,8 @@ def test_half_up_ratio_is_exact(spark):
 
 
 def test_landing_keeps_the_last_copy_of_each_day_and_replaces_only_that_day(spark):
-        from mailyard.sources.raw import MAILBOX_STATUS_FILES_SCHEMA
+    from mailyard.sources import copies
+    from mailyard.sources.raw import MAILBOX_STATUS_FILES_SCHEMA
 
     rows = [
         (T(2026, 9, 7, 7, 15), " A@x.example", "1", "sent", "s1", "app", None),
@@ -473,3 +474,10 @@ def test_rows_that_differ_only_in_which_value_is_missing_conflict(spark):
     listing = spark.createDataFrame([lead(at, "s", name=None), lead(at, "s", name="Dev")[:3] + (None,) + lead(at, "s")[4:], lead(at, "ok"), lead(at, "ok")], LEAD_SCHEMA)
     versions, held = history.split_replay(replay_copies(listing, spark.createDataFrame([], STATUS_SCHEMA)))
     assert [r.slug for r in versions.collect()] == ["ok"] and [(r.slug, r.distinct_rows) for r in held.collect()] == [("s", 2)]
+
+
+def test_one_day_is_landed_by_several_tasks(spark, tmp_path):
+    rows = spark.createDataFrame([lead(T(2026, 9, 1, 7, 15), f"s{k}") for k in range(40)], LEAD_SCHEMA).repartition(4)
+    copies.land_raw(rows, str(tmp_path / "landed"))
+    assert len(list((tmp_path / "landed").glob("load_date=2026-09-01/part-*.parquet"))) == 4
+    assert spark.read.parquet(str(tmp_path / "landed")).count() == 40
