@@ -18,16 +18,46 @@ from pyspark.sql import types as T
 _ABSENT = "\x00"
 
 
+def _record_lines(spark: SparkSession, path: str) -> DataFrame | None:
+    """The records of a JSON array as ``record``, or None unless each has a line of its own.
+
+    Such a file can be read by many tasks. Brackets may stand on lines of their own.
+    """
+    part = lambda group: F.regexp_extract("value", r"(?s)^\s*(\[?)\s*(.*?)\s*([,\]]?)\s*$", group)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).filter(F.trim("value") != "")
+    lines = lines.select(part(1).alias("opens"), part(2).alias("record"), part(3).alias("ends"), F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    is_record = F.col("record") != ""
+    whole = F.col("record").startswith("{") & (F.json_array_length(F.concat(F.lit("["), "record", F.lit("]"))) == 1)
+    files = lines.groupBy("file").agg(
+        F.min(~is_record | F.coalesce(whole, F.lit(False))).alias("whole"),
+        (F.min_by("opens", "place") == "[").alias("opened"),
+        (F.max_by("ends", "place") == "]").alias("closed"),
+        F.count_if(F.col("opens") == "[").alias("opening"),
+        F.count_if(F.col("ends") == "]").alias("closing"),
+        F.count_if(F.col("ends") == ",").alias("commas"),
+        F.count_if(is_record & (F.col("ends") == ",")).alias("commas_after_records"),
+        F.count_if(is_record).alias("records"),
+    )
+    well_formed = F.expr("whole and opened and closed and opening = 1 and closing = 1 and commas = commas_after_records and commas = greatest(records - 1, 0)")
+    found = files.agg(F.count("*").alias("files"), F.count_if(well_formed).alias("good")).first()
+    return lines.filter(is_record).select("record") if found.files and found.files == found.good else None
+
+
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType, damaged: str | None = None) -> DataFrame:
     """A JSON file holding one top-level array of records, nested lists kept.
 
     Lists are read as text first, so that one of the wrong kind costs its own field and not
     the file. With ``damaged`` a column of that name has the whole record where this
-    happened, else null. A file that isn't an array of objects stops the job. One task reads
-    a whole file.
+    happened, else null. A file that isn't an array of objects stops the job. Many tasks share a
+    file with one record on each line; any other layout is read by one task.
     """
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
-    raw = spark.read.schema(text).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    lines = _record_lines(spark, path)
+    if lines is None:
+        raw = spark.read.schema(text).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    else:
+        raw = lines.select(F.from_json("record", text, {"mode": "FAILFAST"}).alias("r")).select("r.*")
     parsed = {f.name: F.col(f.name) if f.dataType == T.StringType() else F.from_json(f.name, f.dataType.simpleString()) for f in schema}
     columns = [c.alias(name) for name, c in parsed.items()]
     if damaged:

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import Row
 
 from mailyard.sources.files import export_csv, read_csv_table, read_json_records
 from mailyard.sources.raw import RawInputs
@@ -58,3 +59,32 @@ def test_source_files_become_raw_tables(spark, tmp_path):
     assert [(r.email, r.app, r.source) for r in raw.mailbox_status_files.collect()] == [(" a@x.example", "A, Inc.", None)]
     assert [r.line for r in raw.send_lines.collect()] == ["# made up", "", "2026-09-01 t  a@x.example "] and raw.reply_lines.count() == 0
     assert sorted(r.file for r in spark.read.parquet(f"{target}/damaged_records").collect()) == ["merged.json", "verify-input.csv"]
+
+
+@pytest.mark.parametrize("opening, closing", [("[", "]"), ("[\n", "\n]\n")])
+def test_a_json_array_with_a_record_a_line_is_read_by_many_tasks(spark, tmp_path, opening, closing):
+    records = [{"s": t, "tags": [t, None]} for t in ODD_TEXTS] + [{"s": "],", "tags": []}] + [{"s": str(k) * 50, "tags": None} for k in range(200)]
+    text = opening + ",\n".join(json.dumps(r, ensure_ascii=False) for r in records) + closing
+    (tmp_path / "lines.json").write_text(text, encoding="utf-8")
+    schema = spark.createDataFrame([], "s string, tags array<string>").schema
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        read = read_json_records(spark, str(tmp_path / "lines.json"), schema)
+        assert read.rdd.getNumPartitions() > 1
+        assert sorted(map(repr, read.collect())) == sorted(repr(Row(**r)) for r in records)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("text", ['[{"s": "a"},\n{"s": "b"},\n', '[{"s": "a"}\n{"s": "b"}]', '[{"s": "a"},\n{"s": "b"]'])
+def test_a_broken_array_of_lines_stops_the_job(spark, tmp_path, text):
+    (tmp_path / "broken.json").write_text(text)
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        read_json_records(spark, str(tmp_path / "broken.json"), spark.createDataFrame([], "s string").schema).collect()
+
+
+def test_records_that_share_or_span_lines_are_all_read(spark, tmp_path):
+    (tmp_path / "mixed.json").write_text('[{"s": "a"}, {"s": "b"},\n{"s":\n"c"}, {"s": "d"}]')
+    rows = read_json_records(spark, str(tmp_path / "mixed.json"), spark.createDataFrame([], "s string").schema).collect()
+    assert sorted(r.s for r in rows) == ["a", "b", "c", "d"]
