@@ -257,7 +257,7 @@ class Warehouse:
                     replayed = write_table(replay_copies(self.raw.listing_files, self.raw.mailbox_status_files), self.path("snap_replay"))
                     versions, held = history.split_replay(replayed)
                     write_table(held, self.path("snapshot_quarantine"))
-                    self._tables["snap_leads"] = write_table(versions, self.path("snap_leads"))
+                    self._tables["snap_leads"] = versions
             return self._tables["snap_leads"]
 
     @property
