@@ -119,23 +119,33 @@ def lead_version_for_sends(sends: DataFrame, resolved: DataFrame, dim_lead: Data
     return version_in_force(with_slug, versions, "slug", "sent_on", "valid_from", "lead_key")
 
 
-def resolved_sends(
+def fact_sends(
     staged_sends: DataFrame,
     message_types: DataFrame,
     staged_status: DataFrame,
     staged_leads: DataFrame,
+    dim_lead: DataFrame,
 ) -> DataFrame:
-    """One row per email of a known message type, with the listing its address resolves to."""
-    sends = classify_sends(sends_by_key(staged_sends), message_types)
-    resolved = stored_once(resolve_addresses(mailed_addresses(sends), staged_status, staged_leads), "resolved-addresses")
-    return sends.join(resolved.select("address", "slug"), "address", "inner").filter(F.col("slug").isNotNull())
-
+    """The sends fact: one row per email with lead version, campaign and delivery flag.
 
-def fact_sends_from_resolved(resolved: DataFrame, dim_lead: DataFrame) -> DataFrame:
-    """The sends fact from resolved sends: each tied to the lead version in force on its date."""
-    versions = dim_lead.select("slug", "valid_from", "lead_key")
-    versioned = version_in_force(resolved, versions, "slug", "sent_on", "valid_from", "lead_key")
-    return versioned.select(
+    Unknown message types and addresses that resolve to no versioned lead drop out;
+    sends dated outside the calendar stay. The listing and the lead version hang on the
+    address and the day alone, so they are worked out for these, and the sends themselves
+    move only once. ``staged_sends`` is read twice and should be stored.
+    """
+    sends = classify_sends(staged_sends.filter(F.col("send_id").isNotNull()), message_types)
+    days = sends.select("address", "sent_on").distinct()
+    resolved = stored_once(resolve_addresses(mailed_addresses(sends), staged_status, staged_leads), "resolved-addresses")
+    placed = lead_version_for_sends(days, resolved, dim_lead).select("address", "sent_on", "slug", "lead_key")
+    # The key hashes date, type and address, so grouping by it needs no other partitioning than the join.
+    by_key = sends.repartition("address", "sent_on").groupBy("address", "sent_on", "send_id").agg(
+        F.min("message_type").alias("message_type"),
+        F.min("campaign_id").alias("campaign_id"),
+        F.min("touch_number").alias("touch_number"),
+        F.max("bounced").alias("bounced"),
+        F.min("message_id").alias("message_id"),
+    )
+    return by_key.join(placed, ["address", "sent_on"]).select(
         "send_id",
         "lead_key",
         "slug",
@@ -151,23 +161,6 @@ def fact_sends_from_resolved(resolved: DataFrame, dim_lead: DataFrame) -> DataFr
     )
 
 
-def fact_sends(
-    staged_sends: DataFrame,
-    message_types: DataFrame,
-    staged_status: DataFrame,
-    staged_leads: DataFrame,
-    dim_lead: DataFrame,
-) -> DataFrame:
-    """The sends fact: one row per email with lead version, campaign and delivery flag.
-
-    Unknown message types and addresses that resolve to no versioned lead drop out;
-    sends dated outside the calendar stay. The resolved sends feed the as-of join
-    twice (their distinct days and the final lookup); a build stores them first so
-    the log is parsed once (see ``resolved_sends``).
-    """
-    return fact_sends_from_resolved(resolved_sends(staged_sends, message_types, staged_status, staged_leads), dim_lead)
-
-
 def replies_by_key(staged_replies: DataFrame) -> DataFrame:
     """One row per non-null reply_id: repeated inbox lines are one message."""
     return (

@@ -129,13 +129,9 @@ def snapshot_run(history: DataFrame, source: DataFrame, as_of: dt.datetime, chec
 
 
 def dim_lead(history: DataFrame) -> DataFrame:
-    """One row per lead version with its surrogate key, bounds and current flag.
-
-    The key hashes the slug and the version start as ``yyyy-MM-dd HH:mm:ss``
-    (a fraction only when it is not zero).
-    """
+    """One row per lead version with its surrogate key, bounds and current flag."""
     return history.select(
-        pipe_key("slug", F.col("valid_from").cast("string")).alias("lead_key"),
+        lead_key("valid_from"),
         "slug",
         *VALUE_COLUMNS,
         "valid_from",
@@ -144,6 +140,17 @@ def dim_lead(history: DataFrame) -> DataFrame:
     )
 
 
+def lead_key(version_start: str):
+    """The key of a lead version: a hash of its slug and its start as ``yyyy-MM-dd HH:mm:ss`` (a fraction only when it is not zero)."""
+    return pipe_key("slug", F.col(version_start).cast("string")).alias("lead_key")
+
+
+def version_keys(changes: DataFrame) -> DataFrame:
+    """Slug, start and key of every version that ``changes`` opens (see ``version_changes``)."""
+    opened = changes.filter(F.col("conflicting_rows").isNull())
+    return opened.select("slug", F.col("landed_at").alias("valid_from"), lead_key("landed_at"))
+
+
 def leads_as_of(dim: DataFrame, at: dt.datetime) -> DataFrame:
     """The version of every lead valid at ``at``; deleted or unseen leads are absent."""
     t = wall_clock(at)
@@ -198,46 +205,61 @@ def replay_history(sources: DataFrame, quarantine: bool = False, status: DataFra
 
     ``sources`` holds the snapshot source rows of all copies, with ``landed_at``
     naming the copy; with ``status`` (see ``status_by_address``) they come without one and get it from there.
-    Most rows repeat the copy before, so only digests of the rows are shuffled to find out which
-    of them open a version, and the full values are fetched for those alone.
 
     With ``quarantine``, the same pass also returns the quarantined (slug, copy)
     pairs: rows with ``conflicting_rows`` set, ``valid_from`` the copy time and
     every value null; version rows have ``conflicting_rows`` null.
     """
-    given = [c for c in VALUE_COLUMNS if c != "status"]
-    narrow = sources.select(
-        "landed_at",
-        "slug",
-        digest(given).alias("_row"),
-        digest([c for c in TRACKED_COLUMNS if c != "status"]).alias("_tracked"),
-        "contact_email" if status is not None else "status",
-    )
+    changes = stored_once(version_changes(sources, status), "version-bounds")
+    versions = version_values(sources, changes)
+    if not quarantine:
+        return versions
+    held = changes.filter(F.col("conflicting_rows").isNotNull())
+    held = held.select("slug", F.col("landed_at").alias("valid_from"), "conflicting_rows")
+    return versions.withColumn("conflicting_rows", F.lit(None).cast("long")).unionByName(held, allowMissingColumns=True)
+
+
+def version_changes(sources: DataFrame, status: DataFrame | None = None) -> DataFrame:
+    """Where the versions of a replay open and close, without their values (see ``version_bounds``).
+
+    Most rows repeat the copy before, so digests of the rows tell which of them open a version.
+    Few addresses have a status: only their rows meet ``status``, which should be stored, and
+    what they find there joins the digests by slug.
+    """
+    given = [c for c in VALUE_COLUMNS if c != "status" or status is None]
+    tracked = [c for c in TRACKED_COLUMNS if c != "status"]
+    known = F.lit(None).cast("string").alias("status") if status is not None else F.col("status")
+    rows = sources.select("landed_at", "slug", digest(given).alias("_row"), digest(tracked).alias("_tracked"), known)
     if status is not None:
-        narrow = with_status(narrow, status, ["landed_at", "contact_email"]).drop("contact_email")
-    changes = stored_once(version_bounds(narrow, sources.select("landed_at").distinct()), "version-bounds")
+        keys = ["landed_at", "contact_email"]
+        found = likely_matches(sources.select("slug", *keys), status, keys).join(status, keys)
+        rows = rows.unionByName(found.select("landed_at", "slug", "status"), allowMissingColumns=True)
+    return version_bounds(rows, sources.select("landed_at").distinct())
+
 
+def version_values(sources: DataFrame, changes: DataFrame) -> DataFrame:
+    """The versions that ``changes`` opens, with their values from ``sources``.
+
+    Only rows that open a version are moved, and of these only the columns that are read later.
+    """
+    given = [c for c in VALUE_COLUMNS if c != "status"]
     key = F.struct("slug", "landed_at").alias("_key")
     opened = changes.filter(F.col("conflicting_rows").isNull())
     values = likely_matches(sources.select("slug", "landed_at", *given), opened, ["slug", "landed_at"])
     # Rows of one key are equal here: a slug with differing rows in a copy opens nothing.
-    versions = (
+    return (
         values.select(key, *given)
         .join(opened.select(key, "status", "valid_to"), "_key")
         .dropDuplicates(["_key"])
         .select("_key.slug", *VALUE_COLUMNS, F.col("_key.landed_at").alias("valid_from"), "valid_to")
     )
-    if not quarantine:
-        return versions
-    held = changes.filter(F.col("conflicting_rows").isNotNull())
-    held = held.select("slug", F.col("landed_at").alias("valid_from"), "conflicting_rows")
-    return versions.withColumn("conflicting_rows", F.lit(None).cast("long")).unionByName(held, allowMissingColumns=True)
 
 
 def version_bounds(rows: DataFrame, copy_times: DataFrame) -> DataFrame:
     """Where versions open and close: (slug, landed_at, status, valid_to, conflicting_rows).
 
-    ``rows`` has the digests ``_row`` and ``_tracked`` of each source row, and its status. Each slug's
+    ``rows`` has the digests ``_row`` and ``_tracked`` of each source row, and its status; a status
+    can also come in a row of its own, without digests. Each slug's
     rows are laid out along the copy sequence and a window over the slug finds
     where versions open and close: a version opens on a present row whose tracked
     values differ from the previous present row, or when the slug was missing from
@@ -256,9 +278,8 @@ def version_bounds(rows: DataFrame, copy_times: DataFrame) -> DataFrame:
     # windows below all run on that partitioning.
     per_copy = (
         rows.repartition("slug")
-        .dropDuplicates()
         .groupBy("slug", "landed_at")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_tracked").alias("_tracked"), F.min("status").alias("status"))
+        .agg(F.countDistinct("_row").alias("_n"), F.min("_tracked").alias("_tracked"), F.coalesce(F.min("status"), F.lit("none")).alias("status"))
     )
     present = F.col("_n") == 1
     placed = per_copy.join(F.broadcast(copy_seq), "landed_at").withColumn("_t", F.when(present, F.struct("_tracked", "status")))
@@ -299,10 +320,12 @@ def version_bounds(rows: DataFrame, copy_times: DataFrame) -> DataFrame:
 def split_replay(replayed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The versions and the quarantine (landed_at, slug, distinct_rows) of a replay with quarantine."""
     versions = replayed.filter(F.col("conflicting_rows").isNull()).drop("conflicting_rows")
-    held = replayed.filter(F.col("conflicting_rows").isNotNull()).select(
-        F.col("valid_from").alias("landed_at"), "slug", F.col("conflicting_rows").alias("distinct_rows")
-    )
-    return versions, held
+    return versions, held_back(replayed.withColumn("landed_at", F.col("valid_from")))
+
+
+def held_back(changes: DataFrame) -> DataFrame:
+    """The slugs that a copy has conflicting rows for, as (landed_at, slug, distinct_rows)."""
+    return changes.filter(F.col("conflicting_rows").isNotNull()).select("landed_at", "slug", F.col("conflicting_rows").alias("distinct_rows"))
 
 
 def run_quarantine(source: DataFrame, as_of) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailyard.session import stored_once
+from mailyard.functions.columns import midnight
 
 
 def asof_on_or_before(
@@ -75,16 +75,6 @@ def asof_on_or_before(
     return matched.drop("_k", "_d")
 
 
-def first_day_on_or_after(ts: Column) -> Column:
-    """The first date whose midnight is at or after ``ts`` (a timestamp without zone).
-
-    A version opened at 07:15 applies from the next day; one opened exactly at
-    midnight applies from that day.
-    """
-    day = F.to_date(ts)
-    return F.when(day.cast("timestamp_ntz") == ts, day).otherwise(F.date_add(day, 1))
-
-
 def version_in_force(
     events: DataFrame,
     versions: DataFrame,
@@ -102,17 +92,16 @@ def version_in_force(
     ``out_how`` says ``earliest`` instead of ``in_force``. Version ends are ignored,
     so an event in a deletion gap takes the version that was closed. Events whose
     key has no version are dropped.
+
+    A key has at most one version for each landed copy, so its versions fit in one row, and
+    events meet them in a single join.
     """
-    value = F.struct(F.col(version_start).alias("start"), F.col(version_id).alias("id"))
-    cands = versions.select(
-        F.col(key), first_day_on_or_after(F.col(version_start)).alias("_from_day"), value.alias("_ver")
-    )
-    with_match = asof_on_or_before(events, cands, key, event_day, "_from_day", F.col("_ver"), "max", "_in_force")
-    earliest = stored_once(versions.groupBy(F.col(key).alias("_ek")).agg(F.min(value).alias("_earliest")), "earliest-versions")
-    joined = with_match.join(earliest, F.col(key) == F.col("_ek"), "inner")
-    chosen = F.coalesce(F.col("_in_force"), F.col("_earliest"))
+    version = F.struct(F.col(version_start).alias("start"), F.col(version_id).alias("id"))
+    by_key = versions.groupBy(F.col(key).alias("_k")).agg(F.sort_array(F.collect_list(version)).alias("_versions"))
+    begun = F.filter("_versions", lambda v: v["start"] <= midnight(event_day))
+    joined = events.join(by_key, F.col(key) == F.col("_k")).withColumn("_in_force", F.try_element_at(begun, F.lit(-1)))
     return joined.select(
         *[F.col(c) for c in events.columns],
-        chosen["id"].alias(out_id),
+        F.coalesce("_in_force", F.col("_versions")[0])["id"].alias(out_id),
         F.when(F.col("_in_force").isNotNull(), F.lit("in_force")).otherwise(F.lit("earliest")).alias(out_how),
     )

@@ -43,11 +43,17 @@ def snapshot_sources(listing_files: DataFrame, status_files: DataFrame) -> DataF
     return history.leads_with_status(leads, status, extra_keys=["landed_at"])
 
 
-def replay_copies(listing_files: DataFrame, status_files: DataFrame) -> DataFrame:
-    """The history and quarantine of every landed copy, worked out in one pass (see ``replay_history``)."""
+def staged_copies(listing_files: DataFrame, status_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The staged leads of every landed copy, and the status of each address in every copy, both tagged by ``landed_at``."""
     leads = staging.stage_leads(listing_files, keep=["landed_at"])
     status = history.status_by_address(staging.stage_lead_status(status_files, keep=["landed_at"]), ["landed_at"])
-    return history.replay_history(leads, quarantine=True, status=stored_once(status, "status-by-address"))
+    return leads, stored_once(status, "status-by-address")
+
+
+def replay_copies(listing_files: DataFrame, status_files: DataFrame) -> DataFrame:
+    """The history and quarantine of every landed copy, worked out in one pass (see ``replay_history``)."""
+    leads, status = staged_copies(listing_files, status_files)
+    return history.replay_history(leads, quarantine=True, status=status)
 
 
 def advance_history(
@@ -245,24 +251,43 @@ class Warehouse:
             ),
         )
 
+    @property
+    def lead_changes(self) -> DataFrame:
+        """Where lead versions open and close over all landed copies; slugs held back in a copy are stored beside it."""
+        with self._lock:
+            if "lead_changes" not in self._tables:
+                copied = staged_copies(self.raw.listing_files, self.raw.mailbox_status_files)
+                write_table(history.held_back(self._stored("lead_changes", lambda: history.version_changes(*copied))), self.path("snapshot_quarantine"))
+            return self._tables["lead_changes"]
+
     @property
     def snap_leads(self) -> DataFrame:
+        if not self.history_folder:
+            return self.dim_lead.select(*history.HISTORY_COLUMNS)
         with self._lock:
             if "snap_leads" not in self._tables:
-                if self.history_folder:
-                    self._tables["snap_leads"] = advance_history(
-                        self.spark, self.raw.listing_files, self.raw.mailbox_status_files, self.history_folder
-                    )
-                else:
-                    replayed = write_table(replay_copies(self.raw.listing_files, self.raw.mailbox_status_files), self.path("snap_replay"))
-                    versions, held = history.split_replay(replayed)
-                    write_table(held, self.path("snapshot_quarantine"))
-                    self._tables["snap_leads"] = versions
+                self._tables["snap_leads"] = advance_history(
+                    self.spark, self.raw.listing_files, self.raw.mailbox_status_files, self.history_folder
+                )
             return self._tables["snap_leads"]
 
     @property
     def dim_lead(self) -> DataFrame:
-        return self._stored("dim_lead", lambda: history.dim_lead(self.snap_leads))
+        return self._stored("dim_lead", lambda: history.dim_lead(self.snap_leads) if self.history_folder else self._replayed_leads())
+
+    def _replayed_leads(self) -> DataFrame:
+        leads = staging.stage_leads(self.raw.listing_files, keep=["landed_at"])
+        return history.dim_lead(history.version_values(leads, self.lead_changes))
+
+    @property
+    def lead_columns(self) -> DataFrame:
+        """The lead dimension for a job that reads few of its columns: if it isn't stored yet, the others are never moved."""
+        return self.dim_lead if self.history_folder or "dim_lead" in self._tables else self._replayed_leads()
+
+    @property
+    def lead_version_keys(self) -> DataFrame:
+        """Slug, start and key of every lead version, which need no other column of the listings."""
+        return self.dim_lead if self.history_folder else history.version_keys(self.lead_changes)
 
     @property
     def dim_date(self) -> DataFrame:
@@ -272,14 +297,6 @@ class Warehouse:
     def dim_campaign(self) -> DataFrame:
         return self._stored("dim_campaign", lambda: staging.dim_campaign(self.campaigns))
 
-    @property
-    def resolved_sends(self) -> DataFrame:
-        """Sends of known types with their resolved listing, stored so the log is parsed once."""
-        return self._stored(
-            "resolved_sends",
-            lambda: facts.resolved_sends(self.stg_sends, self.message_types, self.stg_lead_status, self.stg_leads),
-        )
-
     @property
     def fact_sends(self) -> DataFrame:
         if self.sends_folder:
@@ -287,7 +304,10 @@ class Warehouse:
                 if "fact_sends" not in self._tables:
                     self._tables["fact_sends"] = self._advance_sends()
                 return self._tables["fact_sends"]
-        return self._stored("fact_sends", lambda: facts.fact_sends_from_resolved(self.resolved_sends, self.dim_lead))
+        return self._stored(
+            "fact_sends",
+            lambda: facts.fact_sends(self.stg_sends, self.message_types, self.stg_lead_status, self.stg_leads, self.lead_version_keys),
+        )
 
     def _advance_sends(self) -> DataFrame:
         raw = self.raw
@@ -335,7 +355,7 @@ class Warehouse:
     def mart_ml_training_set(self) -> DataFrame:
         return self._stored(
             "mart_ml_training_set",
-            lambda: marts.ml_training_set(self.first_touch, self.dim_lead, self.fact_replies),
+            lambda: marts.ml_training_set(self.first_touch, self.lead_columns, self.fact_replies),
         )
 
     def relations(self) -> dict[str, DataFrame]:

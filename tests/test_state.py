@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mailyard.operators import facts, history, incremental, staging
 from mailyard.plans import queries
-from mailyard.plans.warehouse import advance_history
+from mailyard.plans.warehouse import Warehouse, advance_history
 from mailyard.session import fresh_folder
 from mailyard.sources import copies
 from mailyard.sources.raw import RawInputs
@@ -93,3 +93,13 @@ def test_a_past_funnel_counts_only_what_had_landed(spark):
     sends = staging.stage_sends(raw.send_lines.filter(F.col("landed_at") <= F.lit(queries.REPORTED_AT)))
     known = sends.filter("send_id is not null").join(raw.message_types, "message_type", "left_semi").select("send_id").distinct()
     assert 0 < funnel.agg(F.sum("emails_sent")).first()[0] <= known.count()
+
+
+def test_sends_need_no_values_of_the_listings(spark):
+    w = Warehouse.from_folder(spark, data_dir("sf0.001"))
+    sends = w.fact_sends.select("slug", "lead_key").distinct()
+    # Only where versions start is known so far; the wide rows of the listings haven't been moved.
+    assert sends.count() > 0 and not os.path.exists(w.path("dim_lead").removeprefix("file:"))
+    assert sends.join(w.dim_lead, ["slug", "lead_key"], "left_anti").count() == 0
+    assert w.lead_version_keys.exceptAll(w.dim_lead.select("slug", "valid_from", "lead_key")).count() == 0
+    assert w.lead_version_keys.count() == w.dim_lead.count()
