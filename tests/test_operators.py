@@ -11,6 +11,7 @@ from mailyard.operators import facts, history, incremental, ml, quality, staging
 from mailyard.operators.key_filter import likely_matches
 from mailyard.plans.warehouse import advance_history, replay_copies, snapshot_sources
 from mailyard.session import fresh_folder
+from mailyard.sources import copies
 
 D = dt.date
 T = dt.datetime
@@ -354,7 +355,6 @@ def test_half_up_ratio_is_exact(spark):
 
 
 def test_landing_keeps_the_last_copy_of_each_day_and_replaces_only_that_day(spark):
-    from mailyard.sources import copies
     from mailyard.sources.raw import MAILBOX_STATUS_FILES_SCHEMA
 
     rows = [
@@ -458,6 +458,8 @@ def test_model_is_fitted_in_few_full_partitions(spark):
     rows = spark.range(300).select(F.col("id").cast("string").alias("slug"), (F.col("id") % 2 == 0).alias("replied"), *[F.lit(1.0).alias(c) for c in ml.FEATURE_COLUMNS])
     assert ml.training_rows(rows.repartition(50)).rdd.getNumPartitions() == 1
     assert ml.in_full_partitions(rows, 10 * ml.ROWS_PER_PARTITION + 1).rdd.getNumPartitions() == 11
+    # The several hundred short jobs of a fit aren't split further for a training set of this size.
+    assert ml.in_full_partitions(rows, 180_000).rdd.getNumPartitions() == 1
 
 
 def test_likely_matches_keep_every_wanted_row_and_few_others(spark):
