@@ -93,25 +93,6 @@ def mailed_addresses(staged_sends: DataFrame) -> DataFrame:
     return staged_sends.filter(F.col("address").isNotNull()).select("address").distinct()
 
 
-def sends_by_key(staged_sends: DataFrame) -> DataFrame:
-    """One row per non-null send_id: lines sharing a key are one email.
-
-    The key hashes date, type and address, so those agree within a key; it is a
-    bounce if any line says so, and keeps the smallest Message-ID.
-    """
-    return (
-        staged_sends.filter(F.col("send_id").isNotNull())
-        .groupBy("send_id")
-        .agg(
-            F.min("sent_on").alias("sent_on"),
-            F.min("message_type").alias("message_type"),
-            F.min("address").alias("address"),
-            F.max("bounced").alias("bounced"),
-            F.min("message_id").alias("message_id"),
-        )
-    )
-
-
 def lead_version_for_sends(sends: DataFrame, resolved: DataFrame, dim_lead: DataFrame) -> DataFrame:
     """Sends with their resolved slug and the lead version in force on the send date."""
     with_slug = sends.join(resolved.select("address", "slug"), "address", "inner").filter(F.col("slug").isNotNull())
@@ -137,6 +118,7 @@ def fact_sends(
     days = sends.select("address", "sent_on").distinct()
     resolved = stored_once(resolve_addresses(mailed_addresses(sends), staged_status, staged_leads), "resolved-addresses")
     placed = lead_version_for_sends(days, resolved, dim_lead).select("address", "sent_on", "slug", "lead_key")
+    # Lines sharing a key are one email: a bounce if any line says so, with the smallest Message-ID.
     # The key hashes date, type and address, so grouping by it needs no other partitioning than the join.
     by_key = sends.repartition("address", "sent_on").groupBy("address", "sent_on", "send_id").agg(
         F.min("message_type").alias("message_type"),
