@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailyard.operators.key_filter import likely_matches
 from mailyard.operators.temporal import asof_on_or_before, version_in_force
 from mailyard.session import stored_once
 
@@ -117,7 +118,8 @@ def fact_sends(
     sends = classify_sends(staged_sends.filter(F.col("send_id").isNotNull()), message_types)
     days = sends.select("address", "sent_on").distinct()
     resolved = stored_once(resolve_addresses(mailed_addresses(sends), staged_status, staged_leads), "resolved-addresses")
-    placed = lead_version_for_sends(days, resolved, dim_lead).select("address", "sent_on", "slug", "lead_key")
+    versions = likely_matches(dim_lead.select("slug", "valid_from", "lead_key"), resolved, ["slug"])
+    placed = lead_version_for_sends(days, resolved, versions).select("address", "sent_on", "slug", "lead_key")
     # Lines sharing a key are one email: a bounce if any line says so, with the smallest Message-ID.
     # The key hashes date, type and address, so grouping by it needs no other partitioning than the join.
     by_key = sends.repartition("address", "sent_on").groupBy("address", "sent_on", "send_id").agg(

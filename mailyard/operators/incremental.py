@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailyard.operators.facts import fact_replies
-from mailyard.session import fresh_folder, read_if_present, stored_once
+from mailyard.session import STORED_CODEC, fresh_folder, read_if_present, stored_once
 
 EPOCH = dt.date(1970, 1, 1)
 PARTITION_COLUMN = "received_month"
@@ -125,6 +125,7 @@ def _write_partitions(df: DataFrame, path: str, partition_col: str, dynamic: boo
         df.hint("rebalance", F.col(partition_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
+        .option("compression", STORED_CODEC)
         .partitionBy(partition_col)
         .parquet(path)
     )

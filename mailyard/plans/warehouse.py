@@ -18,14 +18,15 @@ from pyspark.sql import types as T
 from mailyard.operators import facts, history, incremental, marts, staging
 from mailyard.functions.columns import wall_clock
 from mailyard.operators.sends_upkeep import SendsFact
-from mailyard.session import fresh_folder, read_if_present, stored_once
+from mailyard.operators.key_filter import likely_matches
+from mailyard.session import STORED_CODEC, fresh_folder, read_if_present, stored_once
 from mailyard.sources import copies
 from mailyard.sources.raw import RawInputs, input_state
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a replaced Parquet table at ``path`` and return the stored copy."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", STORED_CODEC).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -92,7 +93,7 @@ def advance_history(
     def commit(result: DataFrame, held: DataFrame, times: list[dt.datetime]) -> None:
         run = runs[-1] + 1 if runs else 0
         state = F.when(F.col("valid_to").isNull(), F.lit("open")).otherwise(F.lit("closed"))
-        result.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(at("versions", run))
+        result.withColumn("state", state).write.mode("overwrite").option("compression", STORED_CODEC).partitionBy("state").parquet(at("versions", run))
         held.write.mode("overwrite").parquet(at("quarantine", run))
         spark.createDataFrame([(t,) for t in times], "landed_at timestamp_ntz").coalesce(1).write.parquet(at("applied", run))
         runs.append(run)
@@ -102,8 +103,9 @@ def advance_history(
             later = F.col("landed_at") > wall_clock(applied[-1])
             listing_files, status_files = listing_files.filter(later), status_files.filter(later)
         if backfill and not applied:
-            replayed = stored_once(replay_copies(listing_files, status_files), "replay")
-            commit(*history.split_replay(replayed), new)
+            leads, status = staged_copies(listing_files, status_files)
+            changes = stored_once(history.version_changes(leads, status), "version-bounds")
+            commit(history.version_values(leads, changes), history.held_back(changes), new)
         else:
             pending = fresh_folder(spark, "pending_copies")
             snapshot_sources(listing_files, status_files).write.partitionBy("landed_at").parquet(pending)
@@ -275,14 +277,20 @@ class Warehouse:
     def dim_lead(self) -> DataFrame:
         return self._stored("dim_lead", lambda: history.dim_lead(self.snap_leads) if self.history_folder else self._replayed_leads())
 
-    def _replayed_leads(self) -> DataFrame:
+    def _replayed_leads(self, changes: DataFrame | None = None) -> DataFrame:
         leads = staging.stage_leads(self.raw.listing_files, keep=["landed_at"])
-        return history.dim_lead(history.version_values(leads, self.lead_changes))
+        return history.dim_lead(history.version_values(leads, self.lead_changes if changes is None else changes))
 
-    @property
-    def lead_columns(self) -> DataFrame:
-        """The lead dimension for a job that reads few of its columns: if it isn't stored yet, the others are never moved."""
-        return self.dim_lead if self.history_folder or "dim_lead" in self._tables else self._replayed_leads()
+    def lead_versions_of(self, wanted: DataFrame) -> DataFrame:
+        """The lead versions that ``wanted`` names by ``lead_key``, and few others, for a join by that key.
+
+        If the lead dimension isn't stored yet, only these versions, and of them only the
+        columns that the job reads, are fetched from the listings.
+        """
+        if self.history_folder or "dim_lead" in self._tables:
+            return likely_matches(self.dim_lead, wanted, ["lead_key"])
+        changes = self.lead_changes.withColumn("lead_key", history.lead_key("landed_at"))
+        return self._replayed_leads(stored_once(likely_matches(changes, wanted, ["lead_key"]).drop("lead_key"), "wanted-versions"))
 
     @property
     def lead_version_keys(self) -> DataFrame:
@@ -326,12 +334,14 @@ class Warehouse:
     def fact_replies(self) -> DataFrame:
         if self.replies_folder:
             return self._stored("fact_replies", self._load_replies)
-        return self._stored("fact_replies", lambda: facts.fact_replies_from_keyed(self.replies_keyed, self.fact_sends))
+        return self._stored(
+            "fact_replies",
+            lambda: facts.fact_replies_from_keyed(self.replies_keyed, likely_matches(self.fact_sends, self.replies_keyed, ["address"])),
+        )
 
     def _load_replies(self) -> DataFrame:
-        loaded = incremental.load_replies(
-            self.spark, self.replies_folder, self.stg_replies, self.fact_sends, self.lookback_days, self.full_refresh
-        )
+        answered = likely_matches(self.fact_sends, self.stg_replies, ["address"])
+        loaded = incremental.load_replies(self.spark, self.replies_folder, self.stg_replies, answered, self.lookback_days, self.full_refresh)
         return loaded.select(*facts.FACT_REPLIES_COLUMNS)
 
     @property
@@ -353,10 +363,11 @@ class Warehouse:
 
     @property
     def mart_ml_training_set(self) -> DataFrame:
-        return self._stored(
-            "mart_ml_training_set",
-            lambda: marts.ml_training_set(self.first_touch, self.lead_columns, self.fact_replies),
-        )
+        return self._stored("mart_ml_training_set", self._training_set)
+
+    def _training_set(self) -> DataFrame:
+        first_touch = stored_once(self.first_touch, "first-touches")
+        return marts.ml_training_set(first_touch, self.lead_versions_of(first_touch), self.fact_replies)
 
     def relations(self) -> dict[str, DataFrame]:
         """Every relation of the build by name, in build order."""

@@ -59,6 +59,10 @@ def work_root(spark: SparkSession) -> str:
     return _checkpoint_dir(spark) or made
 
 
+#: Tables between the steps of a job are as large as its inputs, so they are packed tightly.
+STORED_CODEC = "zstd"
+
+
 def stored_once(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a fresh folder and read back.
 
@@ -66,7 +70,7 @@ def stored_once(df: DataFrame, purpose: str) -> DataFrame:
     plan; storing that side first lets adaptive execution do it.
     """
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", STORED_CODEC).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

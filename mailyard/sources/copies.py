@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from mailyard.functions.columns import wall_clock
 from mailyard.operators.history import SnapshotRejected
-from mailyard.session import read_if_present
+from mailyard.session import STORED_CODEC, read_if_present
 
 
 #: Days that a landing task writes at once; it sorts the rows of any others.
@@ -95,6 +95,7 @@ def land_raw(df: DataFrame, root: str) -> None:
         (
             last_copy_per_day(df)
             .write.mode("overwrite")
+            .option("compression", STORED_CODEC)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_date")
             .parquet(root)

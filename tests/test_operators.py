@@ -471,6 +471,12 @@ def test_likely_matches_keep_every_wanted_row_and_few_others(spark):
     assert likely_matches(rows, wanted.limit(0), ["a", "b"]).count() == 0
 
 
+def test_likely_matches_leave_out_nearly_all_others(spark):
+    rows = spark.range(200_000).select(F.concat(F.lit("lead-"), "id").alias("slug"), "id")
+    kept = likely_matches(rows, rows.filter("id < 20000"), ["slug"])
+    assert kept.filter("id < 20000").count() == 20_000 and kept.filter("id >= 20000").count() < 0.05 * 180_000
+
+
 def test_rows_that_differ_only_in_which_value_is_missing_conflict(spark):
     at = T(2026, 9, 1, 7, 15)
     listing = spark.createDataFrame([lead(at, "s", name=None), lead(at, "s", name="Dev")[:3] + (None,) + lead(at, "s")[4:], lead(at, "ok"), lead(at, "ok")], LEAD_SCHEMA)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mailyard.operators import facts, history, incremental, staging
 from mailyard.plans import queries
 from mailyard.plans.warehouse import Warehouse, advance_history
-from mailyard.session import fresh_folder
+from mailyard.session import fresh_folder, stored_once
 from mailyard.sources import copies
 from mailyard.sources.raw import RawInputs
 
@@ -103,3 +103,13 @@ def test_sends_need_no_values_of_the_listings(spark):
     assert sends.join(w.dim_lead, ["slug", "lead_key"], "left_anti").count() == 0
     assert w.lead_version_keys.exceptAll(w.dim_lead.select("slug", "valid_from", "lead_key")).count() == 0
     assert w.lead_version_keys.count() == w.dim_lead.count()
+
+
+def test_the_training_set_fetches_only_the_leads_it_names(spark):
+    w = Warehouse.from_folder(spark, data_dir("sf0.001"))
+    some = stored_once(w.lead_version_keys.orderBy("lead_key").limit(5), "test-some-leads")
+    fetched = w.lead_versions_of(some)
+    assert fetched.join(some, "lead_key", "left_semi").count() == 5 and fetched.count() < 0.2 * w.lead_version_keys.count()
+    assert not os.path.exists(w.path("dim_lead").removeprefix("file:"))
+    same = w.dim_lead.join(some, "lead_key", "left_semi")
+    assert same.exceptAll(fetched).count() == 0
