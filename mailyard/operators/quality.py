@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyard.functions.columns import count_where
+from mailyard.operators.key_filter import likely_matches
+from mailyard.session import stored_once
 
 TIERS = ["A", "B", "C", "SKIP"]
 CONFIDENCE_LEVELS = ["HIGH", "MED", "LOW", "NONE"]
@@ -280,24 +282,38 @@ def compare_fingerprints(before: DataFrame, after: DataFrame) -> DataFrame:
     return j.select("relation", "rows_before", "rows_after", F.coalesce(same, F.lit(False)).alias("identical"))
 
 
+def _digest(df: DataFrame, columns: list[str]):
+    """One number for the values of a row; a null differs from any value and keeps its place."""
+    kinds = dict(df.dtypes)
+    value = lambda c: F.to_json(c) if kinds[c].startswith("array") else F.col(c)
+    return F.xxhash64(*[part for c in columns for part in (F.col(c).isNull(), value(c))])
+
+
 def changed_rows(before: DataFrame, after: DataFrame, relation: str, key: str) -> DataFrame:
     """Rows of a relation that only one of two builds has, or whose values differ, by its unique key.
 
     Columns: relation, row_key (as text), change (added, removed or changed) and
     changed_columns, in code-point order. Two nulls are equal; null and empty text are not.
+    Most rows are alike, so digests of the rows meet first, and values only follow for keys
+    whose digests differ.
     """
-    b = before.select(F.col(key).alias("_key_before"), F.struct(*before.columns).alias("_before"))
-    a = after.select(F.col(key).alias("_key_after"), F.struct(*after.columns).alias("_after"))
-    both = b.join(a, F.col("_key_before").eqNullSafe(F.col("_key_after")), "full_outer")
-    differing = [F.when(~F.col("_before")[c].eqNullSafe(F.col("_after")[c]), F.lit(c)) for c in sorted(set(before.columns) & set(after.columns))]
+    columns = sorted(set(before.columns) & set(after.columns))
+    sides = {"_before": before, "_after": after}
+    same_key = F.col("_before_key").eqNullSafe(F.col("_after_key"))
+
+    b, a = [df.select(F.col(key).alias(f"{side}_key"), _digest(df, columns).alias(side)) for side, df in sides.items()]
     change = F.when(F.col("_before").isNull(), "added").when(F.col("_after").isNull(), "removed").otherwise("changed")
-    columns = F.when(F.col("_before").isNull() | F.col("_after").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differing)))
-    return both.select(
-        F.lit(relation).alias("relation"),
-        F.coalesce("_key_before", "_key_after").cast("string").alias("row_key"),
-        change.alias("change"),
-        columns.alias("changed_columns"),
-    ).where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+    found = b.join(a, same_key, "full_outer").where(~F.col("_before").eqNullSafe(F.col("_after")))
+    found = stored_once(found.select(F.coalesce("_before_key", "_after_key").alias(key), change.alias("change")), "differing-keys")
+
+    one_sided = found.where("change != 'changed'").withColumn("changed_columns", F.array().cast("array<string>"))
+    keys = found.where("change = 'changed'")
+    b, a = [likely_matches(df, keys, [key]).select(F.col(key).alias(f"{side}_key"), F.struct(*columns).alias(side)) for side, df in sides.items()]
+    differing = [F.when(~F.col("_before")[c].eqNullSafe(F.col("_after")[c]), F.lit(c)) for c in columns]
+    changed = b.join(a, same_key).select(F.col("_before_key").alias(key), F.lit("changed").alias("change"), F.array_compact(F.array(*differing)).alias("changed_columns"))
+    return one_sided.unionByName(changed.where(F.size("changed_columns") > 0)).select(
+        F.lit(relation).alias("relation"), F.col(key).cast("string").alias("row_key"), "change", "changed_columns"
+    )
 
 
 def changes_between(before: dict[str, DataFrame], after: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:

@@ -308,6 +308,14 @@ def test_changed_rows_name_the_columns(spark):
     assert found(before, before) == []
 
 
+def test_changed_rows_notice_a_value_that_moved_to_another_column(spark):
+    table = lambda text: spark.sql(f"select * from values {text} as t(k, a, b, tags)")
+    before = table("('x', 'v', null, array('p', null)), (null, 'v', 'w', null), ('z', 'v', 'w', array('p'))")
+    after = table("('x', null, 'v', array(null, 'p')), (null, 'v', 'u', null), ('z', 'v', 'w', array('p'))")
+    found = {r.row_key: (r.change, r.changed_columns) for r in quality.changed_rows(before, after, "r", "k").collect()}
+    assert found == {"x": ("changed", ["a", "b", "tags"]), None: ("changed", ["b"])}
+
+
 def test_fingerprint_laws(spark):
     a = spark.createDataFrame([("x", 1), ("y", None), ("", 2)], "s string, n int")
     fp = lambda df: quality.fingerprint(df, "r").first().content_hash
