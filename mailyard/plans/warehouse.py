@@ -120,8 +120,9 @@ def catch_up_sends(spark: SparkSession, raw: RawInputs, folder: str, full_refres
     """Bring the sends fact under ``folder`` up to the newest landing, each date seeing only what had landed by its end.
 
     Dates between two copies share the listings that addresses belong to, so they are taken
-    in together, and only a date with a new copy starts another run. The lead history is
-    advanced copy by copy beside the fact.
+    in together, and only a date with a new copy starts another run. The lead history is kept
+    beside the fact and takes in all new copies first: a later copy never changes where earlier
+    versions start, so each run reads those that had started by its own copy.
     """
     fact = SendsFact(spark, os.path.join(folder, "sends"))
     done = {d.run_date for r in fact.log for d in r.dates}
@@ -135,6 +136,8 @@ def catch_up_sends(spark: SparkSession, raw: RawInputs, folder: str, full_refres
         runs[-1].append(date)
     if full_refresh and not runs:
         runs = [[max(done)]]
+    has_copies = bool(runs) and copies.latest_landed_at(raw.listing_files) is not None
+    leads_so_far = advance_history(spark, raw.listing_files, raw.mailbox_status_files, os.path.join(folder, "history")) if has_copies else None
     for dates in runs:
         seen = raw.as_of(dt.datetime.combine(dates[-1], dt.time.max))
         copied_at = copies.latest_landed_at(seen.listing_files), copies.latest_landed_at(seen.mailbox_status_files)
@@ -143,7 +146,7 @@ def catch_up_sends(spark: SparkSession, raw: RawInputs, folder: str, full_refres
         if copied_at[0] is None:
             versions = history.empty_history(leads.withColumn("status", F.lit("none")))
         else:
-            versions = advance_history(spark, seen.listing_files, seen.mailbox_status_files, os.path.join(folder, "history"), backfill=False)
+            versions = leads_so_far.filter(F.col("valid_from") <= wall_clock(copied_at[0]))
         refresh = full_refresh and dates is runs[-1]
         fact = fact.advance(seen.send_lines, dates, raw.message_types, status, leads, history.dim_lead(versions), copied_at, refresh)
     return fact

@@ -99,3 +99,11 @@ def test_every_date_changes_what_a_full_build_would(spark, raw, monkeypatch):
     quiet = table(spark, LOG_LINES_SCHEMA, [{"landed_at": at(10), "line": "2026-09-06 pitch hi@d.example <m4>"}])
     last = catch_up_sends(spark, replace(raw, send_lines=raw.send_lines.union(quiet)), folder).last.dates[-1]
     assert tuple(last) == (dt.date(2026, 9, 10), 0, 0, 0, len(before)) and files(rows) == stored
+
+
+def test_copies_that_landed_before_the_first_call_make_one_run_of_the_history(spark, raw):
+    folder = fresh_folder(spark, "test-sends-history")
+    fact = catch_up_sends(spark, raw, folder)
+    applied = spark.read.parquet(os.path.join(folder, "history", "applied"))
+    assert {(r.run, r.landed_at) for r in applied.collect()} == {(0, at(2)), (0, at(5)), (0, at(8))}
+    assert by_id(fact.fact()) == full_build(raw, 9)
